@@ -39,6 +39,11 @@ def doubles(numbers: Iterable[float | None]) -> str:
     return f"CAST(array({', '.join(double(number) for number in numbers)}) AS ARRAY<DOUBLE>)"
 
 
+def pick(position: str, texts: Iterable[str]) -> str:
+    """The text at a position, counted from 0, that a SQL expression gives."""
+    return f"CAST(array({', '.join(map(text, texts))}) AS ARRAY<STRING>)[{position}]"
+
+
 def constant(content: str | int | float | None) -> str:
     """A literal of the type that suits the Python value."""
     if content is None:
@@ -56,7 +61,7 @@ def map_codes(code: str, labels: Mapping[str | int, str], default: str | None =
 
 def value(df: DataFrame, column: str) -> str:
     """The column in its own type, with NaN read as null."""
-    return f"IF(isnan({name(column)}), NULL, {name(column)})" if _may_hold_nan(df, column) else name(column)
+    return f"nanvl({name(column)}, NULL)" if _may_hold_nan(df, column) else name(column)
 
 
 def number(df: DataFrame, column: str) -> str:

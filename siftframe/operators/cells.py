@@ -8,140 +8,149 @@ divides only the cells that are still crowded, and gives one of their values a c
 value that fills a third of the table. A cell of a single value may have any size, since it needs no sorting.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from siftframe.functions import sql
+from siftframe.operators.filters import keep_complete
 from siftframe.operators.joins import attach
-from siftframe.operators.reshaping import aggregate, derive
+from siftframe.operators.reshaping import aggregate, derive, melt_numbered
 from siftframe.runtime.limits import SORT_ROWS
 from siftframe.runtime.workspace import Pinned, pin
 
 # Slots of the first pass, 64 per factor of e. No double has a logarithm below -745, so the slots rise with the
 # value through zero, and a group has fewer than 200,000 of them whatever its size.
-LOGARITHMIC_SLOT = "IF({value} = 0, 0L, floor(signum({value}) * (ln(abs({value})) + 746) * 64))"
+LOGARITHMIC_SLOT = "CAST(signum(_value) * least(ln(abs(_value)) + 746, 1500) * 64 AS INT)"
 
 # Slots inside a crowded cell: equal parts of its range get odd numbers, and its pivot value an even one.
 LINEAR_SLOT = (
-    "2 * floor(try_divide({value} - _cell.low, _cell.high - _cell.low) * _cell.parts)"
-    " + CAST(signum({value} - _cell.pivot) AS BIGINT)"
+    "_cell.first_slot + 2 * floor(try_divide(_value - _cell.low, _cell.high - _cell.low) * _cell.parts)"
+    " + CAST(signum(_value - _cell.pivot) AS BIGINT)"
 )
 MIN_PARTS, MAX_PARTS = 16, 4096
+SLOTS_PER_CELL = 4 * MAX_PARTS
 
 # Cells of a huge group may grow to this multiple of the sort limit, which keeps the table of cells small.
 MAX_GROWTH, CELLS_BEFORE_GROWTH = 32, 16_384
 
+CELL_FIGURES = {"_n": "count(_value)", "_low": "min(_value)", "_high": "max(_value)", "_pivot": "first(_value)"}
+
+
+def quantile_position(n: str, point: str, out_of: int) -> str:
+    """SQL for where a quantile lies among ``n`` sorted values. A fraction means between two of them."""
+    return f"(({n} - 1) * {point} / {out_of})"
+
 
-@dataclass(frozen=True)
 class CellIndex:
-    """The cells of every group, as one table per counting pass.
+    """The cells of some measures within each group, as one stored table per counting pass in ``levels``.
 
-    A table has the group's ``keys``, the cell's place in its parent (``_parent``, ``_slot``) and a struct ``_cell``:
+    A table has the ``keys`` (the number of the measure, then the group), the cell's ``_slot`` and a struct ``_cell``:
 
-    - ``below``, ``n`` and ``total``: the number of rows below the cell, in it, and in its group;
+    - ``below``, ``n`` and ``total``: the number of values below the cell, in it, and in its group;
     - ``low`` and ``high``: its smallest and largest value;
-    - ``parts`` and ``pivot``: how the next pass divides it, with ``parts`` null if it is final;
-    - ``wanted``: the requested positions that lie in it, if positions were requested.
+    - ``parts``, ``pivot`` and ``first_slot``: how the next pass divides it, with ``parts`` null if it is final;
+    - ``wanted``: for quantiles, the sorted positions in the cell that they depend on, counted from 0 in the group.
 
     The first table also has a struct ``_summary`` of the whole group: n, mean, std, min_value and max_value.
     """
 
-    keys: tuple[str, ...]
-    levels: tuple[Pinned, ...]
-
-    @classmethod
-    def build(
-        cls,
-        values: DataFrame,
-        keys: Sequence[str],
-        positions: str | None = None,
+    def __init__(
+        self,
+        df: DataFrame,
+        measures: Sequence[str],
+        by: Sequence[str] = (),
+        points: Sequence[float] | None = None,
+        out_of: int = 1,
         max_share: float | None = None,
-    ) -> "CellIndex":
-        """Index the double column ``_value`` within groups. The first key must name the measure a value is from.
+    ):
+        """Count until no cell is crowded.
 
-        ``positions`` is SQL for an array of sorted positions, counted from 0, in a group of ``_total`` values. Only
-        cells that hold one of them are kept. ``max_share`` bounds cells by a share of their group instead of by
-        the number of rows that a task may sort.
+        With ``points``, only the cells that the quantiles ``point / out_of`` depend on are kept. ``max_share`` bounds
+        cells by a share of their group instead of by the number of rows that a task may sort.
         """
+        self.keys = ["_measure", *by]
+        self.values = melt_numbered(keep_complete(df, by), by, measures, "_measure", "_value")
+        self._points, self._out_of = points, out_of
         if max_share is None:
-            rows = SORT_ROWS.get(values.sparkSession)
-            capacity = f"least(greatest(_total / {CELLS_BEFORE_GROWTH}, {rows}), {rows * MAX_GROWTH})"
+            rows = SORT_ROWS.get(df.sparkSession)
+            self._capacity = f"least(greatest(_total / {CELLS_BEFORE_GROWTH}, {rows}), {rows * MAX_GROWTH})"
         else:
-            capacity = f"greatest(_total * {sql.double(max_share)}, 1)"
-
-        index = cls(tuple(keys), ())
-        while not index.levels or index.levels[-1].figures["n_crowded"]:
-            counts = index._count_crowded_cells(values) if index.levels else index._count_groups(values)
-            level = pin(
-                index._as_cells(counts, capacity, positions),
-                n_crowded="count(_cell.parts)",
-                unsorted=f"collect_set(IF(_cell.parts IS NULL AND _cell.low < _cell.high, {sql.name(keys[0])}, NULL))",
-            )
-            index = cls(index.keys, (*index.levels, level))
-        return index
+            self._capacity = f"greatest(_total * {sql.double(max_share)}, 1)"
+
+        self.levels: list[Pinned] = []
+        self._add_level(self._count_groups())
+        while self.levels[-1].figures["n_crowded"]:
+            self._add_level(self._count_crowded_cells())
 
     @property
-    def unsorted_measures(self) -> set[str]:
+    def unsorted_measures(self) -> set[int]:
         """The measures that have a final cell of several different values. The others are known from cells alone."""
         return {measure for level in self.levels for measure in level.figures["unsorted"]}
 
-    def locate(self, rows: DataFrame, value: str = "_value") -> DataFrame:
-        """Add ``_cell``, the innermost cell of the SQL expression ``value``, or null where no cell holds it."""
-        columns = rows.columns
-        for depth, level in enumerate(self.levels):
-            slotted = derive(rows, _place_in_parent(value, is_first=depth == 0))
-            cells = level.table.selectExpr(*sql.names(self.keys), "_parent", "_slot", "_cell AS _inner")
-            joined = attach(slotted, cells, [*self.keys, "_parent", "_slot"], level.n_bytes, "left")
-            innermost = "IF(_cell.parts IS NULL, _cell, _inner)" if depth else "_inner"
-            rows = joined.selectExpr(*sql.names(columns), f"{innermost} AS _cell")
+    def locate(self, rows: DataFrame) -> DataFrame:
+        """To rows with the ``keys`` and a ``_value``, add the innermost ``_cell`` that holds it, or null."""
+        columns = sql.names(rows.columns)
+        first, *deeper = self.levels
+        cells = first.table.selectExpr(*sql.names(self.keys), "_slot", "_cell")
+        slotted = rows.selectExpr("*", f"{LOGARITHMIC_SLOT} AS _slot")
+        rows = attach(slotted, cells, [*self.keys, "_slot"], first.n_bytes, "left").selectExpr(*columns, "_cell")
+        for level in deeper:
+            slotted = rows.selectExpr("*", f"IF(_cell.parts IS NULL, NULL, {LINEAR_SLOT}) AS _slot")
+            rows = attach(slotted, level.table.selectExpr("_slot", "_cell AS _inner"), ["_slot"], level.n_bytes, "left")
+            rows = rows.selectExpr(*columns, "IF(_cell.parts IS NULL, _cell, _inner) AS _cell")
         return rows
 
-    def _count_groups(self, values: DataFrame) -> DataFrame:
+    def _count_groups(self) -> DataFrame:
         """The first pass. Each group's moments are pooled from those of its cells, which saves a scan."""
-        slotted = derive(values, _place_in_parent("_value", is_first=True))
-        counts = self._count(slotted, [], {"_sum": "sum(_value)", "_variance": "var_pop(_value)"})
+        slotted = self.values.selectExpr("*", f"{LOGARITHMIC_SLOT} AS _slot")
+        moments = {"_sum": "sum(_value)", "_variance": "var_pop(_value)"}
+        counts = aggregate(slotted, [*self.keys, "_slot"], CELL_FIGURES | moments)
+
         group = f"OVER (PARTITION BY {', '.join(sql.names(self.keys))})"
         totals = {"_total": "sum(_n)", "_total_sum": "sum(_sum)", "_min": "min(_low)", "_max": "max(_high)"}
-        counts = derive(counts, {name: f"{total} {group}" for name, total in totals.items()})
+        counts = counts.selectExpr("*", *[f"{total} {group} AS {name}" for name, total in totals.items()])
         mean = "IF(_min = _max, _min, try_divide(_total_sum, _total))"
         squares = f"sum(_n * (_variance + pow(try_divide(_sum, _n) - {mean}, 2))) {group}"
         std = f"CASE WHEN _total < 2 THEN NULL WHEN _min = _max THEN 0D ELSE sqrt({squares} / (_total - 1)) END"
         summary = f"struct(_total AS n, {mean} AS mean, {std} AS std, _min AS min_value, _max AS max_value)"
-        return derive(counts, {"_summary": summary})
-
-    def _count_crowded_cells(self, values: DataFrame) -> DataFrame:
-        crowded = self.locate(values).where("_cell.parts IS NOT NULL")
-        slotted = derive(crowded, {**_place_in_parent("_value", is_first=False), "_total": "_cell.total"})
-        return self._count(slotted, ["_total"], {})
-
-    def _count(self, slotted: DataFrame, carried: Sequence[str], extras: Mapping[str, str]) -> DataFrame:
-        figures = {"_n": "count(_value)", "_low": "min(_value)", "_high": "max(_value)", "_pivot": "first(_value)"}
-        return aggregate(slotted, [*self.keys, "_parent", "_slot", *carried], {**figures, **extras})
-
-    def _as_cells(self, counts: DataFrame, capacity: str, positions: str | None) -> DataFrame:
-        siblings = f"PARTITION BY {', '.join(sql.names(self.keys))}, _parent ORDER BY _slot ROWS UNBOUNDED PRECEDING"
-        parts = f"least(greatest(ceil(4 * _n / {capacity}), {MIN_PARTS}), {MAX_PARTS})"
-        cells = derive(
-            counts,
-            {
-                "_below": f"_parent + sum(_n) OVER ({siblings}) - _n",
-                "_parts": f"IF(_n > {capacity} AND _low < _high, {parts}, NULL)",
-            },
+        return counts.selectExpr("*", "0L AS _offset", f"{summary} AS _summary")
+
+    def _count_crowded_cells(self) -> DataFrame:
+        crowded = self.locate(self.values).where("_cell.parts IS NOT NULL")
+        slotted = derive(crowded, {"_slot": LINEAR_SLOT, "_offset": "_cell.below", "_total": "_cell.total"})
+        return aggregate(slotted, [*self.keys, "_offset", "_total", "_slot"], CELL_FIGURES)
+
+    def _add_level(self, counts: DataFrame) -> None:
+        """Turn counts per slot into cells. ``_offset`` is the number of values below the cell that was divided."""
+        siblings = f"PARTITION BY {', '.join(sql.names(self.keys))}, _offset ORDER BY _slot ROWS UNBOUNDED PRECEDING"
+        # Enough parts to fit the capacity, and more for a cell that holds much of its group, to save passes.
+        parts = f"greatest(4 * _n / {self._capacity}, least(2 * {MAX_PARTS} * (_n / _total), _n / 256), {MIN_PARTS})"
+        cells = counts.selectExpr(
+            "*",
+            f"_offset + sum(_n) OVER ({siblings}) - _n AS _below",
+            f"IF(_n > {self._capacity} AND _low < _high, least(ceil({parts}), {MAX_PARTS}), NULL) AS _parts",
         )
-        fields = ["below", "n", "total", "low", "high", "pivot", "parts"]
-        if positions is not None:
-            cells = derive(cells, {"_wanted": f"filter({positions}, _at -> _at >= _below AND _at < _below + _n)"})
-            cells = cells.where("size(_wanted) > 0 OR _total = 0")
-            fields.append("wanted")
-        cell = f"struct({', '.join(f'_{field} AS {field}' for field in fields)}) AS _cell"
-        summary = [] if self.levels else ["_summary"]
-        return cells.selectExpr(*sql.names(self.keys), "_parent", "_slot", cell, *summary)
-
+        fields = [f"_{field} AS {field}" for field in ("below", "n", "total", "low", "high", "parts", "pivot")]
+        fields.append(f"monotonically_increasing_id() * {SLOTS_PER_CELL} AS first_slot")
+        if self._points is not None:
+            cells = self._keep_wanted(cells)
+            fields.append("_wanted AS wanted")
 
-def _place_in_parent(value: str, is_first: bool) -> dict[str, str]:
-    """A cell is known by its offset, since no two cells of one group and pass start at the same position."""
-    if is_first:
-        return {"_parent": "0L", "_slot": LOGARITHMIC_SLOT.format(value=value)}
-    return {"_parent": "_cell.below", "_slot": f"IF(_cell.parts IS NULL, NULL, {LINEAR_SLOT.format(value=value)})"}
+        summary = [] if self.levels else ["_summary"]
+        level = pin(
+            cells.selectExpr(*sql.names(self.keys), "_slot", f"struct({', '.join(fields)}) AS _cell", *summary),
+            n_crowded="count(_cell.parts)",
+            unsorted="collect_set(IF(_cell.parts IS NULL AND _cell.low < _cell.high, _measure, NULL))",
+        )
+        self.levels.append(level)
+
+    def _keep_wanted(self, cells: DataFrame) -> DataFrame:
+        """The cells on either side of a quantile, and the one empty cell of a group without values."""
+        position = quantile_position("_total", "_point", self._out_of)
+        hits = (
+            cells.selectExpr("*", f"explode({sql.doubles(self._points)}) AS _point")
+            .where(f"({position} > _below - 1 AND {position} < _below + _n) OR _total = 0")
+            .selectExpr("*", f"explode(array(floor({position}), ceil({position}))) AS _at")
+        )
+        return aggregate(hits, cells.columns, {"_wanted": "collect_set(IF(_at - _below BETWEEN 0 AND _n - 1, _at, NULL))"})

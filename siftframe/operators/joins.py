@@ -1,15 +1,15 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
-import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftframe.functions import sql
 from siftframe.functions.columns import require_columns, type_of
 from siftframe.operators.reshaping import derive, select_columns
 from siftframe.runtime.limits import BROADCAST_BYTES
+from siftframe.runtime.sizes import auto_broadcast_bytes, estimated_bytes, shuffle_partitions
 
 # A key is hot if it holds more than this share of the rows. Adaptive execution splits whatever skew remains.
 HOT_SHARE = 0.002
@@ -25,7 +25,7 @@ def join_to_unique(
 
     A side under the session's broadcast threshold is left to Spark. A larger one is joined by :func:`salted_join`.
     """
-    if _estimated_bytes(side) <= _auto_broadcast_bytes(rows.sparkSession):
+    if estimated_bytes(side) <= auto_broadcast_bytes(rows.sparkSession):
         return rows.join(side, list(keys), how)
     return salted_join(rows, side, keys, how, keys_from)
 
@@ -56,7 +56,7 @@ def salted_join(
         return rows.join(side, list(keys), how)
 
     is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})"
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = shuffle_partitions(rows.sparkSession)
     # The partition id separates identical rows. Unlike a random number, it is the same when a task is retried.
     salt = f"pmod(hash(spark_partition_id(), {', '.join(sql.names(_hashable_columns(rows)))}), {n_salts})"
     salted = rows.selectExpr("*", f"IF({is_hot}, {salt}, 0) AS _salt")
@@ -75,7 +75,7 @@ def add_lookups(df: DataFrame, lookups: Mapping[str, DataFrame], keys_from: Data
     for key, lookup in lookups.items():
         require_columns(lookup, [key], "A lookup table")
         columns += [column for column in lookup.columns if column != key]
-        if _estimated_bytes(lookup) * FILE_EXPANSION <= limit:
+        if estimated_bytes(lookup) * FILE_EXPANSION <= limit:
             joined = joined.join(F.broadcast(lookup), key, "left")
         else:
             joined = salted_join(joined, lookup, [key], "left", df if keys_from is None else keys_from)
@@ -91,14 +91,3 @@ def align(left: DataFrame, right: DataFrame, keys: Sequence[str], origin: str =
 
 def _hashable_columns(df: DataFrame) -> list[str]:
     return [column for column, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
-
-
-def _estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate: the file size for a scan, and a huge number for a source of unknown size."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def _auto_broadcast_bytes(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)

@@ -199,7 +199,7 @@ def _summarize(points: Points, seed: int, on_grid: bool) -> tuple[np.ndarray, np
     axes = points.axes
     places = [f"place{i}" for i in range(len(axes))]
     if on_grid:
-        spacing = math.sqrt(points.variance) * min(8 / SUMMARY_SIZE ** (1 / len(axes)), 0.5)
+        spacing = math.sqrt(points.variance) * min(4 / SUMMARY_SIZE ** (1 / len(axes)), 0.5)
         power_of_two = sql.double(2.0 ** round(math.log2(spacing)))
         placed = derive(points.table, {place: f"rint({axis} / {power_of_two})" for place, axis in zip(places, axes)})
         centroid = {axis: f"sum(weight * {axis}) / sum(weight)" for axis in axes}

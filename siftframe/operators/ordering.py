@@ -26,13 +26,13 @@ def top_rows(df: DataFrame, order: Order, n: int, place: str = "place") -> DataF
 
 
 def head(df: DataFrame, key: Sequence[str], n: int = 5, place: str = "place") -> DataFrame:
-    """The first rows in key order."""
-    return top_rows(df, dict.fromkeys(key, "asc"), n, place)
+    """The first rows in key order, numbered from 1."""
+    return _number_few(_outermost(df, key, n, "asc"), dict.fromkeys(key, "asc"), place)
 
 
 def tail(df: DataFrame, key: Sequence[str], n: int = 5, place: str = "place") -> DataFrame:
-    """The rows with the largest keys, numbered in ascending key order."""
-    return _number_few(sort_rows(df, dict.fromkeys(key, "desc")).limit(n), dict.fromkeys(key, "asc"), place)
+    """The rows with the largest keys, numbered from 1 in ascending key order."""
+    return _number_few(_outermost(df, key, n, "desc"), dict.fromkeys(key, "asc"), place)
 
 
 def running_total(df: DataFrame, order: Order, name: str, weight: str = "1", by: Sequence[str] = ()) -> DataFrame:
@@ -62,6 +62,14 @@ def _sort_keys(df: DataFrame, order: Order) -> list[Column]:
     return [directions[direction](F.expr(sql.value(df, column))) for column, direction in order.items()]
 
 
+def _outermost(df: DataFrame, key: Sequence[str], n: int, direction: Literal["asc", "desc"]) -> DataFrame:
+    """Finds the keys first, from their column alone, so that only a few row groups of a wide table are read whole."""
+    leading = F.col(sql.name(key[0]))
+    found = [row[0] for row in sort_rows(df.select(leading), {key[0]: direction}).limit(n).collect()]
+    near = df if None in found else df.where(leading.isin(found))
+    return sort_rows(near, dict.fromkeys(key, direction)).limit(n)
+
+
 def _number_few(few: DataFrame, order: Order, place: str) -> DataFrame:
     """Number the rows of a table that a limit has already bounded."""
     keys = ", ".join(f"{sql.value(few, column)} AS key{i}" for i, column in enumerate(order))

@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame
 from siftframe.functions import sql
 from siftframe.functions.columns import numeric_columns
 from siftframe.functions.literals import parameter_table
-from siftframe.operators.cells import CellIndex
-from siftframe.operators.filters import keep_complete
-from siftframe.operators.reshaping import aggregate, melt
+from siftframe.operators.cells import CellIndex, quantile_position
+from siftframe.operators.reshaping import aggregate
 
 QUARTILES = (0.25, 0.5, 0.75)
 DESCRIPTION = ("n", "mean", "std", "min_value", "q1", "median", "q3", "max_value")
@@ -37,28 +36,24 @@ def summarize(
     """
     if not all(0 <= point <= out_of for point in points):
         raise ValueError(f"Quantile points must lie from 0 to {out_of}: {list(points)}")
-    keys = ["measure", *by]
-    point_array = sql.doubles(sorted(set(points)))
-    values = melt(keep_complete(df, by), by, measures, value="_value")
-
-    spot = f"((_total - 1) * _point / {out_of})"
-    index = CellIndex.build(
-        values, keys, f"array_distinct(flatten(transform({point_array}, _point -> array(floor({spot}), ceil({spot})))))"
-    )
-    pieces = [index.levels[0].table.selectExpr(*sql.names(keys), "_summary"), *_values_at_positions(index, values)]
+    index = CellIndex(df, measures, by, sorted(set(points)), out_of)
+    pieces = [index.levels[0].table.selectExpr(*sql.names(index.keys), "_summary"), *_values_at_positions(index)]
     if not by and index.levels[0].n_rows == 0:
-        pieces.append(parameter_table(df.sparkSession, [{"measure": name} for name in measures], "measure STRING"))
+        numbers = [{"_measure": number} for number in range(len(measures))]
+        pieces.append(parameter_table(df.sparkSession, numbers, "_measure SMALLINT"))
     gathered = aggregate(
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), pieces),
-        keys,
+        index.keys,
         {"_summary": "first(_summary, true)", "_sorted": "map_from_entries(collect_list(_entry))"},
     )
 
-    spot = f"((_summary.n - 1) * _point / {out_of})"
+    point_array = sql.doubles(sorted(set(points)))
+    spot = quantile_position("_summary.n", "_point", out_of)
     lower, upper = f"try_element_at(_sorted, floor({spot}))", f"try_element_at(_sorted, ceil({spot}))"
     interpolated = f"transform({point_array}, _point -> {lower} + ({upper} - {lower}) * ({spot} - floor({spot})))"
     return gathered.selectExpr(
-        *sql.names(keys),
+        f"{sql.pick('_measure', measures)} AS measure",
+        *sql.names(by),
         "coalesce(_summary.n, 0) AS n",
         *[f"_summary.{figure} AS {figure}" for figure in ("mean", "std", "min_value", "max_value")],
         f"map_from_arrays({point_array}, {interpolated}) AS quantiles",
@@ -91,7 +86,7 @@ def medians(df: DataFrame, measures: Sequence[str]) -> dict[str, float | None]:
     return {row.measure: row.value for row in quantiles(df, measures, [0.5]).collect()}
 
 
-def _values_at_positions(index: CellIndex, values: DataFrame) -> list[DataFrame]:
+def _values_at_positions(index: CellIndex) -> list[DataFrame]:
     """Tables of (keys, ``_entry``) that together pair every wanted position with the value found there."""
     keys = sql.names(index.keys)
     entries = "explode(transform(_cell.wanted, _at -> struct(_at AS position, _cell.low AS value))) AS _entry"
@@ -99,7 +94,7 @@ def _values_at_positions(index: CellIndex, values: DataFrame) -> list[DataFrame]
     if index.unsorted_measures:
         in_cell = f"row_number() OVER (PARTITION BY {', '.join(keys)}, _below ORDER BY _value)"
         found.append(
-            index.locate(values)
+            index.locate(index.values)
             .where("_cell.low < _cell.high")
             .selectExpr(*keys, "_value", "_cell.below AS _below", "_cell.wanted AS _wanted")
             .selectExpr("*", f"_below + {in_cell} - 1 AS _position")

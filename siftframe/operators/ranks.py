@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame
 
 from siftframe.functions import sql
 from siftframe.operators.cells import CellIndex
-from siftframe.operators.filters import keep_complete
-from siftframe.operators.reshaping import derive, melt
 
 
 def with_mid_ranks(
@@ -21,13 +19,12 @@ def with_mid_ranks(
     With a ``tolerance``, neighbouring values that make up at most that share of their group are ranked as if they
     were equal, and no row is shuffled.
     """
-    values = melt(keep_complete(df, by), by, list(ranks), "_column", "_value").where("_value IS NOT NULL")
-    index = CellIndex.build(values, ["_column", *by], max_share=tolerance)
-    for column, rank_column in ranks.items():
+    index = CellIndex(df, list(ranks), by, max_share=tolerance)
+    for number, (column, rank_column) in enumerate(ranks.items()):
         kept = sql.names(df.columns)
-        located = index.locate(derive(df, {"_column": sql.text(column), "_value": sql.number(df, column)}))
+        located = index.locate(df.selectExpr("*", f"{number}S AS _measure", f"{sql.number(df, column)} AS _value"))
         rank = "_cell.below + (_cell.n + 1) / 2"
-        if tolerance is None and column in index.unsorted_measures:
+        if tolerance is None and number in index.unsorted_measures:
             # Rows whose cell has a single value may be many and need no order, so they stay spread out.
             spread = "IF(_cell.low < _cell.high, -1, spark_partition_id()) AS _spread"
             located = located.selectExpr(*kept, "_value", "_cell.below AS _below", "_cell.n AS _n", spread)

@@ -3,7 +3,7 @@
 Every test uses the rows that have both of its variables, and reports how many those are.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from siftframe.functions.tails import chi_square_tail, normal_tail, student_two_
 from siftframe.operators.filters import keep_complete
 from siftframe.operators.joins import attach
 from siftframe.operators.ranks import with_mid_ranks
-from siftframe.operators.reshaping import aggregate, derive, melt, melt_as_text, project
+from siftframe.operators.reshaping import aggregate, derive, melt_as_text, melt_numbered, project
 from siftframe.runtime.workspace import pin
 
 # For each alternative hypothesis about the first sample: how far U lies from its mean in that direction.
@@ -74,9 +74,9 @@ def mann_whitney(
     if unknown:
         raise ValueError(f"Unknown alternatives {sorted(unknown)}; choose from {list(MANN_WHITNEY_EXCESS)}.")
     pairs = _pair_with_target(df, flags, target).where("_x IN (0, 1)")
-    samples = aggregate(
-        _with_every_variable(with_mid_ranks(pairs, {"_y": "_rank"}, ["variable"]), flags),
-        ["variable"],
+    samples = _per_variable(
+        with_mid_ranks(pairs, {"_y": "_rank"}, ["_variable"]),
+        flags,
         {
             "n1": "count_if(_x = 0)",
             "n2": "count_if(_x = 1)",
@@ -116,9 +116,9 @@ def spearman(df: DataFrame, measures: Sequence[str], target: str, max_error: flo
     """
     tolerance = None if max_error is None else max_error / 2
     pairs = _pair_with_target(df, measures, target)
-    ranked = with_mid_ranks(pairs, {"_x": "_x_rank", "_y": "_y_rank"}, ["variable"], tolerance)
+    ranked = with_mid_ranks(pairs, {"_x": "_x_rank", "_y": "_y_rank"}, ["_variable"], tolerance)
     figures = {"n": "count(_x_rank)", "rho": _rank_correlation("_x_rank", "_y_rank")}
-    return _with_correlation_test(aggregate(_with_every_variable(ranked, measures), ["variable"], figures))
+    return _with_correlation_test(_per_variable(ranked, measures, figures))
 
 
 def spearman_pairs(df: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -160,25 +160,23 @@ def group_t_tests(df: DataFrame, measure: str, by: Sequence[str], alpha: float =
 
 
 def _pair_with_target(df: DataFrame, variables: Sequence[str], target: str) -> DataFrame:
-    """Complete pairs in long form: the ``variable``, its value ``_x`` and the target's value ``_y``."""
-    rows = derive(keep_complete(df, [target]), {"_y": sql.number(df, target)})
-    return melt(rows, ["_y"], variables, "variable", "_x").where("_x IS NOT NULL")
+    """Complete pairs in long form: the number of the ``_variable``, its value ``_x`` and the target's value ``_y``."""
+    rows = keep_complete(df, [target]).selectExpr("*", f"{sql.number(df, target)} AS _y")
+    return melt_numbered(rows, ["_y"], variables, "_variable", "_x").where("_x IS NOT NULL")
 
 
-def _with_every_variable(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """Add a blank row per variable, so that one without data still gets its row in the result."""
-    blanks = parameter_table(rows.sparkSession, [{"variable": name} for name in variables], "variable STRING")
-    return rows.unionByName(blanks, allowMissingColumns=True)
+def _per_variable(pairs: DataFrame, variables: Sequence[str], figures: Mapping[str, str]) -> DataFrame:
+    """Aggregate the pairs of each variable. A blank pair is added to each, so that one without data has its row."""
+    numbers = [{"_variable": number} for number in range(len(variables))]
+    padded = pairs.unionByName(parameter_table(pairs.sparkSession, numbers, "_variable SMALLINT"), True)
+    name = f"{sql.pick('_variable', variables)} AS variable"
+    return aggregate(padded, ["_variable"], figures).selectExpr(name, *figures)
 
 
 def _rank_correlation(x: str, y: str) -> str:
-    """A SQL aggregate. Ranks in the same or in the opposite order give exactly 1 or -1, free of rounding."""
-    pearson = f"try_divide(covar_pop({x}, {y}), sqrt(var_pop({x}) * var_pop({y})))"
-    return (
-        f"CASE WHEN count({x}) < 3 OR var_pop({x}) = 0 OR var_pop({y}) = 0 THEN NULL"
-        f" WHEN bool_and({x} = {y}) THEN 1D WHEN min({x} + {y}) = max({x} + {y}) THEN -1D"
-        f" ELSE least(greatest({pearson}, -1), 1) END"
-    )
+    """A SQL aggregate. A correlation within rounding error of 1 or -1 is exactly that."""
+    rho = f"try_divide(covar_pop({x}, {y}), sqrt(var_pop({x}) * var_pop({y})))"
+    return f"CASE WHEN count({x}) < 3 THEN NULL WHEN abs({rho}) > 1 - 1e-13D THEN signum({rho}) ELSE {rho} END"
 
 
 def _with_correlation_test(correlations: DataFrame) -> DataFrame:

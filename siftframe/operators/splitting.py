@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from siftframe.functions import sql
 from siftframe.operators.cleaning import nan_to_null
 from siftframe.operators.reshaping import aggregate, derive, drop_columns, select_columns
+from siftframe.runtime.sizes import shuffle_partitions
 from siftframe.runtime.workspace import pin
 
 SPLIT = "split"
@@ -131,7 +132,6 @@ def _number_copies(df: DataFrame) -> DataFrame:
     if counted.figures["most"] > COPIES_PER_BLOCK:
         frequent = counted.table.where(f"_copies > {COPIES_PER_BLOCK}")
         starts = frequent.selectExpr("*", f"explode(sequence(1L, _copies, {COPIES_PER_BLOCK})) AS _first")
-        n_tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        blocks = blocks.unionByName(starts.repartition(n_tasks, *sql.names(starts.columns)))
+        blocks = blocks.unionByName(starts.repartition(shuffle_partitions(df.sparkSession), *sql.names(starts.columns)))
     copies = f"explode(sequence(_first, least(_first + {COPIES_PER_BLOCK - 1}, _copies))) AS _copy"
     return blocks.selectExpr(*sql.names(df.columns), copies)

@@ -10,6 +10,7 @@ from siftframe.operators.grouping import last_row_per_key, latest_date_per_key
 from siftframe.operators.joins import add_lookups, join_to_unique
 from siftframe.operators.reshaping import aggregate, select_columns
 from siftframe.plans.inputs import HISTORY_END, PROPERTIES, PROPERTIES_SQL, SALE_KEY, SALES, SALES_SQL, load_sales
+from siftframe.runtime.sizes import spread
 from siftframe.runtime.workspace import output_folder
 from siftframe.sources import schemas
 from siftframe.sources.catalog import load_tables
@@ -39,7 +40,8 @@ def join_sources(tables: Mapping[str, DataFrame], sales: DataFrame | None = None
     """
     sales = reduce_sales(tables[SALES]) if sales is None else sales
     sold = join_to_unique(sales, tables[PROPERTIES], ["parcelid"], keys_from=tables[SALES])
-    described = add_lookups(sold, {f"{name}id": tables[name] for name in schemas.LOOKUPS}, tables[PROPERTIES])
+    lookups = {f"{name}id": tables[name] for name in schemas.LOOKUPS}
+    described = add_lookups(spread(sold, tables[PROPERTIES]), lookups, keys_from=tables[PROPERTIES])
     return nan_to_null(select_columns(described, schemas.WIDE_PROPERTIES.names))
 
 

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from siftframe.operators.outliers import flag_group_outliers
 from siftframe.operators.significance import spearman
 from siftframe.operators.sketches import estimate_description, estimate_distinct_counts, estimate_top_values
-from siftframe.plans.inputs import PROPERTY_MEASURES, TAX_VALUE, load_properties, load_sold_properties
-from siftframe.runtime.workspace import materialize
+from siftframe.plans.inputs import PROPERTY_MEASURES, TAX_VALUE, load_properties, store_sold_properties
 
 
 def approx_describe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +33,6 @@ def approx_group_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen every property measure for a link with the estimate error, by rank correlation to within 0.01."""
-    sales = materialize(load_sold_properties(spark, data_dir, PROPERTY_MEASURES))
+    sales = store_sold_properties(spark, data_dir, PROPERTY_MEASURES)
     screened = spearman(sales, PROPERTY_MEASURES, "logerror", max_error=0.01)
     return screened.selectExpr("variable AS measure", "n", "rho AS rho_estimate")

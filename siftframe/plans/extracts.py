@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from siftframe.operators.reshaping import select_columns
+from siftframe.runtime.sizes import spread
 from siftframe.runtime.workspace import materialize, output_folder
 from siftframe.sources.catalog import load_table
 from siftframe.sources.csv_lines import infer_types, parse_lines
@@ -18,7 +19,7 @@ def load_saved_copy(spark: SparkSession, data_dir: str, output_dir: str | None =
     Saves the typed ``rows`` and a ``quarantine`` of the damaged lines with their raw text and the reason. Returns
     every data line with its status.
     """
-    parsed = materialize(parse_lines(load_table(spark, data_dir, EXTRACT), WIDE_PROPERTIES))
+    parsed = materialize(parse_lines(spread(load_table(spark, data_dir, EXTRACT)), WIDE_PROPERTIES))
     tables = {
         "rows": select_columns(parsed.where("status = 'ok'"), ["line_id", *WIDE_PROPERTIES.names]),
         "quarantine": select_columns(parsed.where("status != 'ok'"), ["line_id", "line", "status", "reason"]),
@@ -29,4 +30,4 @@ def load_saved_copy(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def infer_saved_copy_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of each column of the extract from all of its values; one odd value makes a column text."""
-    return infer_types(load_table(spark, data_dir, EXTRACT), WIDE_PROPERTIES.names)
+    return infer_types(spread(load_table(spark, data_dir, EXTRACT)), WIDE_PROPERTIES.names)

@@ -10,6 +10,8 @@ from siftframe.operators.cleaning import nan_to_null
 from siftframe.operators.filters import keep_complete
 from siftframe.operators.joins import join_to_unique
 from siftframe.operators.reshaping import select_columns
+from siftframe.runtime.sizes import spread
+from siftframe.runtime.workspace import materialize
 from siftframe.sources import schemas
 from siftframe.sources.catalog import load_table, load_tables
 
@@ -50,6 +52,11 @@ def load_sold_properties(
     return nan_to_null(join_to_unique(sales, properties, ["parcelid"]).drop("parcelid"))
 
 
+def store_sold_properties(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    """:func:`load_sold_properties`, joined once and stored for operators that rank many columns in several passes."""
+    return materialize(spread(load_sold_properties(spark, data_dir, columns), load_sales(spark, data_dir)))
+
+
 def with_error_class(sales: DataFrame) -> DataFrame:
     """Add ``error_class``: whether the estimate was 'under', 'close' to or 'over' the price, by a margin of 0.03."""
     return sales.withColumn("error_class", three_classes(F.col("logerror"), -0.03, 0.03, ("under", "close", "over")))

@@ -34,7 +34,7 @@ from siftframe.plans.inputs import (
     load_properties,
     load_sales,
 )
-from siftframe.runtime.workspace import output_folder
+from siftframe.runtime.workspace import materialize, output_folder
 from siftframe.sources import schemas
 from siftframe.sources.catalog import load_table, load_tables
 from siftframe.sources.versions import publish
@@ -80,7 +80,7 @@ def prepare_properties(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     Saves the sets and the scaling. Returns each sale's set, with its error, area and value before and after scaling.
     """
-    homes = clean_homes(assemble_properties(load_tables(spark, data_dir, SOURCE_TABLES)))
+    homes = materialize(clean_homes(assemble_properties(load_tables(spark, data_dir, SOURCE_TABLES))))
     key = SALE_KEY if set(SALE_KEY) <= set(homes.columns) else None
     prepared = Prepared.of(homes, key, ["parcelid"], holdout_sizes, seed=123)
     publish(spark, output_folder(spark, output_dir, "prepared_properties"), prepared.tables())

@@ -13,6 +13,7 @@ from siftframe.plans.inputs import (
     TAX_VALUE,
     load_properties,
     load_sold_properties,
+    store_sold_properties,
     with_error_class,
 )
 from siftframe.runtime.workspace import materialize
@@ -54,7 +55,7 @@ def county_error_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 def spearman_error_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether dearer, larger or newer homes have a greater error, by rank correlation."""
     measures = [TAX_VALUE, AREA, "bedroomcnt", "yearbuilt"]
-    sales = materialize(load_sold_properties(spark, data_dir, measures))
+    sales = store_sold_properties(spark, data_dir, measures)
     return spearman(sales, measures, "logerror").withColumnRenamed("variable", "measure")
 
 

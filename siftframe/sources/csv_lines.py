@@ -5,6 +5,7 @@ to a strict form instead, so that a damaged line can be set aside with its reaso
 tools write them: a leading row number, integers that may end in ".0", and booleans spelled True and False.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -60,7 +61,7 @@ def infer_types(lines: DataFrame, columns: Sequence[str], line: str = "line") ->
     fields = _split(lines, columns, line).selectExpr("posexplode(_fields) AS (field_no, _field)")
     texts = fields.selectExpr("field_no", f"{_unquoted('_field')} AS _text").where("field_no > 0 AND _text != ''")
     fits = {
-        "bigint": f"IF({_matches('_text', DIGITS)}, try_cast(_text AS BIGINT), NULL)",
+        "bigint": f"try_cast({_if_like('_text', DIGITS)} AS BIGINT)",
         "double": _parse("_text", T.DoubleType()),
         "boolean": _parse("_text", T.BooleanType()),
     }
@@ -78,9 +79,11 @@ def _split(lines: DataFrame, columns: Sequence[str], line: str) -> DataFrame:
     """The data lines with ``_fields``, their still quoted fields, or null for a line of a bad shape."""
     text = sql.name(line)
     is_sound = _matches(text, f"(?:{FIELD})(?:,(?:{FIELD})){{{len(columns)}}}+")
-    fields = f"regexp_extract_all(concat({text}, ','), {sql.text(f'({FIELD}),')}, 1)"
+    quoted = f"IF({is_sound}, regexp_extract_all(concat({text}, ','), {sql.text(f'({FIELD}),')}, 1), NULL)"
+    n_commas = f"octet_length({text}) - octet_length(replace({text}, ','))"
+    plain = f"IF({n_commas} = {len(columns)}, split({text}, ','), NULL)"
     records = lines.where(f"{text} != '' AND NOT startswith({text}, {sql.text(f',{columns[0]},')})")
-    return records.selectExpr("*", f"IF({is_sound}, {fields}, NULL) AS _fields")
+    return records.selectExpr("*", f"""IF(contains({text}, '"'), {quoted}, {plain}) AS _fields""")
 
 
 def _unquoted(field: str) -> str:
@@ -92,6 +95,11 @@ def _matches(text: str, pattern: str) -> str:
     return f"{text} RLIKE {sql.text(whole)}"
 
 
+def _if_like(text: str, pattern: str) -> str:
+    """Null unless the text has that form. It goes inside a cast, since a cast that fails costs an exception."""
+    return f"IF({text} != '' AND {_matches(text, pattern)}, {text}, NULL)"
+
+
 def _parse(text: str, data_type: T.DataType) -> str:
     """SQL for the typed value of a field, which is null if the field is empty or does not fit."""
     match data_type:
@@ -100,11 +108,10 @@ def _parse(text: str, data_type: T.DataType) -> str:
         case T.BooleanType():
             return f"CASE {text} WHEN 'True' THEN true WHEN 'False' THEN false END"
         case T.IntegralType():
-            whole_part = f"substring_index({text}, '.', 1)"
-            return f"IF({_matches(text, INTEGER)}, try_cast({whole_part} AS {data_type.simpleString()}), NULL)"
+            return f"try_cast(substring_index({_if_like(text, INTEGER)}, '.', 1) AS {data_type.simpleString()})"
         case T.DoubleType():
-            number = f"try_cast({text} AS DOUBLE)"
-            return f"IF({_matches(text, DECIMAL)} AND abs({number}) < {sql.double(float('inf'))}, {number}, NULL)"
+            number = f"try_cast({_if_like(text, DECIMAL)} AS DOUBLE)"
+            return f"IF(abs({number}) < {sql.double(math.inf)}, {number}, NULL)"
         case T.DateType():
-            return f"IF({_matches(text, DAY)}, try_cast({text} AS DATE), NULL)"
+            return f"try_cast({_if_like(text, DAY)} AS DATE)"
     raise TypeError(f"A CSV field cannot be read as {data_type.simpleString()}.")

@@ -5,6 +5,8 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from siftframe.sources.schemas import TABLES
@@ -12,9 +14,19 @@ from siftframe.sources.schemas import TABLES
 SPARK_TYPE_NAMES = {"INTEGER": "int", "VARCHAR": "string", "INTEGER[]": "array<int>"}
 
 
-def rows_of(df: DataFrame) -> list[tuple]:
-    table = df.toArrow()
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+def rows_of(rows: DataFrame | pd.DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
+    """Plain tuples. In a pandas table NaN stands for null; anywhere else it stays NaN and equals nothing."""
+    if isinstance(rows, DataFrame):
+        rows = rows.toArrow()
+    if isinstance(rows, pd.DataFrame):
+        rows = pa.Table.from_pandas(rows, preserve_index=False)
+    if isinstance(rows, pa.Table):
+        rows = zip(*(column.to_pylist() for column in rows.columns))
+    return [tuple(row) for row in rows]
+
+
+def plan_of(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 def is_close(actual: object, expected: object) -> bool:
@@ -25,9 +37,8 @@ def is_close(actual: object, expected: object) -> bool:
     return actual == expected
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
-    actual = rows_of(actual) if isinstance(actual, DataFrame) else [tuple(row) for row in actual]
-    expected = [tuple(row) for row in expected]
+def assert_same_rows(actual, expected) -> None:
+    actual, expected = rows_of(actual), rows_of(expected)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     inexact = {i for row in actual for i, value in enumerate(row) if isinstance(value, float)}
 
@@ -48,10 +59,10 @@ def open_tables(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str | Path) -> None:
+def assert_matches_sql(actual: pa.Table, dtypes: list[tuple[str, str]], statement: str, data_dir: str | Path) -> None:
     """The same column names, column types and rows."""
     with open_tables(data_dir) as connection:
         expected = connection.sql(statement)
         types = [SPARK_TYPE_NAMES.get(str(kind), str(kind).lower()) for kind in expected.types]
-        assert actual.dtypes == list(zip(expected.columns, types)), f"{actual.dtypes} {expected.columns} {types}"
+        assert dtypes == list(zip(expected.columns, types)), f"{dtypes} instead of {expected.columns} as {types}"
         assert_same_rows(actual, expected.fetchall())
