@@ -129,19 +129,21 @@ def bivariate_report(spark: SparkSession, data_dir: str, output_dir: str | None
     tables = explore_against_target(flagged, SALE_KEY, list(HOME_FLAGS), measures, ESTIMATE_ERROR)
     report = _save(spark, output_dir, "bivariate_report", tables)
 
-    def digest(test: str, n: str, statistic: str, varies: str) -> DataFrame:
-        return report[test].selectExpr(
+    def digest(tests: DataFrame, test: str, statistic: str, varies: str) -> DataFrame:
+        return tests.selectExpr(
             "variable",
             f"'{test}' AS test",
-            f"{n} AS n",
-            f"IF({n} >= 3 AND {varies}, {statistic}, NULL) AS statistic",
-            f"IF({n} >= 3 AND {varies}, p_value, NULL) AS p_value",
+            "n",
+            f"IF(n >= 3 AND {varies}, {statistic}, NULL) AS statistic",
+            f"IF(n >= 3 AND {varies}, p_value, NULL) AS p_value",
         )
 
+    by_ranks = report["mann_whitney"].selectExpr("*", "n1 + n2 AS n")
+    by_classes = by_ranks.select("variable", "n").join(report["chi_square"].drop("n"), "variable", "left")
     return (
-        digest("chi_square", "n", "chi2", "dof > 0")
-        .unionByName(digest("mann_whitney", "n1 + n2", "u", "p_value IS NOT NULL"))
-        .unionByName(digest("spearman", "n", "rho", "rho IS NOT NULL"))
+        digest(by_classes, "chi_square", "chi2", "dof > 0")
+        .unionByName(digest(by_ranks, "mann_whitney", "u", "p_value IS NOT NULL"))
+        .unionByName(digest(report["spearman"], "spearman", "rho", "rho IS NOT NULL"))
     )
 
 

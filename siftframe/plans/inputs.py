@@ -68,7 +68,7 @@ def with_score_class(shoppers: DataFrame) -> DataFrame:
 
 
 def _without_nan_sql(table: str, columns: Sequence[str]) -> str:
-    return f"SELECT * REPLACE ({', '.join(f'IF(isnan({x}), NULL, {x}) AS {x}' for x in columns)}) FROM {table}"
+    return f"SELECT * REPLACE ({', '.join(f'IF(isfinite({x}), {x}, NULL) AS {x}' for x in columns)}) FROM {table}"
 
 
 PROPERTIES_SQL = _without_nan_sql(PROPERTIES, PROPERTY_MEASURES)
@@ -95,3 +95,8 @@ def long_form_sql(table: str, measures: Sequence[str], keep: Sequence[str] = ())
     """DuckDB SQL for one row per row and measure: the kept columns, ``measure`` and its value ``x``."""
     kept = "".join(f"{column}, " for column in keep)
     return " UNION ALL ".join(f"SELECT {kept}'{name}' AS measure, {name}::DOUBLE AS x FROM {table}" for name in measures)
+
+
+def every_measure_sql(table: str, measures: Sequence[str]) -> str:
+    """:func:`long_form_sql` with one more null per measure, so that each has a group even in an empty table."""
+    return f"{long_form_sql(table, measures)} UNION ALL SELECT unnest({list(measures)}), NULL"

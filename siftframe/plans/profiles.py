@@ -26,8 +26,8 @@ from siftframe.plans.inputs import (
     SHOPPERS,
     STATISTICS_SQL,
     TAX_VALUE,
+    every_measure_sql,
     load_properties,
-    long_form_sql,
 )
 from siftframe.runtime.concurrency import together
 from siftframe.runtime.workspace import materialize, output_folder
@@ -100,9 +100,9 @@ def profile_shoppers(spark: SparkSession, data_dir: str, output_dir: str | None
 PROFILE_SHOPPERS_SQL = f"""
 WITH quartiles AS (
     SELECT *, quantile_cont(x, 0.25) OVER w AS low, quantile_cont(x, 0.75) OVER w AS high
-    FROM ({long_form_sql("shoppers", SHOPPER_MEASURES)}) WINDOW w AS (PARTITION BY measure)
+    FROM ({every_measure_sql("shoppers", SHOPPER_MEASURES)}) WINDOW w AS (PARTITION BY measure)
 )
-SELECT measure, count(x) AS n_present, count(*) - count(x) AS n_missing, {STATISTICS_SQL},
+SELECT measure, count(x) AS n_present, (SELECT count(*) FROM shoppers) - count(x) AS n_missing, {STATISTICS_SQL},
        min(x) FILTER (inside) AS whisker_low, max(x) FILTER (inside) AS whisker_high,
        count(x) FILTER (NOT inside) AS n_outliers
 FROM (SELECT *, x BETWEEN low - 1.5 * (high - low) AND high + 1.5 * (high - low) AS inside FROM quartiles)

@@ -11,6 +11,7 @@ from siftframe.plans.inputs import (
     PROPERTIES_SQL,
     PROPERTY_MEASURES,
     TAX_VALUE,
+    every_measure_sql,
     load_properties,
     long_form_sql,
 )
@@ -86,7 +87,7 @@ IQR_FENCES_SQL = f"""
 WITH parcels AS ({PROPERTIES_SQL})
 SELECT measure AS column_name, count(x) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3,
        q3 - q1 AS iqr, q1 - 1.5 * iqr AS lower_fence, q3 + 1.5 * iqr AS upper_fence
-FROM ({long_form_sql("parcels", PROPERTY_MEASURES)}) GROUP BY measure
+FROM ({every_measure_sql("parcels", PROPERTY_MEASURES)}) GROUP BY measure
 """
 
 

@@ -52,7 +52,9 @@ def _deliver_segments(
     x, y = features
     scatter = scatter_counts(model.transform(df), [x], y, ["cluster"])
     publish(spark, folder, {**model.to_tables(spark), "scatter_counts": scatter, **more_tables})
-    scaled = model.scaling.transform(df, {feature: f"{short}_scaled" for feature, short in features.items()})
+    is_complete = sql.all_present(df, list(features))
+    points = derive(df, {feature: f"IF({is_complete}, {sql.name(feature)}, NULL)" for feature in features})
+    scaled = model.scaling.transform(points, {feature: f"{short}_scaled" for feature, short in features.items()})
     return with_segments(scaled, model, features).drop(*features)
 
 

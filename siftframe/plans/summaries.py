@@ -18,6 +18,7 @@ from siftframe.plans.inputs import (
     SALES_SQL,
     STATISTICS_SQL,
     TAX_VALUE,
+    every_measure_sql,
     load_properties,
     load_sales,
     long_form_sql,
@@ -52,7 +53,8 @@ EXACT_QUANTILES_SQL = f"""
 WITH parcels AS ({PROPERTIES_SQL}), sales AS ({SALES_SQL})
 SELECT measure, unnest(range(101))::INT AS percentile, n, unnest(cuts) AS value FROM (
     SELECT measure, count(x) AS n, quantile_cont(x, {[percentile / 100 for percentile in range(101)]}) AS cuts
-    FROM ({long_form_sql("sales", ["logerror"])} UNION ALL {long_form_sql("parcels", TAX_MEASURES)}) GROUP BY measure
+    FROM ({every_measure_sql("sales", ["logerror"])} UNION ALL {every_measure_sql("parcels", TAX_MEASURES)})
+    GROUP BY measure
 )
 """
 

@@ -1,4 +1,4 @@
-"""Compare tables as multisets of rows, with doubles equal up to the order of summation."""
+"""Build small tables, and compare tables as multisets of rows with doubles equal up to the order of summation."""
 
 import math
 from collections.abc import Iterable, Sequence
@@ -7,7 +7,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from siftframe.sources.schemas import TABLES
 
@@ -66,3 +66,10 @@ def assert_matches_sql(actual: pa.Table, dtypes: list[tuple[str, str]], statemen
         types = [SPARK_TYPE_NAMES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert dtypes == list(zip(expected.columns, types)), f"{dtypes} instead of {expected.columns} as {types}"
         assert_same_rows(actual, expected.fetchall())
+
+
+def make_table(spark: SparkSession, **columns: Sequence) -> DataFrame:
+    """A DataFrame from lists of values, with NaN kept apart from null. A column of nulls only is a double."""
+    arrays = {name: pa.array(values) for name, values in columns.items()}
+    typed = {name: array.cast(pa.float64()) if array.type == pa.null() else array for name, array in arrays.items()}
+    return spark.createDataFrame(pa.table(typed))

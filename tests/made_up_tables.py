@@ -77,7 +77,7 @@ def awkward_tables() -> dict[str, pa.Table]:
         "fips": mixed(pick([6037, 6037, 6059, 6111], n), other=(6999, 0.02), null=(None, 0.02)),
         "regionidzip": mixed(random.integers(1, 40, n), busy=(0, 0.33), null=(None, 0.02)),
         "regionidcity": mixed(random.integers(1, 6, n), null=(None, 0.02)),
-        "censustractandblock": (6 * 10**13 + random.integers(0, 200, n)).tolist(),
+        "censustractandblock": (6 * 10**13 + 10**9 * random.integers(0, 200, n)).tolist(),
         "bedroomcnt": gappy(pick([0.0, 1.0, 2.0, 2.0, 3.0, 3.0, 3.0, 4.0, 9.0], n)),
         "bathroomcnt": gappy(pick([-0.0, 0.0, 1.0, 1.5, 2.0, 2.0, 2.5, 3.0, 4.0, 4.5, 7.0], n)),
         "calculatedbathnbr": [1.7] * n,
