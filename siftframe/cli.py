@@ -34,9 +34,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = jobs[options.job]
     result = job(spark, options.data_dir, *([options.output_dir] if saves_tables(job) else []))
     if options.output_dir:
-        saved = publish(spark, output_folder(spark, options.output_dir, f"results/{options.job}"), {"rows": result})
-        print(f"Saved the result to {saved}/rows")
-        result = spark.read.parquet(f"{saved}/rows")
+        folder = output_folder(spark, options.output_dir, f"results/{options.job}")
+        result = publish(spark, folder, {"rows": result})["rows"]
+        print(f"Saved the result under {folder}")
     result.show(options.show)
 
 

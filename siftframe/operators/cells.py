@@ -153,4 +153,5 @@ class CellIndex:
             .where(f"({position} > _below - 1 AND {position} < _below + _n) OR _total = 0")
             .selectExpr("*", f"explode(array(floor({position}), ceil({position}))) AS _at")
         )
-        return aggregate(hits, cells.columns, {"_wanted": "collect_set(IF(_at - _below BETWEEN 0 AND _n - 1, _at, NULL))"})
+        inside = "IF(_at >= _below AND _at < _below + _n, _at, NULL)"
+        return aggregate(hits, cells.columns, {"_wanted": f"collect_set({inside})"})

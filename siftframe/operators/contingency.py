@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from siftframe.functions import sql
 from siftframe.operators.filters import keep_complete
-from siftframe.operators.reshaping import aggregate, derive, melt
+from siftframe.operators.reshaping import aggregate, derive, melt, project
 from siftframe.runtime.limits import MAX_LEVELS
 from siftframe.runtime.workspace import pin
 
@@ -20,7 +20,7 @@ class Crosstab:
 
     def __init__(self, df: DataFrame, rows: str, columns: str):
         self._rows, self._columns = rows, columns
-        pairs = keep_complete(df, [rows, columns]).selectExpr(f"{sql.name(rows)} AS _row", f"{sql.name(columns)} AS _column")
+        pairs = project(keep_complete(df, [rows, columns]), {"_row": sql.name(rows), "_column": sql.name(columns)})
         self._counts = pin(
             aggregate(pairs, ["_row", "_column"], {"n": "count(*)"}),
             total="coalesce(sum(n), 0)",

@@ -107,7 +107,8 @@ def densities(
     values = _values(df, measures, by)
     bandwidth = scott_bandwidth("stddev_samp(_value)", "count(*)")
     margin = f"{sql.double(overhang)} * {bandwidth}"
-    grid = {"_start": f"min(_value) - {margin}", "_step": f"(max(_value) - min(_value) + 2 * {margin}) / {grid_size - 1}"}
+    width = f"max(_value) - min(_value) + 2 * {margin}"
+    grid = {"_start": f"min(_value) - {margin}", "_step": f"({width}) / {grid_size - 1}"}
     shapes = pin(aggregate(values, keys, {"n": "count(*)", "bandwidth": bandwidth, **grid}).where("bandwidth > 0"))
 
     grid_value = "_start + grid_no * _step"
@@ -145,7 +146,8 @@ def swarms(
     carried = list(dict.fromkeys([*by, *key]))
     values = melt(keep_complete(df, by), carried, measures).where("value IS NOT NULL")
     points = sample_per_group(values, key, ["measure", *by], n, seed, {"_sum": "sum(value)"})
-    one_row_per_measure = aggregate(points.where("draw_no = 1"), ["measure"], {"overall_mean": "sum(_sum) / sum(n_group)"})
+    groups = points.where("draw_no = 1")
+    one_row_per_measure = aggregate(groups, ["measure"], {"overall_mean": "sum(_sum) / sum(n_group)"})
     return points.join(F.broadcast(one_row_per_measure), "measure").selectExpr(
         "measure", *sql.names(carried), "draw_no", "value", "n_group", "overall_mean"
     )

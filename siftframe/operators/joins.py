@@ -1,5 +1,7 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
+import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from siftframe.functions import sql
 from siftframe.functions.columns import require_columns, type_of
 from siftframe.operators.reshaping import derive, select_columns
+from siftframe.operators.sketches import branches
 from siftframe.runtime.limits import BROADCAST_BYTES
 from siftframe.runtime.sizes import auto_broadcast_bytes, estimated_bytes, shuffle_partitions
 
@@ -50,8 +53,7 @@ def salted_join(
         raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}.")
     key_types = {key: type_of(rows, key).simpleString() for key in keys}
     key_hash = f"xxhash64({', '.join(f'try_cast({sql.name(key)} AS {kind})' for key, kind in key_types.items())})"
-    hashes = (rows if keys_from is None else keys_from).selectExpr(f"{key_hash} AS key_hash")
-    hot = hashes.freqItems(["key_hash"], HOT_SHARE).first()[0]
+    hot = _frequent_values(rows if keys_from is None else keys_from, key_hash)
     if not hot:
         return rows.join(side, list(keys), how)
 
@@ -89,5 +91,16 @@ def align(left: DataFrame, right: DataFrame, keys: Sequence[str], origin: str =
     return derive(joined, {origin: found_in}).drop("_left", "_right")
 
 
+def _frequent_values(df: DataFrame, value: str) -> list[int]:
+    """The values of a SQL expression that a frequent-items sketch finds in over ``HOT_SHARE`` of the rows."""
+    most = math.ceil(1 / HOT_SHARE)
+    parts = branches(df, [], {"n": "count(*)", "top": f"approx_top_k({value}, {most}, {4 * most})"})
+    n_rows, counts = 0, Counter()
+    for n, top in parts.selectExpr("n", f"filter(top, found -> found.count > n * {HOT_SHARE})").collect():
+        n_rows += n
+        counts.update(dict(top))
+    return sorted(found for found, count in counts.items() if count > max(n_rows * HOT_SHARE, 1))
+
+
 def _hashable_columns(df: DataFrame) -> list[str]:
     return [column for column, kind in df.dtypes if "map<" not in kind and "variant" not in kind]

@@ -210,7 +210,8 @@ def _summarize(points: Points, seed: int, on_grid: bool) -> tuple[np.ndarray, np
     remoteness = sql.add_up([f"pow({axis} - {sql.double(mean)}, 2)" for axis, mean in zip(axes, points.mean)])
     importance = f"weight * (1 + {remoteness} / {sql.double(len(axes) * points.variance or 1)})"
     uniform = f"(shiftrightunsigned({sql.draw(merged, places, seed)}, 11) + 1) / pow(2, 53)"
-    ranked = merged.selectExpr(*axes, "weight", f"{importance} AS importance", f"{importance} / ({uniform}) AS priority")
+    priority = f"{importance} / ({uniform})"
+    ranked = merged.selectExpr(*axes, "weight", f"{importance} AS importance", f"{priority} AS priority")
     top = np.array(ranked.orderBy(F.desc("priority")).limit(SUMMARY_SIZE + 1).collect(), dtype=float)
 
     threshold = top[SUMMARY_SIZE, -1] if len(top) > SUMMARY_SIZE else 0.0

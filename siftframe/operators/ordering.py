@@ -48,7 +48,8 @@ def running_total(df: DataFrame, order: Order, name: str, weight: str = "1", by:
         ranges = pinned.table.coalesce(1).selectExpr("*", "spark_partition_id() AS _range", "0 AS _offset")
     else:
         # Range bounds come from a sample, so they are fixed by writing the ranges before they are read twice.
-        cut = materialize(pinned.table.repartitionByRange(*groups, *sort_keys).withColumn("_range", F.spark_partition_id()))
+        by_range = pinned.table.repartitionByRange(*groups, *sort_keys)
+        cut = materialize(by_range.withColumn("_range", F.spark_partition_id()))
         sums = cut.groupBy(*groups, "_range").agg(F.expr(f"sum({weight}) AS _sum"))
         so_far = Window.partitionBy(*groups).orderBy("_range")
         offsets = sums.select(*groups, "_range", (F.sum("_sum").over(so_far) - F.col("_sum")).alias("_offset"))

@@ -13,6 +13,7 @@ from siftframe.operators.joins import attach
 from siftframe.operators.ordering import running_total
 from siftframe.operators.quantiles import summarize
 from siftframe.operators.reshaping import aggregate, derive
+from siftframe.operators.sketches import estimate_group_quartiles
 from siftframe.runtime.workspace import pin
 
 TUKEY_K = 1.5
@@ -58,9 +59,8 @@ def flag_group_outliers(
     if rank_error is None:
         limits = fences(rows, [measure], by, k)
     else:
-        estimate = f"approx_percentile({sql.number(df, measure)}, array(0.25D, 0.75D), {math.ceil(1 / rank_error)})"
-        limits = with_fences(aggregate(rows, by, {"q1": f"{estimate}[0]", "q3": f"{estimate}[1]"}), k)
-    # Estimates depend on the order of merging, so every row of a group has to see the same stored pair.
+        limits = with_fences(estimate_group_quartiles(rows, measure, by, rank_error), k)
+    # Estimates differ from run to run, so every row of a group has to see the same stored pair.
     limits = pin(limits.selectExpr(*sql.names(by), "q1", "q3", "lower_fence AS _lower", "upper_fence AS _upper"))
     inside = f"{sql.name(measure)} > _lower AND {sql.name(measure)} < _upper"
     return attach(rows, limits.table, by, limits.n_bytes).selectExpr(

@@ -28,17 +28,10 @@ def shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, rows)
 
 
-def per_column(df: DataFrame, columns: Sequence[str] | None = None, **figures: Callable[[str], str]) -> DataFrame:
-    """One row per column: column_name, data_type, the table's n_rows and the named figures.
-
-    A figure is a function from a column's name to a SQL aggregate. All are computed in one aggregation.
-    """
-    return _column_array(df, columns, figures).selectExpr("inline(columns)", "n_rows")
-
-
 def missing_by_column(df: DataFrame) -> DataFrame:
     """Per column: its type, n_rows, n_present, n_missing and fraction_missing (0 to 1; null without rows)."""
-    return per_column(df, n_present=lambda column: f"count({sql.value(df, column)})").selectExpr(
+    counts = _column_array(df, {"n_present": lambda column: f"count({sql.value(df, column)})"})
+    return counts.selectExpr("inline(columns)", "n_rows").selectExpr(
         "column_name",
         "data_type",
         "n_rows",
@@ -82,7 +75,7 @@ def zeros_and_nulls(df: DataFrame) -> DataFrame:
         "n_zero": lambda column: f"count_if({sql.zero(df, column)})",
         "n_null": lambda column: f"count(*) - count({sql.value(df, column)})",
     }
-    counts = _column_array(df, None, figures).selectExpr(
+    counts = _column_array(df, figures).selectExpr(
         "inline(columns)", "n_rows", "size(filter(columns, c -> c.n_null > 0)) AS n_columns_with_nulls"
     )
     return top_rows(counts, {"n_null": "desc", "column_name": "asc"}, len(df.columns)).select(
@@ -141,12 +134,10 @@ def frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _column_array(
-    df: DataFrame, columns: Sequence[str] | None, figures: Mapping[str, Callable[[str], str]]
-) -> DataFrame:
-    """A single row: n_rows, and an array with one struct of figures per column."""
+def _column_array(df: DataFrame, figures: Mapping[str, Callable[[str], str]]) -> DataFrame:
+    """A single row: n_rows, and an array with a struct per column. A figure turns a column into a SQL aggregate."""
     structs = []
-    for column in df.columns if columns is None else columns:
+    for column in df.columns:
         fields = [f"{sql.text(column)} AS column_name", f"{sql.text(type_of(df, column).simpleString())} AS data_type"]
         fields += [f"{figure(column)} AS {name}" for name, figure in figures.items()]
         structs.append(f"struct({', '.join(fields)})")

@@ -69,7 +69,8 @@ def melt_numbered(df: DataFrame, keep: Sequence[str], measures: Sequence[str], n
     """Like :func:`melt`, with each measure's position in place of its name, which is cheaper to hash and to shuffle."""
     numbers = ", ".join(f"CAST({sql.name(measure)} AS DOUBLE)" for measure in measures)
     require_columns(df, measures)
-    return df.selectExpr(*sql.names(keep), f"posexplode(CAST(array({numbers}) AS ARRAY<DOUBLE>)) AS (_at, _raw)").selectExpr(
+    long = df.selectExpr(*sql.names(keep), f"posexplode(CAST(array({numbers}) AS ARRAY<DOUBLE>)) AS (_at, _raw)")
+    return long.selectExpr(
         *sql.names(keep), f"CAST(_at AS SMALLINT) AS {sql.name(number)}", f"nanvl(_raw, NULL) AS {sql.name(value)}"
     )
 

@@ -38,6 +38,7 @@ def sample_per_group(
     sizes = pin(
         aggregate(rows, by, {"n_group": "count(*)", **(group_figures or {})}),
         n_due=f"coalesce(sum(least(n_group, {n})), 0)",
+        largest="max(n_group)",
     )
     drawn = attach(derive(rows, {"_draw": sql.draw(df, key, seed)}), sizes.table, by, sizes.n_bytes)
     in_group = f"PARTITION BY {', '.join(sql.names(by))} ORDER BY _draw, {', '.join(sql.names(key))}"
@@ -47,6 +48,6 @@ def sample_per_group(
         candidates = drawn.where(f"(_draw / pow(2, 64) + 0.5D) * n_group <= {sql.double(n_candidates)}")
         numbered = derive(candidates, {"draw_no": f"row_number() OVER ({in_group})"})
         result = pin(numbered.where(f"draw_no <= {n}").drop("_draw"))
-        if result.n_rows >= sizes.figures["n_due"]:
+        if result.n_rows >= sizes.figures["n_due"] or n_candidates >= sizes.figures["largest"]:
             return result.table
         n_candidates *= 16

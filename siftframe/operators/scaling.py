@@ -37,7 +37,8 @@ class Scaling:
     def min_max(cls, train: DataFrame, columns: Sequence[str] | None = None) -> "Scaling":
         """Send each column's minimum to 0 and its maximum to 1; by default all numeric ones. Nothing is clipped."""
         found = _statistics(train, columns, ("min", "max"))
-        return cls({name: ColumnScale(low, high - low if low != high else 1.0, low, high) for name, (low, high) in found})
+        scales = {name: ColumnScale(low, high - low if low != high else 1.0, low, high) for name, (low, high) in found}
+        return cls(scales)
 
     @classmethod
     def standard(cls, train: DataFrame, columns: Sequence[str] | None = None) -> "Scaling":

@@ -25,7 +25,9 @@ class Segmentation:
     clusters: Clusters
 
     @classmethod
-    def fit(cls, df: DataFrame, features: Sequence[str], k: int, standardize: bool = True, seed: int = 0) -> "Segmentation":
+    def fit(
+        cls, df: DataFrame, features: Sequence[str], k: int, standardize: bool = True, seed: int = 0
+    ) -> "Segmentation":
         """Fit k-means on the rows that have all features. Equal points each count."""
         return cls.fit_each(df, features, [k], standardize, seed)[k]
 
@@ -107,7 +109,12 @@ class Segmentation:
 def elbow_curve(spark: SparkSession, fits: Mapping[int, Segmentation]) -> DataFrame:
     """k, n, inertia and the scaled centers of each fit, leaving out any k that the data cannot fill."""
     rows = [
-        {"k": k, "n": int(fit.clusters.sizes.sum()), "inertia": fit.clusters.inertia, "centers": fit.clusters.centers.tolist()}
+        {
+            "k": k,
+            "n": int(fit.clusters.sizes.sum()),
+            "inertia": fit.clusters.inertia,
+            "centers": fit.clusters.centers.tolist(),
+        }
         for k, fit in fits.items()
         if fit.k == k
     ]
@@ -115,7 +122,7 @@ def elbow_curve(spark: SparkSession, fits: Mapping[int, Segmentation]) -> DataFr
 
 
 def elbow(inertias: Mapping[int, float]) -> int:
-    """The k at which the curve bends most: the one furthest below the line between its ends (Satopää et al., 2011)."""
+    """The k where the curve bends most, furthest below the line between its ends (Satopää et al., 2011)."""
     first, last = min(inertias), max(inertias)
     slope = (inertias[last] - inertias[first]) / max(last - first, 1)
     return max(sorted(inertias), key=lambda k: inertias[first] + slope * (k - first) - inertias[k])

@@ -1,61 +1,81 @@
-"""Profiles from mergeable sketches: one scan, a known error, and no shuffle that grows with the data."""
+"""Profiles from mergeable sketches: one scan, a known error, and a shuffle of sketches instead of rows.
+
+A scan of a million tasks leaves a million sketches, too many for one task to merge. They are merged in two stages,
+first into a few hundred branches and then into one.
+"""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftframe.functions import sql
-from siftframe.operators.profiling import per_column
+from siftframe.functions.literals import parameter_table
+from siftframe.operators.filters import keep_complete
 from siftframe.operators.reshaping import aggregate, melt_as_text
 from siftframe.runtime.workspace import pin
 
+N_BRANCHES = 256
+
 # 2^14 registers estimate a distinct count with a standard error of 0.8%.
 HYPERLOGLOG_BITS = 14
 
-# A frequent-items sketch that tracks m values overcounts by at most this many times n / m.
+# A frequent-items sketch that tracks m of n values overcounts by at most this many times n / m.
 FREQUENT_ITEMS_ERROR = 3.5
 
+# A KLL sketch of size k (Karnin, Lang and Liberty, 2016) errs in rank by over this many times n / k less than once
+# in a thousand quantiles.
+KLL_ERROR = 4
 
-def estimate_description(df: DataFrame, measures: Sequence[str], rank_error: float = 0.0005) -> DataFrame:
-    """Like ``describe``, with quartiles whose ranks are off by at most ``rank_error`` of the values."""
 
-    def figure(template: str):
-        return lambda measure: template.format(sql.number(df, measure))
+def branches(df: DataFrame, by: Sequence[str], sketches: Mapping[str, str]) -> DataFrame:
+    """The first stage: the named SQL aggregates per group, in at most ``N_BRANCHES`` parts that remain to be merged."""
+    return aggregate(df.selectExpr("*", f"spark_partition_id() % {N_BRANCHES} AS _branch"), [*by, "_branch"], sketches)
+
 
-    figures = per_column(
+def estimate_group_quartiles(df: DataFrame, measure: str, by: Sequence[str], rank_error: float) -> DataFrame:
+    """q1 and q3 per group, with ranks that are off by at most ``rank_error`` of the group's values."""
+    sketch = f"kll_sketch_agg_double({sql.number(df, measure)}, {_kll_size(rank_error)})"
+    parts = branches(keep_complete(df, [*by, measure]), by, {"_sketch": sketch})
+    return aggregate(parts, by, {"q1": _kll_quantile(0.25, rank_error), "q3": _kll_quantile(0.75, rank_error)})
+
+
+def estimate_description(df: DataFrame, measures: Sequence[str], rank_error: float = 0.0005) -> DataFrame:
+    """Like ``describe``, with quartiles whose ranks are off by at most ``rank_error`` of the values."""
+    parts = _branches_per_column(
         df,
-        measures,
-        n=figure("count({})"),
-        mean=figure("avg({})"),
-        std=figure("stddev_samp({})"),
-        min_value=figure("min({})"),
-        max_value=figure("max({})"),
-        quartiles=figure(f"approx_percentile({{}}, array(0.25D, 0.5D, 0.75D), {math.ceil(1 / rank_error)})"),
+        {measure: sql.number(df, measure) for measure in measures},
+        _moments="struct(count({0}) AS n, avg({0}) AS mean, var_pop({0}) AS variance,"
+        " min({0}) AS low, max({0}) AS high)",
+        _sketch=f"kll_sketch_agg_double({{0}}, {_kll_size(rank_error)})",
     )
-    return figures.selectExpr(
-        "column_name AS measure",
-        "n",
-        "mean",
-        "std",
-        "min_value",
-        "quartiles[0] AS q1",
-        "quartiles[1] AS median",
-        "quartiles[2] AS q3",
-        "max_value",
+    n, low, high = "coalesce(sum(_moments.n), 0)", "min(_moments.low)", "max(_moments.high)"
+    quartiles = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    merged = aggregate(
+        parts,
+        ["column_name"],
+        {
+            "n": n,
+            "mean": f"IF({low} = {high}, {low}, try_divide(sum(_moments.n * _moments.mean), {n}))",
+            "min_value": low,
+            "max_value": high,
+            "_parts": "collect_list(IF(_moments.n > 0, _moments, NULL))",
+            **{name: f"IF({n} > 0, {_kll_quantile(point, rank_error)}, NULL)" for name, point in quartiles.items()},
+        },
     )
+    squares = "aggregate(_parts, 0D, (total, part) -> total + part.n * (part.variance + pow(part.mean - mean, 2)))"
+    std = f"IF(n > 1, sqrt({squares} / (n - 1)), NULL) AS std"
+    return merged.selectExpr("column_name AS measure", "n", "mean", std, "min_value", *quartiles, "max_value")
 
 
 def estimate_distinct_counts(df: DataFrame) -> DataFrame:
     """Per column, the exact n_present and a HyperLogLog distinct_estimate that never exceeds it."""
-
-    def sketch(column: str) -> str:
-        hashed = f"IF({sql.present(df, column)}, xxhash64({sql.name(column)}), NULL)"
-        return f"hll_sketch_estimate(hll_sketch_agg({hashed}, {HYPERLOGLOG_BITS}))"
-
-    counts = per_column(df, n_present=lambda column: f"count({sql.value(df, column)})", estimate=sketch)
-    return counts.selectExpr("column_name", "n_present", "least(estimate, n_present) AS distinct_estimate")
+    hashes = {column: f"IF({sql.present(df, column)}, xxhash64({sql.name(column)}), NULL)" for column in df.columns}
+    parts = _branches_per_column(df, hashes, _n="count({0})", _sketch=f"hll_sketch_agg({{0}}, {HYPERLOGLOG_BITS})")
+    n_present = "coalesce(sum(_n), 0)"
+    estimate = f"least(hll_sketch_estimate(hll_union_agg(_sketch)), {n_present})"
+    return aggregate(parts, ["column_name"], {"n_present": n_present, "distinct_estimate": estimate})
 
 
 def estimate_top_values(df: DataFrame, columns: Sequence[str], n: int = 10, count_error: float = 0.0005) -> DataFrame:
@@ -67,23 +87,47 @@ def estimate_top_values(df: DataFrame, columns: Sequence[str], n: int = 10, coun
     """
     values = melt_as_text(df, [], columns, "column_name", "value_text").where("value_text IS NOT NULL")
     tracked = max(n, math.ceil(FREQUENT_ITEMS_ERROR / count_error))
+    sketches = {
+        "_n": "count(*)",
+        "_items": f"approx_top_k_accumulate(value_text, {tracked})",
+        "_distinct": "hll_sketch_agg(xxhash64(value_text))",
+    }
     figures = {
-        "n_present": "count(*)",
-        "_top": f"approx_top_k(value_text, {n}, {tracked})",
-        "_n_distinct": "hll_sketch_estimate(hll_sketch_agg(xxhash64(value_text)))",
+        "n_present": "sum(_n)",
+        "_top": f"approx_top_k_estimate(approx_top_k_combine(_items, {tracked}), {n})",
+        "_n_distinct": "hll_sketch_estimate(hll_union_agg(_distinct))",
     }
     is_short = f"size(_top) < {n} AND aggregate(_top, 0L, (total, top) -> total + top.count) != n_present"
-    one_row_per_column = pin(aggregate(values, ["column_name"], figures), n_short=f"count_if({is_short})")
+    merged = aggregate(branches(values, ["column_name"], sketches), ["column_name"], figures)
+    one_row_per_column = pin(merged, n_short=f"count_if({is_short})")
 
-    sketches = one_row_per_column.table
-    listed = sketches.selectExpr("column_name", "n_present", "inline(_top) AS (value_text, n_estimate)")
+    listed = one_row_per_column.table.selectExpr("column_name", "n_present", "inline(_top) AS (value_text, n_estimate)")
     if one_row_per_column.figures["n_short"]:
         chosen = f"(xxhash64(value_text) / pow(2, 64) + 0.5D) * _n_distinct <= {4 * n + 200}"
-        others = values.join(F.broadcast(sketches.where(is_short)), "column_name").where(
+        others = values.join(F.broadcast(one_row_per_column.table.where(is_short)), "column_name").where(
             f"{chosen} AND NOT array_contains(_top.item, value_text)"
         )
-        listed = listed.unionByName(
-            aggregate(others, ["column_name", "n_present", "value_text"], {"n_estimate": "count(*)"})
-        )
+        counted = aggregate(others, ["column_name", "n_present", "value_text"], {"n_estimate": "count(*)"})
+        listed = listed.unionByName(counted)
     place = "row_number() OVER (PARTITION BY column_name ORDER BY n_estimate DESC, value_text) AS place"
     return listed.selectExpr("column_name", place, "value_text", "n_estimate", "n_present").where(f"place <= {n}")
+
+
+def _branches_per_column(df: DataFrame, values: Mapping[str, str], **figures: str) -> DataFrame:
+    """One row per column and branch, and a blank one so that no column is absent. ``{0}`` in a figure is the value."""
+    structs = []
+    for column, value in values.items():
+        fields = [f"{figure.format(value)} AS {name}" for name, figure in figures.items()]
+        structs.append(f"struct({sql.text(column)} AS column_name, {', '.join(fields)})")
+    parts = branches(df, [], {"_columns": f"array({', '.join(structs)})"}).selectExpr("inline(_columns)")
+    blanks = parameter_table(df.sparkSession, [{"column_name": column} for column in values], "column_name STRING")
+    return parts.unionByName(blanks, allowMissingColumns=True)
+
+
+def _kll_size(rank_error: float) -> int:
+    return max(math.ceil(KLL_ERROR / rank_error), 8)
+
+
+def _kll_quantile(point: float, rank_error: float) -> str:
+    merged = f"kll_merge_agg_double(_sketch, {_kll_size(rank_error)})"
+    return f"kll_sketch_get_quantile_double({merged}, {sql.double(point)})"

@@ -21,7 +21,7 @@ from siftframe.runtime.workspace import pin
 SPLIT = "split"
 
 # Each counting pass looks at this many further bits of the draws, until a boundary lies among few enough to list.
-BITS_PER_PASS = 12
+BITS_PER_PASS = 10
 MAX_LISTED_DRAWS = 8192
 
 # The copies of one row are numbered in blocks of this size, which different tasks can expand.

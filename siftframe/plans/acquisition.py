@@ -136,7 +136,7 @@ def merge_delivery(table: KeyedTable, delivery: DataFrame, delivery_no: int) ->
     before = table.read_before(delivery_no).selectExpr("*", "true AS is_old")
     after = table.read_before(delivery_no + 1).selectExpr("*", "false AS is_old")
     old_date, new_date = "max(IF(is_old, transactiondate, NULL))", "max(IF(is_old, NULL, transactiondate))"
-    outcome = f"CASE WHEN NOT bool_or(is_old) THEN 'inserted' WHEN {old_date} <=> {new_date} THEN 'unchanged' ELSE 'updated' END"
+    outcome = f"IF(bool_or(is_old), IF({old_date} <=> {new_date}, 'unchanged', 'updated'), 'inserted')"
     return aggregate(before.unionByName(after), SALE_KEY, {"transactiondate": new_date, "outcome": outcome})
 
 

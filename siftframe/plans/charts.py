@@ -10,7 +10,8 @@ from siftframe.operators.binning import histograms, pair_counts, scatter_counts
 from siftframe.operators.contingency import flag_rates
 from siftframe.operators.distributions import boxes, densities, letter_value_table, swarms
 from siftframe.operators.filters import keep_complete
-from siftframe.operators.reshaping import derive
+from siftframe.operators.reshaping import derive, select_numeric
+from siftframe.plans.homes import CLEAN_PROPERTIES_SQL, HOME_COLUMNS, load_homes
 from siftframe.plans.inputs import (
     AREA,
     FLOWER_MEASURES,
@@ -30,6 +31,10 @@ from siftframe.sources import schemas
 from siftframe.sources.catalog import load_table
 
 
+def _numeric_fields(schema: T.StructType) -> list[str]:
+    return [field.name for field in schema if isinstance(field.dataType, T.NumericType)]
+
+
 def _ranges_sql(values: str, groups: str = "") -> str:
     """Rows of (measure, x) with the ends, low and high, of the measure's axis."""
     return f"""
@@ -41,7 +46,7 @@ def _ranges_sql(values: str, groups: str = "") -> str:
 
 def _histograms_sql(table: str, measures: list[str], bins: int) -> str:
     return f"""
-    WITH source AS ({table}), ranged AS ({_ranges_sql(long_form_sql("source", measures))}),
+    WITH source AS MATERIALIZED ({table}), ranged AS ({_ranges_sql(long_form_sql("source", measures))}),
     counts AS (
         SELECT measure, least(floor((x - low) * {bins} / (high - low)), {bins - 1})::INT AS bin, count(*) AS n
         FROM ranged GROUP BY ALL
@@ -68,8 +73,17 @@ def histogram_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return histograms(properties, numeric_columns(properties), bins=20).withColumnRenamed("measure", "column_name")
 
 
-HISTOGRAM_ALL_SQL = _histograms_sql(
-    PROPERTIES_SQL, [field.name for field in schemas.PROPERTIES if isinstance(field.dataType, T.NumericType)], 20
+HISTOGRAM_ALL_SQL = _histograms_sql(PROPERTIES_SQL, _numeric_fields(schemas.PROPERTIES), 20)
+
+
+def clean_property_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the clean homes in twenty bins of every numeric column, to see what outliers cleaning has left."""
+    numbers = select_numeric(load_homes(spark, data_dir, HOME_COLUMNS))
+    return histograms(numbers, numbers.columns, bins=20).withColumnRenamed("measure", "column_name")
+
+
+CLEAN_PROPERTY_HISTOGRAMS_SQL = _histograms_sql(
+    CLEAN_PROPERTIES_SQL, [name for name in _numeric_fields(schemas.WIDE_PROPERTIES) if name in HOME_COLUMNS], 20
 )
 
 
@@ -168,7 +182,8 @@ def scatter_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SCATTER_BINS_SQL = f"""
 WITH sales AS MATERIALIZED (
-    SELECT row_number() OVER () AS sale, * FROM ({SOLD_PROPERTIES_SQL}) WHERE {AREA} IS NOT NULL AND logerror IS NOT NULL
+    SELECT row_number() OVER () AS sale, * FROM ({SOLD_PROPERTIES_SQL})
+    WHERE {AREA} IS NOT NULL AND logerror IS NOT NULL
 ),
 binned AS (
     SELECT sale, error_class, measure, least(floor((x - low) * 50 / (high - low)), 49)::INT AS bin,

@@ -48,8 +48,7 @@ SPENDING = Target("spending_score", "score_class")
 
 def _save(spark: SparkSession, output_dir: str | None, name: str, report: Report) -> Report:
     """Save a report and return its saved tables, so that a digest does not compute them again."""
-    path = publish(spark, output_folder(spark, output_dir, name), report)
-    return {table: spark.read.schema(df.schema).parquet(f"{path}/{table}") for table, df in report.items()}
+    return publish(spark, output_folder(spark, output_dir, name), report)
 
 
 def univariate_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -99,7 +98,13 @@ def flag_vs_target_report(spark: SparkSession, data_dir: str, output_dir: str |
 
     ranks = report["mann_whitney"].where("u IS NOT NULL").selectExpr("variable", "u", "p_value AS u_p")
     tests = report["chi_square"].join(ranks, "variable").selectExpr(
-        "variable", f"'{ALL_CLASSES}' AS score_class", "chi2", "CAST(dof AS INT) AS dof", "p_value AS chi2_p", "u", "u_p"
+        "variable",
+        f"'{ALL_CLASSES}' AS score_class",
+        "chi2",
+        "CAST(dof AS INT) AS dof",
+        "p_value AS chi2_p",
+        "u",
+        "u_p",
     )
     return report["flag_counts"].join(tests, ["variable", "score_class"], "left").selectExpr(
         *("score_class", "n_flag0", "n_flag1", "rate", "expected_flag0", "expected_flag1"),

@@ -155,7 +155,7 @@ def clean_properties(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     homes = clean_homes(load_acquired(spark, data_dir, saved_properties(spark, output_dir), cached=True))
     saved = publish(spark, output_folder(spark, output_dir, "clean_properties"), {"homes": homes})
-    return with_fixed_columns(spark.read.schema(homes.schema).parquet(f"{saved}/homes"))
+    return with_fixed_columns(saved["homes"])
 
 
 def _count_sql(conditions: Sequence[str]) -> str:
@@ -175,7 +175,8 @@ located AS (FROM joined WHERE {IS_LOCATED_SQL}),
 single_use AS (FROM located WHERE propertylandusetypeid IN {SINGLE_UNIT_LAND_USES}),
 livable AS (FROM single_use WHERE bedroomcnt > 0 AND bathroomcnt > 0 AND {AREA} > 350 AND (unitcnt > 1) IS NOT TRUE),
 judged AS (
-    SELECT *, {", ".join(f"count({name}) OVER () >= round_even(count(*) OVER () / 2, 0) AS has_{name}" for name in _COLUMNS)}
+    SELECT *, round_even(count(*) OVER () / 2, 0) AS needed,
+           {", ".join(f"count({name}) OVER () >= needed AS has_{name}" for name in _COLUMNS)}
     FROM livable
 ),
 dense AS (

@@ -94,7 +94,8 @@ quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3, max(x) AS max_val
 def long_form_sql(table: str, measures: Sequence[str], keep: Sequence[str] = ()) -> str:
     """DuckDB SQL for one row per row and measure: the kept columns, ``measure`` and its value ``x``."""
     kept = "".join(f"{column}, " for column in keep)
-    return " UNION ALL ".join(f"SELECT {kept}'{name}' AS measure, {name}::DOUBLE AS x FROM {table}" for name in measures)
+    selects = [f"SELECT {kept}'{name}' AS measure, {name}::DOUBLE AS x FROM {table}" for name in measures]
+    return " UNION ALL ".join(selects)
 
 
 def every_measure_sql(table: str, measures: Sequence[str]) -> str:

@@ -34,10 +34,10 @@ from siftframe.plans.inputs import (
     load_properties,
     load_sales,
 )
-from siftframe.runtime.workspace import materialize, output_folder
+from siftframe.runtime.workspace import materialize, new_folder, output_folder
 from siftframe.sources import schemas
 from siftframe.sources.catalog import load_table, load_tables
-from siftframe.sources.versions import publish
+from siftframe.sources.versions import publish, read_published
 
 LARGEST_COUNTY = 6037
 Z_SCORES = {
@@ -143,7 +143,8 @@ def dummy_encode(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 DUMMY_ENCODE_SQL = """
 WITH parcels AS (
-    SELECT parcelid, propertylandusedesc FROM properties_2017 LEFT JOIN propertylandusetype USING (propertylandusetypeid)
+    SELECT parcelid, propertylandusedesc
+    FROM properties_2017 LEFT JOIN propertylandusetype USING (propertylandusetypeid)
 )
 SELECT parcelid, propertylandusedesc,
        [(level IS NOT DISTINCT FROM propertylandusedesc)::INT FOR level IN coalesce(levels[2:], [])] AS indicators
@@ -164,7 +165,8 @@ def min_max_scale(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 _MIN_MAX_COLUMNS_SQL = ", ".join(
     f"({name}::DOUBLE - min({name}) FILTER (is_train) OVER ())"
-    f" / coalesce(nullif(max({name}) FILTER (is_train) OVER () - min({name}) FILTER (is_train) OVER (), 0), 1) AS {name}"
+    f" / coalesce(nullif(max({name}) FILTER (is_train) OVER () - min({name}) FILTER (is_train) OVER (), 0), 1)"
+    f" AS {name}"
     for name in schemas.PROPERTIES.names[1:]
     if isinstance(schemas.PROPERTIES[name].dataType, T.NumericType)
 )
@@ -192,3 +194,14 @@ _Z_SCORES_SQL = ", ".join(
 )
 
 STANDARD_SCALE_SQL = f"SELECT parcelid, {_Z_SCORES_SQL} FROM ({PROPERTIES_SQL})"
+
+
+def restore_scaled_measures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Map the z-scores of :func:`standard_scale` back to their original units, using only the saved fit."""
+    output_dir = output_dir or new_folder(spark, "restored_measures")
+    scores = standard_scale(spark, data_dir, output_dir)
+    saved = read_published(spark, output_folder(spark, output_dir, "standard_scaling"), ["scaling"])
+    return select_columns(Scaling.from_table(saved["scaling"]).inverse(scores, Z_SCORES), ["parcelid", *Z_SCORES])
+
+
+RESTORE_SCALED_MEASURES_SQL = f"SELECT parcelid, {', '.join(Z_SCORES)} FROM ({PROPERTIES_SQL})"

@@ -7,6 +7,7 @@ from siftframe.operators.binning import histograms
 from siftframe.operators.distributions import boxes
 from siftframe.operators.joins import add_lookups
 from siftframe.operators.profiling import (
+    cell_indicators,
     frequencies,
     missing_by_column,
     most_missing,
@@ -37,6 +38,8 @@ from siftframe.sources.versions import publish
 
 ROW_IDENTIFIERS = ("parcelid", "id")
 HEADLINE_MEASURES = ["bedroomcnt", AREA, "logerror", TAX_VALUE]
+ZERO_MEANS_UNKNOWN = ["bedroomcnt", "bathroomcnt", "roomcnt", "unitcnt", "garagetotalsqft"]
+GAPPY_CATEGORIES = ["unitcnt", "buildingqualitytypeid", "heatingorsystemdesc"]
 FREE_TEXT_CATEGORIES = ["propertycountylandusecode", "propertyzoningdesc"]
 
 
@@ -84,7 +87,7 @@ def profile_shoppers(spark: SparkSession, data_dir: str, output_dir: str | None
 
     def save_details() -> None:
         tables = {
-            "gender_counts": value_counts(shoppers, ["gender"], keep_missing=True).selectExpr("value_text AS gender", "n"),
+            "gender_counts": aggregate(shoppers, ["gender"], {"n": "count(*)"}),
             "histograms": histograms(shoppers, SHOPPER_MEASURES, bins=20),
         }
         publish(spark, output_folder(spark, output_dir, "shopper_profile"), tables)
@@ -133,8 +136,6 @@ FROM ({_value_counts_sql(_without_identifiers(schemas.PROPERTIES.names))})
 WHERE value_number IS NOT NULL OR value_text IS NOT NULL
 """
 
-GAPPY_CATEGORIES = ["unitcnt", "buildingqualitytypeid", "heatingorsystemdesc"]
-
 
 def value_counts_with_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values of the columns that cleaning fills, the missing one included, most frequent first."""
@@ -146,7 +147,8 @@ def value_counts_with_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VALUE_COUNTS_WITH_NULLS_SQL = f"""
 WITH parcels AS (FROM ({PROPERTIES_SQL}) LEFT JOIN heatingorsystemtype USING (heatingorsystemtypeid))
-SELECT column_name, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value_number, value_text)::INT AS place,
+SELECT column_name,
+       row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value_number, value_text)::INT AS place,
        value_number, value_text, n
 FROM ({_value_counts_sql(GAPPY_CATEGORIES)})
 """
@@ -206,6 +208,19 @@ FROM ({PROPERTIES_SQL}) GROUP BY n_columns_missing
 """
 
 
+def missing_cell_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag, per parcel, which room counts and areas are missing or zero, so that a model can learn from the gaps."""
+    return cell_indicators(load_properties(spark, data_dir), ["parcelid"], ZERO_MEANS_UNKNOWN)
+
+
+_CELL_FLAGS_SQL = ", ".join(
+    f"({name} IS NULL)::INT AS {name}_missing, ({name} IS NOT DISTINCT FROM 0)::INT AS {name}_zero"
+    for name in ZERO_MEANS_UNKNOWN
+)
+
+MISSING_CELL_FLAGS_SQL = f"SELECT parcelid, {_CELL_FLAGS_SQL} FROM ({PROPERTIES_SQL})"
+
+
 def zero_null_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the zeros and missing values of every property column, worst column first."""
     return zeros_and_nulls(load_properties(spark, data_dir))

@@ -29,7 +29,8 @@ def chi_square_tests(spark: SparkSession, data_dir: str) -> DataFrame:
         "tax_delinquent": "IF(taxdelinquencyflag = 'Y', 1, 0)",
     }
     sales = with_error_class(load_sold_properties(spark, data_dir, ["poolcnt", "fireplacecnt", "taxdelinquencyflag"]))
-    tests = chi_square(derive(sales, {**flags, "error_sign": "logerror > 0"}), list(flags), ["error_sign", "error_class"])
+    flagged = derive(sales, {**flags, "error_sign": "logerror > 0"})
+    tests = chi_square(flagged, list(flags), ["error_sign", "error_class"])
     return tests.selectExpr("variable AS flag", "target", "n", "chi2", "CAST(dof AS INT) AS dof", "p_value")
 
 

@@ -11,11 +11,12 @@ from siftframe.functions.scalars import prefix_label
 from siftframe.operators.binning import scatter_counts
 from siftframe.operators.filters import keep_complete
 from siftframe.operators.ordering import sort_rows
+from siftframe.operators.quantiles import describe
 from siftframe.operators.reshaping import aggregate, derive, rename_columns
 from siftframe.operators.segmentation import Segmentation, elbow, elbow_curve
 from siftframe.operators.splitting import split_tables, with_split
 from siftframe.plans.homes import load_homes
-from siftframe.plans.inputs import MEASUREMENTS, SHOPPERS
+from siftframe.plans.inputs import MEASUREMENTS, SHOPPER_MEASURES, SHOPPERS
 from siftframe.runtime.concurrency import together
 from siftframe.runtime.workspace import output_folder, pin
 from siftframe.sources import schemas
@@ -107,6 +108,13 @@ def score_holdout_segments(spark: SparkSession, data_dir: str, output_dir: str |
     return with_segments(shoppers, load_segmentation(spark, folder), SHOPPER_FEATURES, as_text=False)
 
 
+def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe the age, income and spending of each shopper segment, to see what sets the segments apart."""
+    shoppers = load_table(spark, data_dir, SHOPPERS)
+    model = Segmentation.fit(shoppers, list(SHOPPER_FEATURES), N_SEGMENTS)
+    return describe(model.transform(shoppers), SHOPPER_MEASURES, ["cluster"])
+
+
 def cluster_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the flowers on three features, and check each unscaled centre against the mean of its members."""
     features = ["sepal_length", "petal_length", "petal_width"]
@@ -134,7 +142,8 @@ def elbow_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
 def elbow_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the elbow curve of the flowers: inertia on unscaled petal and sepal width for k from 2 to 11."""
     flowers = load_table(spark, data_dir, MEASUREMENTS)
-    return elbow_curve(spark, Segmentation.fit_each(flowers, ["petal_width", "sepal_width"], ELBOW_KS, standardize=False))
+    fits = Segmentation.fit_each(flowers, ["petal_width", "sepal_width"], ELBOW_KS, standardize=False)
+    return elbow_curve(spark, fits)
 
 
 def _under_each_k(df: DataFrame, features: Sequence[str], standardize: bool) -> DataFrame:

@@ -78,7 +78,8 @@ def bin_target_by_quartile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BIN_TARGET_BY_QUARTILE_SQL = f"""
-SELECT *, 1 + {" + ".join(f"(logerror > quantile_cont(logerror, {p}) OVER ())::INT" for p in QUARTILES)} AS error_quartile
+SELECT *, 1 + {" + ".join(f"(logerror > quantile_cont(logerror, {p}) OVER ())::INT" for p in QUARTILES)}
+       AS error_quartile
 FROM ({SALES_SQL})
 """
 

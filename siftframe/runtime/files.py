@@ -21,6 +21,10 @@ class Location:
         """Create an empty file. Fails if the file is already there."""
         self._file_system.create(self._path, False).close()
 
+    def remove(self) -> None:
+        """Remove a folder with its content. Only for folders that this application made itself."""
+        self._file_system.delete(self._path, True)
+
     def remove_at_exit(self) -> None:
-        """Remove the path when the application ends. Only for scratch folders that this application made."""
+        """Like :meth:`remove`, when the application ends."""
         self._file_system.deleteOnExit(self._path)

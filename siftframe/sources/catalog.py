@@ -5,9 +5,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from siftframe.functions import sql
 from siftframe.functions.columns import require_columns
+from siftframe.operators.reshaping import project
 from siftframe.runtime.concurrency import together
 from siftframe.runtime.files import Location
+from siftframe.runtime.workspace import materialize
+from siftframe.sources.database import Database
 from siftframe.sources.schemas import TABLES
 
 SUFFIX = ".parquet"
@@ -33,19 +37,32 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(spark, data_dir, name))
 
 
-def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A data set with exactly its declared columns, if it has a declaration.
-
-    Reading with the declared schema alone would fill an absent column with nulls, so the stored one is checked.
-    """
-    df = read_dataset(spark, data_dir, name)
+def as_declared(df: DataFrame, name: str) -> DataFrame:
+    """A data set with exactly its declared columns and types, if it has a declaration. An absent column is an error."""
     declared = TABLES.get(name)
     if declared is None or df.schema == declared:
         return df
     require_columns(df, declared.names, f"The data set {name!r}")
-    return df.to(declared)
+    return project(df, {f.name: f"CAST({sql.value(df, f.name)} AS {f.dataType.simpleString()})" for f in declared})
+
+
+def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A checked data set. Reading with the declared schema instead would fill an absent column with nulls."""
+    return as_declared(read_dataset(spark, data_dir, name), name)
 
 
 def load_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
     """Several data sets, whose files are listed side by side."""
     return together(spark, {name: partial(load_table, spark, data_dir, name) for name in names})
+
+
+def load_from_database(spark: SparkSession, database: Database, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Declared data sets from the database tables of the same names, each divided by its first column.
+
+    Each is fetched once and stored, so that later passes leave the database alone and the size of a lookup is known.
+    """
+
+    def load(name: str) -> DataFrame:
+        return materialize(as_declared(database.read_table(spark, name, key=TABLES[name].names[0]), name))
+
+    return {name: load(name) for name in names}

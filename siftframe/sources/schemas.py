@@ -71,7 +71,9 @@ LOOKUP_SUBJECTS = (
     "story",
     "typeconstruction",
 )
-LOOKUPS = {f"{subject}type": _table(**{f"{subject}typeid": BIGINT, f"{subject}desc": STRING}) for subject in LOOKUP_SUBJECTS}
+LOOKUPS = {
+    f"{subject}type": _table(**{f"{subject}typeid": BIGINT, f"{subject}desc": STRING}) for subject in LOOKUP_SUBJECTS
+}
 
 # The acquired table: a property, one of its sales, and the descriptions from all lookups.
 WIDE_PROPERTIES = T.StructType([*PROPERTIES, *SALES[1:], *(lookup[1] for lookup in LOOKUPS.values())])

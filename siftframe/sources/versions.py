@@ -31,11 +31,16 @@ class Version:
 
 
 class VersionedFolder:
-    """The versions under one path. Nothing here deletes; :meth:`superseded` tells a retention job what may go."""
+    """The versions under one path.
+
+    An instance that writes again and again removes its own old versions, keeping one generation for readers that are
+    still at work. It never removes what another run wrote; :meth:`superseded` tells a retention job what may go.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._written: list[Version] = []
 
     def versions(self) -> list[Version]:
         """All complete versions, oldest first."""
@@ -72,22 +77,30 @@ class VersionedFolder:
         path = f"{self.path}/v{number:08d}-{'full' if is_full else 'changes'}-{uuid.uuid4().hex[:12]}"
         write(path)
         Location(self.spark, f"{path}/{MARKER}").touch()
-        return Version(number, is_full, path)
+        self._written.append(Version(number, is_full, path))
+        self._remove_own_old_versions()
+        return self._written[-1]
+
+    def add_tables(self, tables: Mapping[str, DataFrame]) -> Version:
+        """Write related tables as Parquet, side by side, into one version: readers see all of them or none."""
+
+        def write_all(path: str) -> None:
+            together(self.spark, {name: partial(df.write.parquet, f"{path}/{name}") for name, df in tables.items()})
 
+        return self.add(write_all)
 
-def publish(
-    spark: SparkSession,
-    folder: str,
-    tables: Mapping[str, DataFrame],
-    partition_by: Mapping[str, Sequence[str]] | None = None,
-) -> str:
-    """Save related tables as Parquet in one new version, so that readers see all of them or none. Returns its path."""
+    def _remove_own_old_versions(self) -> None:
+        generations = [i for i, version in enumerate(self._written) if version.is_full]
+        for _ in range(generations[-2] if len(generations) > 1 else 0):
+            path = self._written.pop(0).path
+            Location(self.spark, f"{path}/{MARKER}").remove()
+            Location(self.spark, path).remove()
 
-    def write_all(path: str) -> None:
-        writers = {name: df.write.partitionBy(*(partition_by or {}).get(name, ())) for name, df in tables.items()}
-        together(spark, {name: partial(writer.parquet, f"{path}/{name}") for name, writer in writers.items()})
 
-    return VersionedFolder(spark, folder).add(write_all).path
+def publish(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Save related tables as the new version of a folder, and return scans of what was saved."""
+    path = VersionedFolder(spark, folder).add_tables(tables).path
+    return {name: spark.read.schema(df.schema).parquet(f"{path}/{name}") for name, df in tables.items()}
 
 
 def read_published(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, DataFrame]:

@@ -8,7 +8,7 @@ from siftframe.operators.profiling import missing_by_column
 from siftframe.plans.inputs import PROPERTIES
 from siftframe.plans.profiles import COLUMN_OVERVIEW_SQL
 from siftframe.runtime.workspace import output_folder
-from siftframe.sources.versions import publish, read_published
+from siftframe.sources.versions import VersionedFolder, read_published
 from siftframe.streaming.replay import replay_table
 from siftframe.streaming.sinks import finish, writer
 
@@ -20,13 +20,13 @@ def watch_missing_values(
 
     ``too_sparse`` marks the columns that cleaning would drop. The state is a single row of counters.
     """
-    spark = rows.sparkSession
+    reports = VersionedFolder(rows.sparkSession, f"{folder}/reports")
     too_sparse = f"n_present < rint({sql.double(min_share)} * n_rows) AS too_sparse"
     report = missing_by_column(rows).where("n_rows > 0")
     report = report.selectExpr("column_name", "n_rows", "n_missing", "fraction_missing", too_sparse)
 
     def publish_report(so_far: DataFrame, _: int) -> None:
-        publish(spark, f"{folder}/reports", {"missing": so_far})
+        reports.add_tables({"missing": so_far})
 
     return writer(report, f"{folder}/progress", interval).outputMode("complete").foreachBatch(publish_report).start()
 

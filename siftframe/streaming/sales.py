@@ -10,7 +10,7 @@ from siftframe.operators.grouping import last_row_per_key
 from siftframe.operators.outliers import fences
 from siftframe.operators.reshaping import aggregate, derive
 from siftframe.plans.inputs import HISTORY_END, SALES, SALES_SQL, load_properties, load_sales
-from siftframe.runtime.workspace import materialize, output_folder
+from siftframe.runtime.workspace import output_folder
 from siftframe.sources.keyed_table import KeyedTable
 from siftframe.sources.versions import VersionedFolder, publish, read_published
 from siftframe.streaming.replay import replay_table
@@ -73,12 +73,12 @@ def track_county_errors(
 
     def with_counties(batch: DataFrame) -> DataFrame:
         monthly = derive(batch, {"sale_month": "trunc(transactiondate, 'MONTH')"})
-        # Storing the sums reads the whole batch, as the state store requires, even if the join needs none of it.
-        per_parcel = materialize(aggregate(monthly, ["parcelid", "sale_month"], ERROR_SUMS))
+        per_parcel = aggregate(monthly, ["parcelid", "sale_month"], ERROR_SUMS)
         return per_parcel.join(properties.select("parcelid", "fips"), "parcelid")
 
+    table = county_errors_table(spark, folder)
     with state_on_disk(spark):
-        return upsert_into(distinct, county_errors_table(spark, folder), f"{folder}/progress", with_counties, interval)
+        return upsert_into(distinct, table, f"{folder}/progress", with_counties, interval, has_state=True)
 
 
 def stream_county_error(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ STATE_ON_DISK = {
 
 
 def writer(stream: DataFrame, progress: str, interval: str | None) -> DataStreamWriter:
-    """A writer that records its progress. It looks for rows every ``interval``, or else takes what is there and ends."""
+    """A writer that records its progress. It looks for rows every ``interval``, or takes what is there and ends."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return stream.writeStream.option("checkpointLocation", progress).trigger(**trigger)
 
@@ -34,15 +34,22 @@ def upsert_into(
     progress: str,
     prepare: Callable[[DataFrame], DataFrame],
     interval: str | None = None,
+    has_state: bool = False,
 ) -> StreamingQuery:
     """Upsert ``prepare(batch)`` under the batch's number, so that a batch that is run again is merged only once."""
 
-    def merge_batch(batch: DataFrame, batch_no: int) -> None:
-        if not table.upsert(prepare(batch), batch_no):
-            # Stateful steps save their state only if the batch is read.
-            batch.write.format("noop").mode("append").save()
+    def merge(batch: DataFrame, batch_no: int) -> None:
+        table.upsert(prepare(batch), batch_no)
 
-    return writer(stream, progress, interval).foreachBatch(merge_batch).start()
+    def merge_with_state(batch: DataFrame, batch_no: int) -> None:
+        # State is saved only if the whole batch is read, which a skipped upsert or an empty join would not do.
+        batch.persist().count()
+        try:
+            merge(batch, batch_no)
+        finally:
+            batch.unpersist()
+
+    return writer(stream, progress, interval).foreachBatch(merge_with_state if has_state else merge).start()
 
 
 def finish(*queries: StreamingQuery) -> None:

@@ -70,7 +70,9 @@ def spearman(x: pd.Series, y: pd.Series) -> tuple[int, float | None, float | Non
     if n < 3 or x.nunique() == 1 or y.nunique() == 1:
         return n, None, None
     rho = float(np.corrcoef(x.rank(), y.rank())[0, 1])
-    return n, rho, 0.0 if math.isclose(abs(rho), 1) else student_two_sided(rho * math.sqrt((n - 2) / (1 - rho**2)), n - 2)
+    if math.isclose(abs(rho), 1):
+        return n, rho, 0.0
+    return n, rho, student_two_sided(rho * math.sqrt((n - 2) / (1 - rho**2)), n - 2)
 
 
 def squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:

@@ -55,7 +55,7 @@ def runs(spark, awkward_dir, tmp_path_factory) -> Runs:
     inputs = {
         "given": ({}, Path(os.environ["TEST_DATA_DIR"], "sf0.01")),
         "awkward": ({}, awkward_dir),
-        "awkward_at_tight_limits": (TIGHT_LIMITS, write_tables(reordered, tmp_path_factory.mktemp("pieces"), n_files=3)),
+        "awkward_at_tight_limits": (TIGHT_LIMITS, write_tables(reordered, tmp_path_factory.mktemp("parts"), n_files=3)),
         "empty": ({}, write_tables(emptied, tmp_path_factory.mktemp("empty"))),
     }
     all_runs = Runs()

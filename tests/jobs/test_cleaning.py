@@ -44,7 +44,8 @@ def test_profile_properties_saves_counts_of_all_rows(case):
     present = acquired.count()[lambda counts: counts > 0]
     values = saved("value_counts").groupby("column_name").n.sum()
     assert values.to_dict() == present.drop(["parcelid", "id"], errors="ignore").to_dict()
-    assert saved("histograms").groupby("measure").n.sum().to_dict() == present.filter(profiles.HEADLINE_MEASURES).to_dict()
+    binned = saved("histograms").groupby("measure").n.sum()
+    assert binned.to_dict() == present.filter(profiles.HEADLINE_MEASURES).to_dict()
     gaps = acquired.isna().sum(axis=1).value_counts()
     assert_same_rows(saved("missing_by_row")[["n_columns_missing", "n_rows"]], gaps.items())
 

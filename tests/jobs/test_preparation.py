@@ -31,7 +31,8 @@ def test_prepare_properties(case):
     unchanged = ["parcelid", "logerror", AREA, TAX_VALUE]
     assert_same_rows(rows[unchanged], case.query(CLEAN_PROPERTIES_SQL)[unchanged])
     assert_holdout_sizes(rows.split)
-    assert_scaled_by_training_rows(rows, {"logerror": "logerror_scaled", AREA: "area_scaled", TAX_VALUE: "value_scaled"})
+    scaled = {"logerror": "logerror_scaled", AREA: "area_scaled", TAX_VALUE: "value_scaled"}
+    assert_scaled_by_training_rows(rows, scaled)
 
     for name in ("train", "validate", "test"):
         saved = case.saved(job, "prepared_properties", name)
@@ -49,7 +50,7 @@ def test_prepare_shoppers(case):
     kept = shoppers[((measures > q1 - 1.5 * (q3 - q1)) & (measures < q3 + 1.5 * (q3 - q1))).all(axis=1)]
     levels = sorted(kept.gender.dropna().unique())[1:]
     expected = [
-        (one.customer_id, one.age, one.annual_income, one.spending_score, [int(one.gender == level) for level in levels])
+        (one.customer_id, one.age, one.annual_income, one.spending_score, [int(one.gender == name) for name in levels])
         for one in kept.itertuples()
     ]
     rows = case.run(job)

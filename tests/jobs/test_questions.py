@@ -103,7 +103,8 @@ def test_flag_vs_target_report(case):
 def test_measure_vs_target_report(case):
     job = exploration.measure_vs_target_report
     shoppers = case.query(f"{SCORED_SHOPPERS} AND annual_income IS NOT NULL")
-    overall = (shoppers.annual_income.mean(), *brute_force.spearman(shoppers.annual_income, shoppers.spending_score)[1:])
+    _, rho, p_value = brute_force.spearman(shoppers.annual_income, shoppers.spending_score)
+    overall = (shoppers.annual_income.mean(), rho, p_value)
     classes = shoppers.groupby("score_class").annual_income
     assert_same_rows(case.run(job), [(name, *incomes.describe(), *overall) for name, incomes in classes])
 
@@ -136,7 +137,7 @@ def test_bivariate_report(case):
     assert_same_rows(totals[["variable", "rate"]], [(name, flag.mean()) for name, flag in flags.items() if len(flag)])
     statistics = case.saved(job, "bivariate_report", "statistics")
     medians = homes.groupby("error_class")[measures].median().stack()
-    assert_same_rows(statistics[["error_class", "measure", "median"]], [(*key, value) for key, value in medians.items()])
+    assert_same_rows(statistics[["error_class", "measure", "median"]], medians.reset_index(name="median"))
     assert case.saved(job, "bivariate_report", "scatter_counts").n.sum() == len(measures) * len(homes)
 
 

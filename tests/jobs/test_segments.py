@@ -1,4 +1,4 @@
-"""Clustering jobs: labels name the nearest centre, centres sit among their members, and the inertia is near its least."""
+"""Clustering jobs: labels name the nearest centre, centres sit among their members, and inertia is near its least."""
 
 import numpy as np
 import pandas as pd
@@ -97,6 +97,16 @@ def test_score_holdout_segments_fits_on_training_rows_only(case):
         np.testing.assert_allclose(rows.distance_sq, distances.min(axis=1), atol=1e-9)
 
 
+def test_segment_profiles_describe_the_members_of_each_segment(case):
+    labelled = case.query("FROM shoppers").merge(case.run(segments.segment_shoppers), on="customer_id")
+    expected = [
+        (int(label.removeprefix("cluster_")), measure, *members[measure].describe())
+        for label, members in labelled.groupby("cluster")
+        for measure in [*SHOPPER_FEATURES, "spending_score"]
+    ]
+    assert_same_rows(case.run(segments.segment_profiles), expected)
+
+
 def test_cluster_centers(case):
     features = ["sepal_length", "petal_length", "petal_width"]
     space = Space(case.query("FROM measurements"), features)
@@ -107,7 +117,8 @@ def test_cluster_centers(case):
         clusters, distances = space.nearest(list(rows.center_unscaled))
     for row in rows.itertuples():
         members = clusters == row.cluster
-        assert (row.n, row.n_total, row.inertia) == (members.sum(), len(members), pytest.approx(distances[members].sum()))
+        assert (row.n, row.n_total) == (members.sum(), len(members))
+        assert row.inertia == pytest.approx(distances[members].sum())
         np.testing.assert_allclose(row.member_mean, space.rows[features][members].mean())
         np.testing.assert_allclose(row.center_scaled, space.scale(row.center_unscaled), atol=1e-9)
 
@@ -199,5 +210,6 @@ def test_property_segment_errors(case):
         errors = space.rows.logerror
         for i in range(3):
             members = clusters == i
-            expected.append((i, members.sum(), len(errors), distances[members].sum(), errors[members].mean(), errors.mean()))
+            means = (errors[members].mean(), errors.mean())
+            expected.append((i, members.sum(), len(errors), distances[members].sum(), *means))
     assert_same_rows(rows.drop(columns="center"), expected)

@@ -105,15 +105,18 @@ def test_trimming_stops_when_nothing_is_removed_or_left(spark):
 
 def test_histograms_keep_empty_bins_and_the_maximum(spark):
     table = make_table(spark, x=[1, 2, 3, 10], same=[1.7] * 4, none=[None] * 4)
-    assert_same_rows(histograms(table, ["x", "none"], 3), [("x", 0, 1.0, 4.0, 3), ("x", 1, 4.0, 7.0, 0), ("x", 2, 7.0, 10.0, 1)])
+    expected = [("x", 0, 1.0, 4.0, 3), ("x", 1, 4.0, 7.0, 0), ("x", 2, 7.0, 10.0, 1)]
+    assert_same_rows(histograms(table, ["x", "none"], 3), expected)
     assert_same_rows(histograms(table, ["same"], pad_constants=False).where("n > 0"), [("same", 5, 1.7, 1.7, 4)])
 
 
 def test_an_audit_agrees_with_applying_each_prefix_of_the_stages(spark):
     table = make_table(spark, key=[1, 1, 2, 3], x=[1, None, 5, None], y=[1, 1, 1, None])
     filled = {"key": "key", "x": "coalesce(x, 0)"}
-    stages = [Stage("has_y", {c: c for c in table.columns}, "y > 0"), Stage("filled", filled), Stage("small", filled, "x < 3")]
-    assert_same_rows(audit_stages(table, stages, "key"), [(1, "has_y", 3, 2, 3, 1), (2, "filled", 3, 2, 2, 0), (3, "small", 1, 1, 2, 0)])
+    unchanged = {column: column for column in table.columns}
+    stages = [Stage("has_y", unchanged, "y > 0"), Stage("filled", filled), Stage("small", filled, "x < 3")]
+    expected = [(1, "has_y", 3, 2, 3, 1), (2, "filled", 3, 2, 2, 0), (3, "small", 1, 1, 2, 0)]
+    assert_same_rows(audit_stages(table, stages, "key"), expected)
     assert [apply_stages(table, stages[:n]).count() for n in (1, 2, 3)] == [3, 3, 1]
 
 
@@ -132,5 +135,6 @@ def test_labels(spark):
 
 
 def test_literals_survive_the_trip_through_sql(spark):
-    values = [*ODD_TEXTS, "it's", "${spark.app.name}", "\\u0041", "100%_", 0.1 + 0.2, -5e-324, -math.inf, -(2**63), None]
+    texts = [*ODD_TEXTS, "it's", "${spark.app.name}", "\\u0041", "100%_"]
+    values = [*texts, 0.1 + 0.2, -5e-324, -math.inf, -(2**63), None]
     assert list(spark.range(1).selectExpr(*map(sql.constant, values)).first()) == values

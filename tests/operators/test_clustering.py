@@ -60,7 +60,8 @@ def test_refining_follows_lloyds_algorithm_step_by_step(spark, max_iterations):
     clusters = refine_centers(Points.of(as_table(spark, points), ["f0", "f1"], False), points[:3], max_iterations)
     centers, members, n_iterations = brute_force.lloyd(points, points[:3], max_iterations)
     np.testing.assert_allclose(clusters.centers, centers)
-    assert (clusters.n_iterations, clusters.inertia) == (n_iterations, pytest.approx(((points - centers[members]) ** 2).sum()))
+    assert clusters.n_iterations == n_iterations
+    assert clusters.inertia == pytest.approx(((points - centers[members]) ** 2).sum())
 
 
 def test_a_saved_model_labels_like_the_fitted_one(spark):

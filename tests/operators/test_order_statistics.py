@@ -58,7 +58,8 @@ def test_quantiles_are_exact_after_many_counting_passes(hard_table, hard_values)
     assert len(found) == len(points) * len(hard_table.columns)
     for measure, n, point, value in found:
         assert n == hard_values[measure].count()
-        assert value == pytest.approx(hard_values[measure].quantile(point), rel=1e-12 if measure == "every_scale" else 4e-16, abs=0)
+        tolerance = 1e-12 if measure == "every_scale" else 4e-16
+        assert value == pytest.approx(hard_values[measure].quantile(point), rel=tolerance, abs=0)
 
 
 def test_quantile_points_are_checked(spark):
@@ -80,7 +81,8 @@ def test_mid_ranks_are_exact_after_many_counting_passes(hard_table, hard_values)
     expected["rank"] = expected.groupby("variable").value.rank()
     ranked = with_mid_ranks(long, {"value": "rank"}, ["variable"]).toArrow().to_pandas()
     order = ["variable", "rank"]
-    pd.testing.assert_frame_equal(*(df.sort_values(order, ignore_index=True) for df in (ranked, expected)), check_exact=True)
+    ranked, expected = (df.sort_values(order, ignore_index=True) for df in (ranked, expected))
+    pd.testing.assert_frame_equal(ranked, expected, check_exact=True)
 
 
 def test_a_column_of_few_values_is_ranked_without_a_shuffle(spark):

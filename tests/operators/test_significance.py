@@ -50,7 +50,8 @@ def test_mann_whitney_with_ties_an_empty_sample_and_no_variation(spark):
         one_sided=[0] * 11,
         all_tied=[None, 0, 0, None, None, 1, *[None] * 5],
     )
-    found = {row.variable: (row.n1, row.n2, row.u, row.p_value) for row in mann_whitney(table, table.columns[1:], "y").collect()}
+    tests = mann_whitney(table, table.columns[1:], "y").collect()
+    found = {row.variable: (row.n1, row.n2, row.u, row.p_value) for row in tests}
     assert found["usual"] == pytest.approx((5, 6, 4.5, 0.0647689697))
     assert found["one_sided"] == (11, 0, None, None)
     assert found["all_tied"] == (2, 1, 1.0, None)
@@ -77,7 +78,8 @@ def test_spearman_with_ties_perfect_orders_and_too_little_data(spark):
 
 
 def test_t_tests_skip_groups_without_variation(spark):
-    table = make_table(spark, g=["up"] * 3 + ["flat"] * 3 + ["single", None], x=[9.0, 9.1, 9.2, 0.1, 0.1, 0.1, 0.2, 0.2])
+    groups = ["up"] * 3 + ["flat"] * 3 + ["single", None]
+    table = make_table(spark, g=groups, x=[9.0, 9.1, 9.2, 0.1, 0.1, 0.1, 0.2, 0.2])
     found = {row.g: row for row in group_t_tests(table, "x", ["g"]).collect()}
     assert {group: row.verdict for group, row in found.items() if row.p_value is not None} == {"up": "higher"}
     assert set(found) == {"up", "flat", "single"} and found["up"].overall_mean == pytest.approx(3.5)

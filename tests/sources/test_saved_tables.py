@@ -58,7 +58,8 @@ def test_csv_keeps_every_value_but_empty_text(spark, tmp_path):
     )
     write_csv(table, str(tmp_path / "copy"))
     expected = [tuple(None if value == "" else value for value in row) for row in rows_of(table)]
-    assert sorted(rows_of(read_csv(spark, str(tmp_path / "copy"), table.schema)), key=repr) == sorted(expected, key=repr)
+    found = rows_of(read_csv(spark, str(tmp_path / "copy"), table.schema))
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
 def test_csv_columns_are_found_by_name_or_inferred(spark, tmp_path):
@@ -98,6 +99,15 @@ def test_related_tables_appear_together_or_not_at_all(spark, tmp_path):
     assert [table.count() for table in read_published(spark, tmp_path, ["a", "b"]).values()] == [1, 1]
 
 
+def test_a_writer_removes_its_own_old_versions_and_no_others(spark, tmp_path):
+    publish(spark, tmp_path, {"a": spark.range(1)})
+    folder = VersionedFolder(spark, tmp_path)
+    for _ in range(4):
+        folder.add_tables({"a": spark.range(1)})
+    assert [version.number for version in folder.versions()] == [0, 3, 4]
+    assert len(list(tmp_path.iterdir())) == 3
+
+
 def test_a_keyed_table_merges_each_delivery_once_and_folds_its_pieces(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, "id BIGINT, n BIGINT", lambda rows: aggregate(rows, ["id"], {"n": "sum(n)"}), 3)
     delivery = spark.range(10).selectExpr("id", "1L AS n")
