@@ -1,6 +1,6 @@
 """Normalise, drop and fill missing values."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,7 @@ from siftframe.functions import sql
 from siftframe.functions.columns import columns_of_type
 from siftframe.operators.quantiles import medians
 from siftframe.operators.reshaping import derive, project, select_columns
+from siftframe.runtime.workspace import pin
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
@@ -24,6 +25,11 @@ def empty_text_to_null(df: DataFrame) -> DataFrame:
     return derive(df, {column: f"IF({sql.name(column)} = '', NULL, {sql.name(column)})" for column in texts})
 
 
+def only_presence(df: DataFrame, keep: Collection[str]) -> DataFrame:
+    """Reduce every column outside ``keep`` to true or null, which is all that rules about missing cells look at."""
+    return derive(df, {name: f"IF({sql.present(df, name)}, true, NULL)" for name in df.columns if name not in keep})
+
+
 def values_needed(share: float, out_of: int) -> int:
     """How many of ``out_of`` cells make up the share. Halves go to the even number, so half of 5 is 2."""
     return round(share * out_of)
@@ -31,9 +37,14 @@ def values_needed(share: float, out_of: int) -> int:
 
 def dense_columns(df: DataFrame, min_share: float = 0.5) -> list[str]:
     """The columns that have a value in at least that share of the rows. Takes one pass over the table."""
-    counts = [f"count({sql.value(df, column)}) AS n{i}" for i, column in enumerate(df.columns)]
-    n_rows, *n_present = df.selectExpr("count(*)", *counts).first()
-    return [column for column, n in zip(df.columns, n_present) if n >= values_needed(min_share, n_rows)]
+    n_rows, n_present = df.selectExpr("count(*)", f"{_present_counts(df)} AS n_present").first()
+    return _dense_among(df.columns, n_present, n_rows, min_share)
+
+
+def store_with_dense_columns(df: DataFrame, min_share: float = 0.5) -> tuple[DataFrame, list[str]]:
+    """Materialize a costly table and find its :func:`dense_columns` in the same pass."""
+    stored = pin(df, n_present=_present_counts(df))
+    return stored.table, _dense_among(df.columns, stored.figures["n_present"], stored.n_rows, min_share)
 
 
 def is_dense_row(df: DataFrame, columns: Sequence[str], min_share: float = 0.7) -> str:
@@ -63,3 +74,11 @@ def fill_constants(df: DataFrame, fills: Mapping[str, Any]) -> DataFrame:
 def fill_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill each column's gaps with its exact median. A column without any value stays empty."""
     return fill_constants(df, medians(df, columns))
+
+
+def _present_counts(df: DataFrame) -> str:
+    return f"array({', '.join(f'count({sql.value(df, column)})' for column in df.columns)})"
+
+
+def _dense_among(columns: Sequence[str], n_present: Sequence[int], n_rows: int, min_share: float) -> list[str]:
+    return [column for column, n in zip(columns, n_present) if n >= values_needed(min_share, n_rows)]

@@ -18,6 +18,7 @@ from siftframe.sources.csv_files import CsvCopy
 from siftframe.sources.keyed_table import KeyedTable
 
 SOURCE_TABLES = [PROPERTIES, SALES, *schemas.LOOKUPS]
+LOOKUP_IDS = {f"{name}id": name for name in schemas.LOOKUPS}
 COORDINATES = ["latitude", "longitude"]
 
 
@@ -40,7 +41,7 @@ def join_sources(tables: Mapping[str, DataFrame], sales: DataFrame | None = None
     """
     sales = reduce_sales(tables[SALES]) if sales is None else sales
     sold = join_to_unique(sales, tables[PROPERTIES], ["parcelid"], keys_from=tables[SALES])
-    lookups = {f"{name}id": tables[name] for name in schemas.LOOKUPS}
+    lookups = {column: tables[name] for column, name in LOOKUP_IDS.items()}
     described = add_lookups(spread(sold, tables[PROPERTIES]), lookups, keys_from=tables[PROPERTIES])
     return nan_to_null(select_columns(described, schemas.WIDE_PROPERTIES.names))
 

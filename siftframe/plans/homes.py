@@ -7,20 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siftframe.functions import sql
 from siftframe.functions.columns import require_columns
-from siftframe.operators.cleaning import dense_columns, empty_text_to_null, is_dense_row, nan_to_null
+from siftframe.operators.cleaning import (
+    dense_columns,
+    empty_text_to_null,
+    is_dense_row,
+    nan_to_null,
+    only_presence,
+    store_with_dense_columns,
+)
 from siftframe.operators.reshaping import aggregate, project
 from siftframe.operators.stages import Stage, apply_stages, audit_stages
 from siftframe.plans.acquisition import (
     COORDINATES,
     IS_LOCATED_SQL,
     JOINED_SOURCES_SQL,
+    LOOKUP_IDS,
     SOURCE_TABLES,
     assemble_properties,
     join_sources,
     load_acquired,
     saved_properties,
 )
-from siftframe.plans.inputs import AREA, TAX_VALUE
+from siftframe.plans.inputs import AREA, PROPERTIES, TAX_VALUE
 from siftframe.runtime.workspace import materialize, output_folder
 from siftframe.sources import schemas
 from siftframe.sources.catalog import load_tables
@@ -50,6 +58,8 @@ UNNEEDED_COLUMNS = (
 # What a gap stands for: one unit, no heating, and a typical lot size and grade.
 FILLS = {"unitcnt": 1, "heatingorsystemdesc": "None", "lotsizesquarefeet": 7313, "buildingqualitytypeid": 6}
 
+FILTER_COLUMNS = ("propertylandusetypeid", "bedroomcnt", "bathroomcnt", "unitcnt", AREA, TAX_VALUE)
+
 # Which columns survive cleaning depends on the data. Later jobs see these, as null where one did not survive.
 HOME_COLUMNS = (
     "parcelid",
@@ -95,8 +105,7 @@ class CleaningRules:
 
     def selection(self, properties: DataFrame) -> list[Stage]:
         """Keep single-household dwellings that can be lived in. An unknown number of units counts as one."""
-        needed = ["propertylandusetypeid", "bedroomcnt", "bathroomcnt", "unitcnt", AREA, TAX_VALUE]
-        require_columns(properties, needed, "The property table")
+        require_columns(properties, FILTER_COLUMNS, "The property table")
         columns = {column: sql.name(column) for column in properties.columns}
         livable = ["bedroomcnt > 0", "bathroomcnt > 0", f"{AREA} > {self.min_area}", "coalesce(unitcnt, 1) <= 1"]
         return [
@@ -104,9 +113,9 @@ class CleaningRules:
             Stage("livable", columns, sql.all_of(livable)),
         ]
 
-    def repairs(self, selected: DataFrame) -> list[Stage]:
-        """Drop sparse data, label, fill, cap and drop incomplete rows. Takes a pass to find the sparse columns."""
-        dense = {column: sql.name(column) for column in dense_columns(selected, self.column_share)}
+    def repairs(self, selected: DataFrame, surviving: Sequence[str]) -> list[Stage]:
+        """Given the columns that are dense among the selected rows: drop sparse data, label, fill, cap, drop gaps."""
+        dense = {column: sql.name(column) for column in surviving}
         filled = {
             column: f"coalesce({value}, {sql.constant(self.fills[column])})" if column in self.fills else value
             for column, value in dense.items()
@@ -116,7 +125,7 @@ class CleaningRules:
         caps = {TAX_VALUE: self.max_value, AREA: self.max_area}
         below_caps = [f"{filled.get(column, 'NULL')} < {cap}" for column, cap in caps.items() if cap is not None]
         return [
-            Stage("dense", dense, is_dense_row(selected, list(dense), self.row_share)),
+            Stage("dense", dense, is_dense_row(selected, surviving, self.row_share)),
             Stage("filled", filled),
             Stage("capped", filled, sql.all_of(below_caps)),
             Stage("complete", filled, sql.all_of([f"{value} IS NOT NULL" for value in filled.values()])),
@@ -127,8 +136,9 @@ def clean_homes(acquired: DataFrame, rules: CleaningRules | None = None) -> Data
     """The clean table, with exactly the surviving columns. The input is read once."""
     rules = rules or CleaningRules()
     properties = empty_text_to_null(nan_to_null(acquired))
-    selected = materialize(apply_stages(properties, rules.selection(properties)))
-    return apply_stages(selected, rules.repairs(selected))
+    selected = apply_stages(properties, rules.selection(properties))
+    stored, surviving = store_with_dense_columns(selected, rules.column_share)
+    return apply_stages(stored, rules.repairs(stored, surviving))
 
 
 def with_fixed_columns(homes: DataFrame, columns: Sequence[str] = HOME_COLUMNS) -> DataFrame:
@@ -142,9 +152,19 @@ def with_fixed_columns(homes: DataFrame, columns: Sequence[str] = HOME_COLUMNS)
     return project(homes, {column: value(column) for column in columns})
 
 
+def _slim_sources(spark: SparkSession, data_dir: str, wanted: Sequence[str]) -> dict[str, DataFrame]:
+    """The source tables, with values only in the property columns that are wanted or that the rules compare.
+
+    Cleaning must know which of the other cells are missing, but their content need not be shuffled or stored.
+    """
+    tables = load_tables(spark, data_dir, SOURCE_TABLES)
+    compared = ["parcelid", "fips", *LOOKUP_IDS, *FILTER_COLUMNS, *FILLS]
+    return {**tables, PROPERTIES: only_presence(empty_text_to_null(tables[PROPERTIES]), [*compared, *wanted])}
+
+
 def load_homes(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
     """Some columns of the clean table, built straight from the sources and stored for jobs that take many passes."""
-    homes = clean_homes(assemble_properties(load_tables(spark, data_dir, SOURCE_TABLES)))
+    homes = clean_homes(assemble_properties(_slim_sources(spark, data_dir, columns)))
     return materialize(with_fixed_columns(homes, columns))
 
 
@@ -200,14 +220,14 @@ CLEAN_PROPERTIES_SQL = f"{_STAGES_SQL} SELECT {', '.join(HOME_COLUMNS)} FROM com
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit acquisition and cleaning: the rows, parcels, columns and missing cells left after each stage."""
     rules = CleaningRules()
-    joined = materialize(empty_text_to_null(join_sources(load_tables(spark, data_dir, SOURCE_TABLES))))
+    joined = materialize(empty_text_to_null(join_sources(_slim_sources(spark, data_dir, wanted=[]))))
     columns = {column: sql.name(column) for column in joined.columns}
     stages = [
         Stage("joined", columns),
         Stage("located", columns, sql.all_present(joined, COORDINATES)),
         *rules.selection(joined),
     ]
-    stages += rules.repairs(apply_stages(joined, stages))
+    stages += rules.repairs(joined, dense_columns(apply_stages(joined, stages), rules.column_share))
     return audit_stages(joined, stages, "parcelid").withColumnRenamed("n_entities", "n_parcels")
 
 
