@@ -96,7 +96,8 @@ def fit_kmeans(points: Points, ks: Sequence[int], seed: int = 0, tolerance: floa
     fitted = {}
     for iteration in range(1, MAX_ITERATIONS + 1):
         for k, step in _lloyd_step(points, moving).items():
-            has_settled = ((step.means - moving[k]) ** 2).sum() <= tolerance * points.variance
+            # The starts have seen only the summary, so every fit moves at least once on all points.
+            has_settled = iteration > 1 and ((step.means - moving[k]) ** 2).sum() <= tolerance * points.variance
             if (has_settled and step.sizes.all()) or points.n_distinct == 1 or iteration == MAX_ITERATIONS:
                 fitted[k] = Clusters(moving.pop(k), step.sizes, step.inertias, iteration)
             else:

@@ -41,11 +41,11 @@ def running_total(df: DataFrame, order: Order, name: str, weight: str = "1", by:
     The order must tell the rows of a group apart, and the group columns must have values. A table beyond the sort
     limit is cut into ranges that are summed apart and then offset, so no task sees a whole group.
     """
-    pinned = pin(df)
+    pinned = pin(df.selectExpr("*", "0 AS _whole"))
+    by = by or ["_whole"]
     groups, sort_keys = sql.names(by), _sort_keys(df, order)
-    is_small = pinned.n_rows <= SORT_ROWS.get(df.sparkSession)
-    if is_small:
-        ranges = pinned.table.coalesce(1).selectExpr("*", "spark_partition_id() AS _range", "0 AS _offset")
+    if pinned.n_rows <= SORT_ROWS.get(df.sparkSession):
+        ranges = pinned.table.selectExpr("*", "0 AS _range", "0 AS _offset")
     else:
         # Range bounds come from a sample, so they are fixed by writing the ranges before they are read twice.
         by_range = pinned.table.repartitionByRange(*groups, *sort_keys)

@@ -24,7 +24,7 @@ def _squared_distances(centers: np.ndarray, points: np.ndarray) -> np.ndarray:
 def _spread_out(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     chosen = [random.choice(len(points), p=weights / weights.sum())]
     costs = weights * _squared_distances(points[chosen], points)[0]
-    while len(chosen) < k:
+    while len(chosen) < k and costs.any():
         candidates = random.choice(len(points), size=2 + int(math.log(k)), p=costs / costs.sum())
         costs_with = np.minimum(costs, weights * _squared_distances(points[candidates], points))
         best = costs_with.sum(axis=1).argmin()

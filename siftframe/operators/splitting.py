@@ -27,6 +27,8 @@ MAX_LISTED_DRAWS = 8192
 # The copies of one row are numbered in blocks of this size, which different tasks can expand.
 COPIES_PER_BLOCK = 4096
 
+REPEATED_KEY = "The key does not tell the rows apart. Pass key=None for a table without a key."
+
 
 class Splits[V](NamedTuple):
     train: V
@@ -110,7 +112,7 @@ def _draws_at(drawn: DataFrame, counts: dict[int, int], positions: dict[str, int
         if all(bucket.n <= MAX_LISTED_DRAWS for bucket in buckets.values()):
             break
         if shift < BITS_PER_PASS:
-            raise ValueError("The key does not tell the rows apart. Pass key=None for a table without a key.")
+            raise ValueError(REPEATED_KEY)
         shift -= BITS_PER_PASS
         counts = _count_prefixes(near, shift)
         for name, bucket in buckets.items():
@@ -118,7 +120,10 @@ def _draws_at(drawn: DataFrame, counts: dict[int, int], positions: dict[str, int
             buckets[name] = _Bucket.holding(bucket.position, inside)
 
     listed = sorted(map(tuple, near.selectExpr("_draw", "_tie").collect()))
-    return {name: [d for d in listed if d[0] >> shift == b.prefix][b.position] for name, b in buckets.items()}
+    found = {name: [d for d in listed if d[0] >> shift == b.prefix][b.position] for name, b in buckets.items()}
+    if any(listed.count(draw) > 1 for draw in found.values()):
+        raise ValueError(REPEATED_KEY)
+    return found
 
 
 def _count_prefixes(drawn: DataFrame, shift: int) -> dict[int, int]:

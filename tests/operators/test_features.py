@@ -100,9 +100,10 @@ def test_the_copies_of_a_very_frequent_row_are_drawn_singly_in_many_tasks(spark)
     assert copies.groupBy("task").count().agg(F.max("count")).first()[0] < 50_000
 
 
-def test_a_key_that_repeats_without_end_is_an_error(spark):
+@pytest.mark.parametrize("n_keys", [1, 5000])
+def test_a_key_that_repeats_is_an_error(spark, n_keys):
     with pytest.raises(ValueError, match="key=None"):
-        with_split(spark.range(10_000).selectExpr("id % 1 AS key"), ["key"])
+        with_split(spark.range(10_000).selectExpr(f"id % {n_keys} AS key"), ["key"])
 
 
 def test_group_samples_are_exact_in_size_and_even_in_spread(spark):
