@@ -27,13 +27,22 @@ Job = Callable[..., DataFrame]
 
 # In the order of the work: acquire, inspect, clean, prepare, explore, segment, and the same on streams.
 JOB_MODULES = (
-    *(acquisition, extracts),
-    *(inspection, profiles, estimates),
-    *(homes, repairs),
+    acquisition,
+    extracts,
+    inspection,
+    profiles,
+    estimates,
+    homes,
+    repairs,
     preparation,
-    *(summaries, questions, charts, exploration),
+    summaries,
+    questions,
+    charts,
+    exploration,
     segments,
-    *(sales, gaps, streamed_segments),
+    sales,
+    gaps,
+    streamed_segments,
 )
 
 

@@ -17,11 +17,12 @@ from siftframe.operators.filters import keep_complete
 from siftframe.operators.joins import attach
 from siftframe.operators.reshaping import aggregate, derive, melt_numbered
 from siftframe.runtime.limits import SORT_ROWS
-from siftframe.runtime.workspace import Pinned, pin
+from siftframe.runtime.workspace import Pinned, materialize, pin
 
 # Slots of the first pass, 64 per factor of e. No double has a logarithm below -745, so the slots rise with the
 # value through zero, and a group has fewer than 200,000 of them whatever its size.
 LOGARITHMIC_SLOT = "CAST(signum(_value) * least(ln(abs(_value)) + 746, 1500) * 64 AS INT)"
+SLOT_EDGE = "signum(_slot) * exp(abs(_slot) / 64 - 746)"
 
 # Slots inside a crowded cell: equal parts of its range get odd numbers, and its pivot value an even one.
 LINEAR_SLOT = (
@@ -29,7 +30,9 @@ LINEAR_SLOT = (
     " + CAST(signum(_value - _cell.pivot) AS BIGINT)"
 )
 MIN_PARTS, MAX_PARTS = 16, 4096
-SLOTS_PER_CELL = 4 * MAX_PARTS
+
+# Every cell gets its own block of slot numbers: 20 bits name the task that wrote it, 29 its row and 14 the slot.
+FIRST_SLOT = "shiftleft(bigint(spark_partition_id()), 43) + shiftleft(monotonically_increasing_id() % (1L << 29), 14)"
 
 # Cells of a huge group may grow to this multiple of the sort limit, which keeps the table of cells small.
 MAX_GROWTH, CELLS_BEFORE_GROWTH = 32, 16_384
@@ -52,7 +55,7 @@ class CellIndex:
     - ``parts``, ``pivot`` and ``first_slot``: how the next pass divides it, with ``parts`` null if it is final;
     - ``wanted``: for quantiles, the sorted positions in the cell that they depend on, counted from 0 in the group.
 
-    The first table also has a struct ``_summary`` of the whole group: n, mean, std, min_value and max_value.
+    For quantiles, the first table also has a struct ``_summary`` of the group: n, mean, std, min_value, max_value.
     """
 
     def __init__(
@@ -79,7 +82,10 @@ class CellIndex:
             self._capacity = f"greatest(_total * {sql.double(max_share)}, 1)"
 
         self.levels: list[Pinned] = []
-        self._add_level(self._count_groups())
+        self._add_level(self._count_groups() if points is None else self._count_and_summarize_groups())
+        if points is not None and self.levels[0].figures["n_crowded"]:
+            # Quantiles need only the few values in the kept cells, so the further passes read a copy of those.
+            self.values = materialize(self.locate(self.values).where("_cell.low < _cell.high").drop("_cell"))
         while self.levels[-1].figures["n_crowded"]:
             self._add_level(self._count_crowded_cells())
 
@@ -101,17 +107,29 @@ class CellIndex:
             rows = rows.selectExpr(*columns, "IF(_cell.parts IS NULL, _cell, _inner) AS _cell")
         return rows
 
+    @property
+    def _over_group(self) -> str:
+        return f"OVER (PARTITION BY {', '.join(sql.names(self.keys))})"
+
     def _count_groups(self) -> DataFrame:
-        """The first pass. Each group's moments are pooled from those of its cells, which saves a scan."""
+        slotted = self.values.where("_value IS NOT NULL").selectExpr("*", f"{LOGARITHMIC_SLOT} AS _slot")
+        counts = aggregate(slotted, [*self.keys, "_slot"], CELL_FIGURES)
+        return counts.selectExpr("*", "0L AS _offset", f"sum(_n) {self._over_group} AS _total")
+
+    def _count_and_summarize_groups(self) -> DataFrame:
+        """Each group's moments are pooled from those of its cells, which saves a scan."""
         slotted = self.values.selectExpr("*", f"{LOGARITHMIC_SLOT} AS _slot")
-        moments = {"_sum": "sum(_value)", "_variance": "var_pop(_value)"}
-        counts = aggregate(slotted, [*self.keys, "_slot"], CELL_FIGURES | moments)
+        # Measuring from the slot's edge keeps the digits of a small spread among large values, such as ids.
+        shifted = slotted.selectExpr("*", f"_value - {SLOT_EDGE} AS _shifted")
+        moments = {"_sum": "sum(_value)", "_shifted_sum": "sum(_shifted)", "_variance": "var_pop(_shifted)"}
+        counts = aggregate(shifted, [*self.keys, "_slot"], CELL_FIGURES | moments)
 
-        group = f"OVER (PARTITION BY {', '.join(sql.names(self.keys))})"
+        group = self._over_group
         totals = {"_total": "sum(_n)", "_total_sum": "sum(_sum)", "_min": "min(_low)", "_max": "max(_high)"}
         counts = counts.selectExpr("*", *[f"{total} {group} AS {name}" for name, total in totals.items()])
         mean = "IF(_min = _max, _min, try_divide(_total_sum, _total))"
-        squares = f"sum(_n * (_variance + pow(try_divide(_sum, _n) - {mean}, 2))) {group}"
+        cell_from_mean = f"{SLOT_EDGE} - {mean} + try_divide(_shifted_sum, _n)"
+        squares = f"sum(_n * (_variance + pow({cell_from_mean}, 2))) {group}"
         std = f"CASE WHEN _total < 2 THEN NULL WHEN _min = _max THEN 0D ELSE sqrt({squares} / (_total - 1)) END"
         summary = f"struct(_total AS n, {mean} AS mean, {std} AS std, _min AS min_value, _max AS max_value)"
         return counts.selectExpr("*", "0L AS _offset", f"{summary} AS _summary")
@@ -132,12 +150,12 @@ class CellIndex:
             f"IF(_n > {self._capacity} AND _low < _high, least(ceil({parts}), {MAX_PARTS}), NULL) AS _parts",
         )
         fields = [f"_{field} AS {field}" for field in ("below", "n", "total", "low", "high", "parts", "pivot")]
-        fields.append(f"monotonically_increasing_id() * {SLOTS_PER_CELL} AS first_slot")
+        fields.append(f"{FIRST_SLOT} AS first_slot")
         if self._points is not None:
             cells = self._keep_wanted(cells)
             fields.append("_wanted AS wanted")
 
-        summary = [] if self.levels else ["_summary"]
+        summary = ["_summary"] if "_summary" in counts.columns else []
         level = pin(
             cells.selectExpr(*sql.names(self.keys), "_slot", f"struct({', '.join(fields)}) AS _cell", *summary),
             n_crowded="count(_cell.parts)",

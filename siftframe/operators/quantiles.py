@@ -2,7 +2,7 @@
 
 Spark's ``percentile`` gathers all distinct values of a group in one task. These operators select instead: counting
 passes find the few cells that hold the wanted positions, and only the rows of those cells are shuffled and sorted.
-The number of passes does not depend on the number of measures, groups or quantiles.
+The input is read twice, whatever its size and the number of measures, groups or quantiles.
 
 Quantile p interpolates linearly at position (n - 1) * p of the sorted values, counted from 0.
 """

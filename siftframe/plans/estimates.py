@@ -6,17 +6,18 @@ from siftframe.operators.outliers import flag_group_outliers
 from siftframe.operators.significance import spearman
 from siftframe.operators.sketches import estimate_description, estimate_distinct_counts, estimate_top_values
 from siftframe.plans.inputs import PROPERTY_MEASURES, TAX_VALUE, load_properties, store_sold_properties
+from siftframe.runtime.sizes import spread
 
 
 def approx_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every property measure in one scan, with quartiles within 0.05% of their true ranks."""
-    described = estimate_description(load_properties(spark, data_dir), PROPERTY_MEASURES, rank_error=0.0005)
+    described = estimate_description(spread(load_properties(spark, data_dir)), PROPERTY_MEASURES, rank_error=0.0005)
     return described.withColumnRenamed("measure", "column_name")
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each column's number of distinct values, to tell categories from measures."""
-    return estimate_distinct_counts(load_properties(spark, data_dir))
+    return estimate_distinct_counts(spread(load_properties(spark, data_dir)))
 
 
 def approx_top_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,20 +96,13 @@ def flag_vs_target_report(spark: SparkSession, data_dir: str, output_dir: str |
     flagged = with_score_class(binary_indicator(shoppers, "gender", "Male", "is_male"))
     report = _save(spark, output_dir, "flag_vs_target_report", explore_flags(flagged, ["is_male"], SPENDING))
 
-    ranks = report["mann_whitney"].where("u IS NOT NULL").selectExpr("variable", "u", "p_value AS u_p")
-    tests = report["chi_square"].join(ranks, "variable").selectExpr(
-        "variable",
-        f"'{ALL_CLASSES}' AS score_class",
-        "chi2",
-        "CAST(dof AS INT) AS dof",
-        "p_value AS chi2_p",
-        "u",
-        "u_p",
-    )
-    return report["flag_counts"].join(tests, ["variable", "score_class"], "left").selectExpr(
-        *("score_class", "n_flag0", "n_flag1", "rate", "expected_flag0", "expected_flag1"),
-        *("chi2", "dof", "chi2_p", "u", "u_p"),
-    )
+    # Without both genders there is no U, and then neither test is shown.
+    by_ranks = report["mann_whitney"].where("u IS NOT NULL").selectExpr("variable", "u", "p_value AS u_p")
+    by_classes = report["chi_square"].selectExpr("variable", "chi2", "CAST(dof AS INT) AS dof", "p_value AS chi2_p")
+    tests = derive(by_classes.join(by_ranks, "variable"), {"score_class": f"'{ALL_CLASSES}'"})
+    row = ["variable", "score_class"]
+    counts = report["flag_counts"].select(*row, "n_flag0", "n_flag1", "rate", "expected_flag0", "expected_flag1")
+    return counts.join(tests, row, "left").drop("variable")
 
 
 def measure_vs_target_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -15,20 +15,23 @@ from siftframe.operators.cleaning import (
     only_presence,
     store_with_dense_columns,
 )
+from siftframe.operators.filters import keep_complete
 from siftframe.operators.reshaping import aggregate, project
 from siftframe.operators.stages import Stage, apply_stages, audit_stages
 from siftframe.plans.acquisition import (
     COORDINATES,
     IS_LOCATED_SQL,
     JOINED_SOURCES_SQL,
+    LATEST_SALE_PROPERTIES_SQL,
     LOOKUP_IDS,
     SOURCE_TABLES,
     assemble_properties,
     join_sources,
+    last_sale_of_year,
     load_acquired,
     saved_properties,
 )
-from siftframe.plans.inputs import AREA, PROPERTIES, TAX_VALUE
+from siftframe.plans.inputs import AREA, PROPERTIES, PROPERTIES_SQL, SALES, TAX_VALUE, load_properties
 from siftframe.runtime.workspace import materialize, output_folder
 from siftframe.sources import schemas
 from siftframe.sources.catalog import load_tables
@@ -185,38 +188,62 @@ def _count_sql(conditions: Sequence[str]) -> str:
 _COLUMNS = schemas.WIDE_PROPERTIES.names
 _NEEDED = [name for name in _COLUMNS if name not in UNNEEDED_COLUMNS]
 _TEXTS = [name for name in _COLUMNS if schemas.WIDE_PROPERTIES[name].dataType == schemas.STRING]
+_IS_LIVABLE_SQL = f"bedroomcnt > 0 AND bathroomcnt > 0 AND {AREA} > 350 AND (unitcnt > 1) IS NOT TRUE"
+
+
+def _stages_sql(source: str, caps: str = f"{TAX_VALUE} < 5000000") -> str:
+    """One relation per stage. SQL cannot drop a column by its data, so has_<column> tells whether it survives."""
+    blanked = ", ".join(f"nullif({name}, '') AS {name}" for name in _TEXTS)
+    judged = ", ".join(f"count({name}) OVER () >= needed AS has_{name}" for name in _COLUMNS)
+    surviving = ", ".join(f"IF(has_{name}, {name}, NULL) AS {name}" for name in _COLUMNS)
+    filled = ", ".join(f"IF(has_{name}, coalesce({name}, {fill!r}), NULL) AS {name}" for name, fill in FILLS.items())
+    return f"""
+    WITH joined AS (SELECT * REPLACE ({blanked}) FROM ({source})),
+    located AS (FROM joined WHERE {IS_LOCATED_SQL}),
+    single_use AS (FROM located WHERE propertylandusetypeid IN {SINGLE_UNIT_LAND_USES}),
+    livable AS (FROM single_use WHERE {_IS_LIVABLE_SQL}),
+    judged AS (SELECT *, round_even(count(*) OVER () / 2, 0) AS needed, {judged} FROM livable),
+    dense AS (
+        SELECT * REPLACE ({surviving}) FROM judged
+        WHERE {_count_sql([f"has_{name} AND {name} IS NOT NULL" for name in _COLUMNS])}
+              >= round_even(0.7::DOUBLE * {_count_sql([f"has_{name}" for name in _COLUMNS])}, 0)
+    ),
+    filled AS (SELECT * REPLACE ({filled}), coalesce(MAP {COUNTIES}[fips], '{OTHER_COUNTY}') AS county FROM dense),
+    capped AS (FROM filled WHERE {caps}),
+    complete AS (FROM capped WHERE {_count_sql([f"has_{name} AND {name} IS NULL" for name in _NEEDED])} = 0)
+    """
 
-# One relation per stage. SQL cannot drop a column by its data, so a flag has_<column> tells whether it survives.
-_STAGES_SQL = f"""
-WITH joined AS (
-    SELECT * REPLACE ({", ".join(f"nullif({name}, '') AS {name}" for name in _TEXTS)}) FROM ({JOINED_SOURCES_SQL})
-),
-located AS (FROM joined WHERE {IS_LOCATED_SQL}),
-single_use AS (FROM located WHERE propertylandusetypeid IN {SINGLE_UNIT_LAND_USES}),
-livable AS (FROM single_use WHERE bedroomcnt > 0 AND bathroomcnt > 0 AND {AREA} > 350 AND (unitcnt > 1) IS NOT TRUE),
-judged AS (
-    SELECT *, round_even(count(*) OVER () / 2, 0) AS needed,
-           {", ".join(f"count({name}) OVER () >= needed AS has_{name}" for name in _COLUMNS)}
-    FROM livable
-),
-dense AS (
-    SELECT * REPLACE ({", ".join(f"IF(has_{name}, {name}, NULL) AS {name}" for name in _COLUMNS)}) FROM judged
-    WHERE {_count_sql([f"has_{name} AND {name} IS NOT NULL" for name in _COLUMNS])}
-          >= round_even(0.7::DOUBLE * {_count_sql([f"has_{name}" for name in _COLUMNS])}, 0)
-),
-filled AS (
-    SELECT * REPLACE (
-        {", ".join(f"IF(has_{name}, coalesce({name}, {fill!r}), NULL) AS {name}" for name, fill in FILLS.items())}
-    ), coalesce(MAP {COUNTIES}[fips], '{OTHER_COUNTY}') AS county
-    FROM dense
-),
-capped AS (FROM filled WHERE {TAX_VALUE} < 5000000),
-complete AS (FROM capped WHERE {_count_sql([f"has_{name} AND {name} IS NULL" for name in _NEEDED])} = 0)
-"""
+
+_STAGES_SQL = _stages_sql(JOINED_SOURCES_SQL)
 
 CLEAN_PROPERTIES_SQL = f"{_STAGES_SQL} SELECT {', '.join(HOME_COLUMNS)} FROM complete"
 
 
+def clean_latest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stricter clean table: each home once, under its last sale of 2017, and none of 8,000 square feet or more."""
+    tables = load_tables(spark, data_dir, SOURCE_TABLES)
+    latest = assemble_properties(tables, last_sale_of_year(tables[SALES], 2017))
+    return with_fixed_columns(clean_homes(latest, CleaningRules(max_area=8000)))
+
+
+CLEAN_LATEST_SALES_SQL = f"""
+{_stages_sql(LATEST_SALE_PROPERTIES_SQL, f"{TAX_VALUE} < 5000000 AND {AREA} < 8000")}
+SELECT {", ".join(HOME_COLUMNS)} FROM complete
+"""
+
+
+def single_unit_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every located single-unit home, sold or not: the parcels that findings about the clean sales apply to."""
+    located = nan_to_null(keep_complete(load_properties(spark, data_dir), COORDINATES))
+    return apply_stages(located, CleaningRules().selection(located)).select("parcelid", *COORDINATES, *FILTER_COLUMNS)
+
+
+SINGLE_UNIT_PARCELS_SQL = f"""
+SELECT {", ".join(["parcelid", *COORDINATES, *FILTER_COLUMNS])} FROM ({PROPERTIES_SQL})
+WHERE {IS_LOCATED_SQL} AND propertylandusetypeid IN {SINGLE_UNIT_LAND_USES} AND {_IS_LIVABLE_SQL}
+"""
+
+
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit acquisition and cleaning: the rows, parcels, columns and missing cells left after each stage."""
     rules = CleaningRules()

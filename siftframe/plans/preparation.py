@@ -128,6 +128,11 @@ def split_by_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_split(load_sales(spark, data_dir), key=None, seed=123)
 
 
+def split_by_train_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split all shoppers, unchanged, into sets of exactly 60, 20 and 20 percent."""
+    return with_split(load_table(spark, data_dir, SHOPPERS), ["customer_id"], train_share_sizes, seed=123)
+
+
 def dummy_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encode each parcel's land use as indicators, one per level found but the first.
 

@@ -8,6 +8,7 @@ from siftframe.operators.distributions import boxes
 from siftframe.operators.joins import add_lookups
 from siftframe.operators.profiling import (
     cell_indicators,
+    distinct_values,
     frequencies,
     missing_by_column,
     most_missing,
@@ -17,7 +18,7 @@ from siftframe.operators.profiling import (
     zeros_and_nulls,
 )
 from siftframe.operators.quantiles import describe
-from siftframe.operators.reshaping import aggregate
+from siftframe.operators.reshaping import aggregate, derive
 from siftframe.plans.acquisition import ACQUIRE_PROPERTIES_SQL, SOURCE_TABLES, assemble_properties
 from siftframe.plans.inputs import (
     AREA,
@@ -95,10 +96,8 @@ def profile_shoppers(spark: SparkSession, data_dir: str, output_dir: str | None
 
     measures = together(spark, {"boxes": lambda: boxes(shoppers, SHOPPER_MEASURES), "details": save_details})["boxes"]
     missing = missing_by_column(shoppers.select(*SHOPPER_MEASURES)).withColumnRenamed("column_name", "measure")
-    return measures.join(missing, "measure").selectExpr(
-        *("measure", "n_present", "n_missing", "mean", "std", "min_value", "q1", "median", "q3", "max_value"),
-        *("whisker_low", "whisker_high", "n_low_outliers + n_high_outliers AS n_outliers"),
-    )
+    profile = missing.select("measure", "n_present", "n_missing").join(measures.drop("n"), "measure")
+    return derive(profile, {"n_outliers": "n_low_outliers + n_high_outliers"}).drop("n_low_outliers", "n_high_outliers")
 
 
 PROFILE_SHOPPERS_SQL = f"""
@@ -155,6 +154,14 @@ FROM ({_value_counts_sql(GAPPY_CATEGORIES)})
 """
 
 
+def distinct_use_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the counties' use codes in all their spellings, with one null row if any parcel has none."""
+    return distinct_values(load_properties(spark, data_dir), "propertycountylandusecode")
+
+
+DISTINCT_USE_CODES_SQL = "SELECT DISTINCT propertycountylandusecode FROM properties_2017"
+
+
 def frequency_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every class of the two free-text categories, with its percentage."""
     return frequencies(load_properties(spark, data_dir), FREE_TEXT_CATEGORIES)

@@ -46,11 +46,9 @@ def county_error_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether the error differs between counties, with a Mann-Whitney test for each pair of them."""
     pairs = {f"{a} {b}": f"CASE fips WHEN {a} THEN 0 WHEN {b} THEN 1 END" for a, b in combinations(COUNTY_CODES, 2)}
     sales = materialize(load_sold_properties(spark, data_dir, ["fips"]))
-    return mann_whitney(derive(sales, pairs), list(pairs), "logerror").selectExpr(
-        "CAST(split_part(variable, ' ', 1) AS INT) AS fips1",
-        "CAST(split_part(variable, ' ', 2) AS INT) AS fips2",
-        *("n1", "n2", "mean1", "mean2", "u", "p_value"),
-    )
+    tests = mann_whitney(derive(sales, pairs), list(pairs), "logerror")
+    counties = [f"CAST(split_part(variable, ' ', {i}) AS INT) AS fips{i}" for i in (1, 2)]
+    return tests.selectExpr(*counties, "n1", "n2", "mean1", "mean2", "u", "p_value")
 
 
 def spearman_error_tests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression costs more than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A report compiles more than the default 100 classes, and later passes and jobs can reuse them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Sketches per zip area or per column stay in a hash table instead of forcing a sort of their input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
 }

@@ -32,7 +32,8 @@ def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
 
     A large source already comes in enough pieces, and is never shuffled here.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(df if source is None else source)
+    source = df if source is None else source
+    cores, size = df.sparkSession.sparkContext.defaultParallelism, estimated_bytes(source)
     n_tasks = min(cores, size // BYTES_PER_TASK)
-    return df.repartition(n_tasks) if n_tasks > 1 and size < cores * BYTES_PER_CORE else df
+    has_idle_cores = size < cores * BYTES_PER_CORE and max(len(source.inputFiles()), 1) < n_tasks
+    return df.repartition(n_tasks) if has_idle_cores else df

@@ -4,23 +4,22 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siftframe.sources.catalog import load_table, table_path
+from siftframe.sources.catalog import as_declared, read_dataset, table_path
 from siftframe.sources.versions import VersionedFolder
 
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, folder: str, n_batches: int = 3) -> DataFrame:
-    """A data set as a stream of about ``n_batches`` batches, with its declared schema and its rows unchanged.
+    """A data set as a stream of about ``n_batches`` batches, held to its declared schema, with its rows unchanged.
 
     A file stream takes whole files, so a table of many files is read where it lies. One with too few files is first
     copied in pieces under ``folder``, where a restart finds them again.
     """
-    table = load_table(spark, data_dir, name)
-    path, n_files = table_path(spark, data_dir, name), len(table.inputFiles())
-    if n_files < n_batches:
-        pieces = VersionedFolder(spark, f"{folder}/arrivals")
-        if not pieces.exists():
-            pieces.add(table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_batches)).parquet)
-        path = pieces.latest().path
-        n_files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-    files_per_batch = max(n_files // n_batches, 1)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    stored = read_dataset(spark, data_dir, name)
+    pieces = VersionedFolder(spark, f"{folder}/arrivals")
+    if not pieces.exists() and len(stored.inputFiles()) < n_batches:
+        pieces.add(stored.write.option("maxRecordsPerFile", math.ceil(stored.count() / n_batches)).parquet)
+    path = pieces.latest().path if pieces.exists() else table_path(spark, data_dir, name)
+
+    n_files = len(spark.read.schema(stored.schema).parquet(path).inputFiles())
+    reader = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", max(n_files // n_batches, 1))
+    return as_declared(reader.parquet(path), name)

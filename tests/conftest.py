@@ -1,5 +1,6 @@
 import os
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -48,7 +49,7 @@ def awkward_dir(tmp_path_factory) -> Path:
 
 
 @pytest.fixture(scope="session")
-def runs(spark, awkward_dir, tmp_path_factory) -> Runs:
+def runs(spark, awkward_dir, tmp_path_factory) -> Iterator[Runs]:
     tables = awkward_tables()
     reordered = {name: table.take(list(reversed(range(len(table))))) for name, table in tables.items()}
     emptied = {name: table.slice(0, 0) for name, table in tables.items()}
@@ -58,10 +59,12 @@ def runs(spark, awkward_dir, tmp_path_factory) -> Runs:
         "awkward_at_tight_limits": (TIGHT_LIMITS, write_tables(reordered, tmp_path_factory.mktemp("parts"), n_files=3)),
         "empty": ({}, write_tables(emptied, tmp_path_factory.mktemp("empty"))),
     }
-    all_runs = Runs()
-    for name, (settings, data_dir) in inputs.items():
-        all_runs.add_case(name, session_with(spark, settings), data_dir, tmp_path_factory.mktemp(f"output_{name}"))
-    return all_runs
+    with ThreadPoolExecutor(8) as pool:
+        all_runs = Runs(pool)
+        for name, (settings, data_dir) in inputs.items():
+            all_runs.add_case(name, session_with(spark, settings), data_dir, tmp_path_factory.mktemp(f"output_{name}"))
+        yield all_runs
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(params=CASES)

@@ -16,6 +16,13 @@ STATEMENTS = {name: getattr(inspect.getmodule(job), f"{name.upper()}_SQL", None)
 UNSCALABLE_STEPS = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|partial_percentile\(")
 
 
+@pytest.fixture(scope="module", autouse=True)
+def start_selected_jobs(request, runs) -> None:
+    for item in request.session.items:
+        if item.module is request.module:
+            runs.start(JOBS[item.callspec.params["name"]])
+
+
 @pytest.mark.parametrize("name", [name for name, statement in STATEMENTS.items() if statement])
 def test_job_matches_its_sql(name, case):
     result = case.result(JOBS[name])

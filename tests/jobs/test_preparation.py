@@ -19,6 +19,11 @@ def assert_holdout_sizes(split: pd.Series) -> None:
     assert sizes == [len(split) - n_test - n_validate, n_validate, n_test]
 
 
+def assert_train_share_sizes(split: pd.Series) -> None:
+    assert (split != "test").sum() == math.floor(0.8 * len(split))
+    assert (split == "train").sum() == math.floor(0.75 * math.floor(0.8 * len(split)))
+
+
 def assert_scaled_by_training_rows(rows: pd.DataFrame, names: dict[str, str]) -> None:
     for column, scaled in names.items():
         train = rows[column][rows.split == "train"]
@@ -55,8 +60,7 @@ def test_prepare_shoppers(case):
     ]
     rows = case.run(job)
     assert_same_rows(rows[["customer_id", *SHOPPER_MEASURES, "gender_flags"]], expected)
-    assert (rows.split != "test").sum() == math.floor(0.8 * len(kept))
-    assert (rows.split == "train").sum() == math.floor(0.75 * math.floor(0.8 * len(kept)))
+    assert_train_share_sizes(rows.split)
     assert_scaled_by_training_rows(rows, dict(zip(SHOPPER_MEASURES, ("age_scaled", "income_scaled", "score_scaled"))))
 
     train = case.saved(job, "prepared_shoppers", "train")
@@ -84,6 +88,12 @@ def test_split_by_holdout(case):
     assert_holdout_sizes(rows.split)
 
 
+def test_split_by_train_share(case):
+    rows = case.run(preparation.split_by_train_share)
+    assert_same_rows(rows.drop(columns="split"), case.query("FROM shoppers"))
+    assert_train_share_sizes(rows.split)
+
+
 def test_sample_rows(case):
     rows, shoppers = case.run(inspection.sample_rows), case.query("FROM shoppers")
     assert sorted(rows.draw_no) == list(range(1, min(15, len(shoppers)) + 1))

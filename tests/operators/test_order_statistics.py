@@ -52,6 +52,13 @@ def test_groups_of_one_value_of_equal_values_and_of_none(spark):
     assert set(rows_of(describe(table, by=["g"]))) == expected
 
 
+def test_a_small_spread_among_large_values_keeps_its_digits(spark):
+    steps = np.random.default_rng(2).integers(-1000, 1000, 500).tolist()
+    in_one_slot, across_two = 5_000_000_000, round(math.exp(22))
+    table = make_table(spark, a=[in_one_slot + step for step in steps], b=[across_two + step for step in steps])
+    assert [row.std for row in describe(table).collect()] == pytest.approx([np.std(steps, ddof=1)] * 2, rel=1e-11)
+
+
 def test_quantiles_are_exact_after_many_counting_passes(hard_table, hard_values):
     points = [0, 0.001, 0.25, 1 / 3, 0.5, 0.9, 1]
     found = rows_of(quantiles(hard_table, hard_table.columns, points))

@@ -1,6 +1,6 @@
 """Run each job once per set of source tables, however many tests look at its result."""
 
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Executor, Future
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -29,7 +29,7 @@ class Case:
     runs: "Runs"
 
     def result(self, job: Job) -> Result:
-        return self.runs.of(job)[self.name].result()
+        return self.runs.start(job)[self.name].result()
 
     def run(self, job: Job) -> pd.DataFrame:
         return self.result(job).table.to_pandas()
@@ -52,17 +52,17 @@ class Case:
 
 
 class Runs:
-    """A job that one case asks for is run on all cases side by side, since small Spark jobs mostly wait."""
+    """Runs jobs on all cases, several at a time, since small Spark jobs mostly wait."""
 
-    def __init__(self):
+    def __init__(self, pool: Executor):
         self.cases: dict[str, Case] = {}
+        self._pool = pool
         self._results: dict[Job, dict[str, Future]] = {}
 
     def add_case(self, name: str, spark: SparkSession, data_dir: Path, output_dir: Path) -> None:
         self.cases[name] = Case(name, spark, data_dir, output_dir, self)
 
-    def of(self, job: Job) -> dict[str, Future]:
+    def start(self, job: Job) -> dict[str, Future]:
         if job not in self._results:
-            with ThreadPoolExecutor(len(self.cases)) as pool:
-                self._results[job] = {name: pool.submit(case.execute, job) for name, case in self.cases.items()}
+            self._results[job] = {name: self._pool.submit(case.execute, job) for name, case in self.cases.items()}
         return self._results[job]

@@ -6,18 +6,28 @@ import pytest
 
 from siftframe.sources.keyed_table import KeyedTable
 from siftframe.streaming.gaps import stream_missing_by_column
-from siftframe.streaming.sales import stream_county_error, stream_flag_outliers, stream_latest_sale
+from siftframe.streaming.sales import (
+    STREAM_COUNTY_ERROR_SQL,
+    STREAM_LATEST_SALE_SQL,
+    stream_county_error,
+    stream_flag_outliers,
+    stream_latest_sale,
+)
 from siftframe.streaming.segments import stream_assign_segments
 from siftframe.streaming.sinks import STATE_ON_DISK
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 
 def recorded_batches(folder: Path) -> list[list[Path]]:
     return [sorted(log.glob("[0-9]*")) for log in folder.rglob("commits")]
 
 
-@pytest.mark.parametrize("job", [stream_latest_sale, stream_county_error])
-def test_a_crash_right_after_an_upsert(job, spark, runs, awkward_dir, tmp_path, monkeypatch):
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [(stream_latest_sale, STREAM_LATEST_SALE_SQL), (stream_county_error, STREAM_COUNTY_ERROR_SQL)],
+    ids=["without state", "with state"],
+)
+def test_a_crash_right_after_an_upsert(job, statement, spark, awkward_dir, tmp_path, monkeypatch):
     upsert = KeyedTable.upsert
 
     def upsert_then_crash(table, rows, delivery_no):
@@ -31,7 +41,8 @@ def test_a_crash_right_after_an_upsert(job, spark, runs, awkward_dir, tmp_path,
         job(spark, awkward_dir, tmp_path)
     assert [len(batches) for batches in recorded_batches(tmp_path)] == [1]
 
-    assert_same_rows(job(spark, awkward_dir, tmp_path), runs.cases["awkward"].result(job).table)
+    resumed = job(spark, awkward_dir, tmp_path)
+    assert_matches_sql(resumed.toArrow(), resumed.dtypes, statement, awkward_dir)
     assert [len(batches) for batches in recorded_batches(tmp_path)] == [3]
     assert not spark.streams.active
     assert all(spark.conf.get(key, None) is None for key in STATE_ON_DISK)
