@@ -1,5 +1,6 @@
 """A cleaning recipe as a list of stages, which can be applied to a table or audited stage by stage in one pass."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -33,18 +34,22 @@ def audit_stages(df: DataFrame, stages: Sequence[Stage], entity: str) -> DataFra
     Every row is marked with the number of stages it survives, so the audit takes one scan and one shuffle in all.
     """
     first_failure = " ".join(f"WHEN ({stage.keep}) IS NOT TRUE THEN {i}" for i, stage in enumerate(stages))
-    gaps = [sql.count_true([f"({value}) IS NULL" for value in stage.columns.values()]) for stage in stages]
-    gap_columns = {expression: f"_gaps{i}" for i, expression in enumerate(gaps)}
+    # Columns that live through the same stages are counted together, so each is looked at once.
+    by_lifetime = defaultdict(list)
+    for column, value in dict.fromkeys(item for stage in stages for item in stage.columns.items()):
+        lifetime = tuple(i for i, stage in enumerate(stages) if stage.columns.get(column) == value)
+        by_lifetime[lifetime].append(f"({value}) IS NULL")
     marked = df.selectExpr(
         f"{sql.name(entity)} AS _entity",
         f"CASE {first_failure} ELSE {len(stages)} END AS _survived",
-        *[f"{expression} AS {name}" for expression, name in gap_columns.items()],
+        *[f"{sql.count_true(tests)} AS _gaps{j}" for j, tests in enumerate(by_lifetime.values())],
     )
 
     per_entity, rows = {}, []
     for i, stage in enumerate(stages):
+        gaps = sql.add_up([f"_gaps{j}" for j, lifetime in enumerate(by_lifetime) if i in lifetime])
         per_entity[f"rows{i}"] = f"count_if(_survived > {i})"
-        per_entity[f"gaps{i}"] = f"sum(IF(_survived > {i}, {gap_columns[gaps[i]]}, 0))"
+        per_entity[f"gaps{i}"] = f"sum(IF(_survived > {i}, {gaps}, 0))"
         rows.append(
             f"struct({i + 1} AS stage_no, {sql.text(stage.name)} AS stage, coalesce(sum(rows{i}), 0) AS n_rows,"
             f" count_if(rows{i} > 0) AS n_entities, {len(stage.columns)} AS n_columns,"

@@ -32,7 +32,7 @@ def parse_lines(lines: DataFrame, schema: T.StructType, line: str = "line") -> D
     """
     kept = {column: sql.name(column) for column in lines.columns}
     records = _split(lines, schema.names, line)
-    texts = {f"_text{i}": _unquoted(f"_fields[{i + 1}]") for i in range(len(schema))}
+    texts = {f"_text{i}": f"get(_fields, {i + 1})" for i in range(len(schema))}
     fields = project(records, {**kept, "_is_sound": "_fields IS NOT NULL", **texts})
     values = derive(fields, {f"_value{i}": _parse(f"_text{i}", field.dataType) for i, field in enumerate(schema)})
 
@@ -58,8 +58,8 @@ def infer_types(lines: DataFrame, columns: Sequence[str], line: str = "line") ->
     The candidates are bigint, double, boolean and string, in that order; a column without values is a double. Lines
     of a bad shape are not consulted.
     """
-    fields = _split(lines, columns, line).selectExpr("posexplode(_fields) AS (field_no, _field)")
-    texts = fields.selectExpr("field_no", f"{_unquoted('_field')} AS _text").where("field_no > 0 AND _text != ''")
+    fields = _split(lines, columns, line).selectExpr("posexplode_outer(_fields) AS (field_no, _text)")
+    texts = fields.where("field_no > 0 AND _text != ''")
     fits = {
         "bigint": f"try_cast({_if_like('_text', DIGITS)} AS BIGINT)",
         "double": _parse("_text", T.DoubleType()),
@@ -76,10 +76,11 @@ def infer_types(lines: DataFrame, columns: Sequence[str], line: str = "line") ->
 
 
 def _split(lines: DataFrame, columns: Sequence[str], line: str) -> DataFrame:
-    """The data lines with ``_fields``, their still quoted fields, or null for a line of a bad shape."""
+    """The data lines with ``_fields``, the texts of their fields, or null for a line of a bad shape."""
     text = sql.name(line)
     is_sound = _matches(text, f"(?:{FIELD})(?:,(?:{FIELD})){{{len(columns)}}}+")
-    quoted = f"IF({is_sound}, regexp_extract_all(concat({text}, ','), {sql.text(f'({FIELD}),')}, 1), NULL)"
+    raw_fields = f"regexp_extract_all(concat({text}, ','), {sql.text(f'({FIELD}),')}, 1)"
+    quoted = f"IF({is_sound}, transform({raw_fields}, _field -> {_unquoted('_field')}), NULL)"
     n_commas = f"octet_length({text}) - octet_length(replace({text}, ','))"
     plain = f"IF({n_commas} = {len(columns)}, split({text}, ','), NULL)"
     records = lines.where(f"{text} != '' AND NOT startswith({text}, {sql.text(f',{columns[0]},')})")
