@@ -112,6 +112,16 @@ def draw(df: DataFrame, key: Sequence[str], seed: int, stream: int = 0) -> str:
     return f"xxhash64({int(seed)}L, {int(stream)}, {', '.join(parts)})"
 
 
+def salt(df: DataFrame, n_salts: int) -> str:
+    """A number below ``n_salts`` that spreads the rows of a hot key.
+
+    It hashes the row and its partition, which separates even identical rows. Unlike a random number it is the same
+    when a task is retried, so a lost executor cannot make a shuffle drop or repeat rows.
+    """
+    hashable = [column for column, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
+    return f"pmod(hash(spark_partition_id(), {', '.join(names(hashable))}), {n_salts})"
+
+
 def _may_hold_nan(df: DataFrame, column: str) -> bool:
     return isinstance(type_of(df, column), T.DoubleType | T.FloatType)
 

@@ -12,7 +12,7 @@ from siftframe.functions.columns import require_columns, type_of
 from siftframe.operators.reshaping import derive, select_columns
 from siftframe.operators.sketches import branches
 from siftframe.runtime.limits import BROADCAST_BYTES
-from siftframe.runtime.sizes import auto_broadcast_bytes, estimated_bytes, shuffle_partitions
+from siftframe.runtime.sizes import auto_broadcast_bytes, estimated_bytes, salt_count
 
 # A key is hot if it holds more than this share of the rows. Adaptive execution splits whatever skew remains.
 HOT_SHARE = 0.002
@@ -58,10 +58,8 @@ def salted_join(
         return rows.join(side, list(keys), how)
 
     is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})"
-    n_salts = shuffle_partitions(rows.sparkSession)
-    # The partition id separates identical rows. Unlike a random number, it is the same when a task is retried.
-    salt = f"pmod(hash(spark_partition_id(), {', '.join(sql.names(_hashable_columns(rows)))}), {n_salts})"
-    salted = rows.selectExpr("*", f"IF({is_hot}, {salt}, 0) AS _salt")
+    n_salts = salt_count(rows.sparkSession)
+    salted = rows.selectExpr("*", f"IF({is_hot}, {sql.salt(rows, n_salts)}, 0) AS _salt")
     replicated = side.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {n_salts - 1}, 0))) AS _salt")
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
@@ -100,7 +98,3 @@ def _frequent_values(df: DataFrame, value: str) -> list[int]:
         n_rows += n
         counts.update(dict(top))
     return sorted(found for found, count in counts.items() if count > max(n_rows * HOT_SHARE, 1))
-
-
-def _hashable_columns(df: DataFrame) -> list[str]:
-    return [column for column, kind in df.dtypes if "map<" not in kind and "variant" not in kind]

@@ -92,7 +92,7 @@ def _values_at_positions(index: CellIndex) -> list[DataFrame]:
     entries = "explode(transform(_cell.wanted, _at -> struct(_at AS position, _cell.low AS value))) AS _entry"
     found = [level.table.where("_cell.low = _cell.high").selectExpr(*keys, entries) for level in index.levels]
     if index.unsorted_measures:
-        in_cell = f"row_number() OVER (PARTITION BY {', '.join(keys)}, _below ORDER BY _value)"
+        in_cell = f"row_number() OVER (PARTITION BY _below, {', '.join(keys)} ORDER BY _value)"
         found.append(
             index.locate(index.values)
             .where("_cell.low < _cell.high")

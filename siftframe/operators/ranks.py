@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from siftframe.functions import sql
 from siftframe.operators.cells import CellIndex
+from siftframe.runtime.sizes import salt_count
 
 
 def with_mid_ranks(
@@ -26,9 +27,9 @@ def with_mid_ranks(
         rank = "_cell.below + (_cell.n + 1) / 2"
         if tolerance is None and number in index.unsorted_measures:
             # Rows whose cell has a single value may be many and need no order, so they stay spread out.
-            spread = "IF(_cell.low < _cell.high, -1, spark_partition_id()) AS _spread"
+            spread = f"IF(_cell.low < _cell.high, -1, {sql.salt(df, salt_count(df.sparkSession))}) AS _spread"
             located = located.selectExpr(*kept, "_value", "_cell.below AS _below", "_cell.n AS _n", spread)
-            cell = f"OVER (PARTITION BY {', '.join([*sql.names(by), '_below', '_spread'])} ORDER BY _value)"
+            cell = f"OVER (PARTITION BY {', '.join(['_below', '_spread', *sql.names(by)])} ORDER BY _value)"
             rank = f"_below + IF(_spread < 0, rank() {cell} + count(*) {cell}, _n + 1) / 2"
         df = located.selectExpr(*kept, f"{rank} AS {sql.name(rank_column)}")
     return df

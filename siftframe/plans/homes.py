@@ -155,14 +155,18 @@ def with_fixed_columns(homes: DataFrame, columns: Sequence[str] = HOME_COLUMNS)
     return project(homes, {column: value(column) for column in columns})
 
 
-def _slim_sources(spark: SparkSession, data_dir: str, wanted: Sequence[str]) -> dict[str, DataFrame]:
-    """The source tables, with values only in the property columns that are wanted or that the rules compare.
+def _slim(properties: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    """Keep the values of only those columns that are wanted or that the rules compare.
 
     Cleaning must know which of the other cells are missing, but their content need not be shuffled or stored.
     """
-    tables = load_tables(spark, data_dir, SOURCE_TABLES)
     compared = ["parcelid", "fips", *LOOKUP_IDS, *FILTER_COLUMNS, *FILLS]
-    return {**tables, PROPERTIES: only_presence(empty_text_to_null(tables[PROPERTIES]), [*compared, *wanted])}
+    return only_presence(empty_text_to_null(properties), [*compared, *wanted])
+
+
+def _slim_sources(spark: SparkSession, data_dir: str, wanted: Sequence[str]) -> dict[str, DataFrame]:
+    tables = load_tables(spark, data_dir, SOURCE_TABLES)
+    return {**tables, PROPERTIES: _slim(tables[PROPERTIES], wanted)}
 
 
 def load_homes(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
@@ -284,7 +288,8 @@ def county_error_summary(spark: SparkSession, data_dir: str, output_dir: str | N
     Acquires, saves, reloads, cleans and summarises. A restart with the same ``output_dir`` reuses a complete copy.
     """
     acquired = load_acquired(spark, data_dir, saved_properties(spark, output_dir), cached=True)
-    homes = with_fixed_columns(clean_homes(acquired), ["county", "parcelid", "logerror"])
+    columns = ["county", "parcelid", "logerror"]
+    homes = with_fixed_columns(clean_homes(_slim(acquired, columns)), columns)
     figures = {"n_rows": "count(*)", "n_parcels": "count(DISTINCT parcelid)", "mean_logerror": "avg(logerror)"}
     return aggregate(homes, ["county"], figures)
 

@@ -19,7 +19,13 @@ from siftframe.operators.profiling import (
 )
 from siftframe.operators.quantiles import describe
 from siftframe.operators.reshaping import aggregate, derive
-from siftframe.plans.acquisition import ACQUIRE_PROPERTIES_SQL, SOURCE_TABLES, assemble_properties
+from siftframe.plans.acquisition import (
+    ACQUIRE_PROPERTIES_SQL,
+    SOURCE_TABLES,
+    assemble_properties,
+    load_acquired,
+    saved_properties,
+)
 from siftframe.plans.inputs import (
     AREA,
     PROPERTIES,
@@ -193,6 +199,13 @@ COLUMN_OVERVIEW_SQL = f"WITH parcels AS ({PROPERTIES_SQL})" + "UNION ALL".join(
 )
 
 
+def saved_copy_overview(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Show what a reader without the schema makes of the saved CSV copy: each column's inferred type and its gaps."""
+    copy = saved_properties(spark, output_dir)
+    load_acquired(spark, data_dir, copy, cached=True)
+    return missing_by_column(copy.read_without_schema())
+
+
 def most_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the 40 property columns with the most missing values."""
     return most_missing(load_properties(spark, data_dir), 40)

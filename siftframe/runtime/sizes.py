@@ -27,6 +27,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def salt_count(spark: SparkSession) -> int:
+    """Into how many parts a hot key is cut: several per partition, since hashing deals them out unevenly."""
+    return 4 * shuffle_partitions(spark)
+
+
 def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Deal rows out to idle cores ahead of heavy per-row work, if their source table is so small that some are idle.
 

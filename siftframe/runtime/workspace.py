@@ -17,6 +17,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BYTES_PER_FIELD = 8
 
 _choosing_folder = threading.Lock()
+_scratch_paths: list[str] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,15 +60,25 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and return a scan of the result.
 
     The copy is Parquet in the shared folder, so later passes prune columns, skip row groups and survive the loss of
-    an executor. It is removed when the application ends.
+    an executor. It is removed when the application ends, or earlier by :func:`release_scratch`.
     """
     spark = df.sparkSession
     path = new_folder(spark, "scratch")
     df.write.parquet(path)
     Location(spark, path).remove_at_exit()
+    _scratch_paths.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def release_scratch(spark: SparkSession) -> None:
+    """Remove every copy that this process has materialized, between jobs of a long-lived session.
+
+    Results that have not been saved may still read those copies, and cannot be used afterwards.
+    """
+    while _scratch_paths:
+        Location(spark, _scratch_paths.pop()).remove()
+
+
 def pin(df: DataFrame, **figures: str) -> Pinned:
     """Materialize ``df`` and, in the same job, measure its size and the named SQL aggregates."""
     row_bytes = sql.add_up([_bytes_of(sql.name(field.name), field.dataType) for field in df.schema])

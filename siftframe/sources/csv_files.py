@@ -14,6 +14,7 @@ DIALECT = {
     "header": True,
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "encoding": "UTF-8",
@@ -62,6 +63,10 @@ class CsvCopy:
     def read(self) -> DataFrame:
         return read_csv(self._spark, self._folder.latest().path, self._schema)
 
+    def read_without_schema(self) -> DataFrame:
+        """The copy as another tool would see it, with types inferred from the text."""
+        return read_csv(self._spark, self._folder.latest().path)
+
     def load(self, build: Callable[[], DataFrame], cached: bool = False) -> DataFrame:
         """Read the copy, after building and saving it unless ``cached`` is set and a complete copy exists."""
         if not (cached and self._folder.exists()):

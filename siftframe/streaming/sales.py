@@ -48,6 +48,17 @@ QUALIFY row_number() OVER (PARTITION BY parcelid ORDER BY transactiondate DESC N
 """
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it. Needs the output mode 'update'.
+
+    A repeat may come at any distance, so there is no watermark and the state holds every distinct row.
+    ``dropDuplicates`` would send all copies of a row to one task; an aggregation merges them before the shuffle.
+    """
+    stamped = rows.selectExpr("*", "current_timestamp() AS _batch_time")
+    seen = aggregate(stamped, rows.columns, {"_is_new": "min(_batch_time) = max(_batch_time)"})
+    return seen.where("_is_new").drop("_is_new")
+
+
 def county_errors_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The number of sales and the sums of their errors per county and month."""
 
@@ -63,13 +74,11 @@ def track_county_errors(
 ) -> StreamingQuery:
     """Keep :func:`county_errors_table` up to date, counting a repeated row once.
 
-    A repeat may come at any distance, so there is no watermark and the state holds every distinct sale. It is keyed
-    by the whole row, and a batch is summed per parcel and month before it meets the parcels, so that a parcel with
-    very many sales overloads neither a state partition nor the join.
+    A batch is summed per parcel and month before it meets the parcels, so that a parcel with very many sales does
+    not overload the join.
     """
     spark = sales.sparkSession
-    # Adding zero turns a negative zero, which has other bytes in the state store, into zero.
-    distinct = derive(keep_complete(sales), {"logerror": "logerror + 0D"}).dropDuplicates()
+    distinct = first_sightings(keep_complete(sales))
 
     def with_counties(batch: DataFrame) -> DataFrame:
         monthly = derive(batch, {"sale_month": "trunc(transactiondate, 'MONTH')"})

@@ -49,7 +49,8 @@ def upsert_into(
         finally:
             batch.unpersist()
 
-    return writer(stream, progress, interval).foreachBatch(merge_with_state if has_state else merge).start()
+    updates = writer(stream, progress, interval).outputMode("update")
+    return updates.foreachBatch(merge_with_state if has_state else merge).start()
 
 
 def finish(*queries: StreamingQuery) -> None:

@@ -1,7 +1,7 @@
 """Repeated trimming, and the tables that the cleaning and profiling jobs save."""
 
 from siftframe.plans import homes, profiles, repairs
-from siftframe.plans.acquisition import ACQUIRE_PROPERTIES_SQL
+from siftframe.plans.acquisition import ACQUIRE_PROPERTIES_SQL, CACHED_PROPERTY_LOAD_SQL
 from siftframe.plans.inputs import PROPERTIES_SQL, SHOPPER_MEASURES, TAX_VALUE
 from tests.comparing import assert_same_rows
 
@@ -57,3 +57,11 @@ def test_profile_shoppers_saves_counts_of_all_rows(case):
     present = case.query("FROM shoppers")[SHOPPER_MEASURES].count()
     bins = case.saved(job, "shopper_profile", "histograms").groupby("measure").n.agg(["size", "sum"]).reset_index()
     assert_same_rows(bins, [(measure, 20, n) for measure, n in present.items() if n])
+
+
+def test_saved_copy_overview(case):
+    acquired = case.query(CACHED_PROPERTY_LOAD_SQL)
+    overview = case.run(profiles.saved_copy_overview).set_index("column_name")
+    assert overview.n_present.to_dict() == acquired.count().to_dict()
+    inferred = {"parcelid": "bigint", "logerror": "double", "transactiondate": "date", "hashottuborspa": "boolean"}
+    assert acquired.empty or overview.data_type[list(inferred)].to_dict() == inferred

@@ -2,6 +2,7 @@
 
 import datetime
 import shutil
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -62,6 +63,13 @@ def test_csv_keeps_every_value_but_empty_text(spark, tmp_path):
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
+def test_csv_keeps_every_short_mix_of_special_characters(spark, tmp_path):
+    texts = ["".join(mix) for n in range(1, 5) for mix in product('a,"\\\n\r\0 #', repeat=n)]
+    table = make_table(spark, first=texts, middle=texts, last=texts)
+    write_csv(table, str(tmp_path / "copy"))
+    assert_same_rows(read_csv(spark, str(tmp_path / "copy"), table.schema), table)
+
+
 def test_csv_columns_are_found_by_name_or_inferred(spark, tmp_path):
     path = tmp_path / "extract.csv"
     path.write_text(",b,a\n0,x,1\n1,y,2.5\n")
