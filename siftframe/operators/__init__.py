@@ -5,5 +5,5 @@ Shared conventions:
 - Missing means null or NaN. Zeros and empty text are values.
 - Columns are named by plain strings, which may hold dots or spaces. Names that start with ``_`` are reserved.
 - ``by`` names grouping columns. Rows whose group is missing are left out of grouped summaries.
-- No operator changes its input.
+- No operator changes its input. Many read it more than once, so it must give the same rows every time.
 """

@@ -30,28 +30,34 @@ COPIES_PER_BLOCK = 4096
 REPEATED_KEY = "The key does not tell the rows apart. Pass key=None for a table without a key."
 
 
-class Splits[V](NamedTuple):
-    train: V
-    validate: V
-    test: V
+class SplitSizes(NamedTuple):
+    train: int
+    validate: int
+    test: int
 
 
-def holdout_sizes(n: int, test: float = 0.2, validate: float = 0.3) -> Splits[int]:
+class Splits(NamedTuple):
+    train: DataFrame
+    validate: DataFrame
+    test: DataFrame
+
+
+def holdout_sizes(n: int, test: float = 0.2, validate: float = 0.3) -> SplitSizes:
     """Hold out a share for testing, then a share of the rest for validation, rounding up: 56/24/20 by default."""
     n_test = math.ceil(test * n)
     n_validate = math.ceil(validate * (n - n_test))
-    return Splits(n - n_test - n_validate, n_validate, n_test)
+    return SplitSizes(n - n_test - n_validate, n_validate, n_test)
 
 
-def train_share_sizes(n: int, keep: float = 0.8, train: float = 0.75) -> Splits[int]:
+def train_share_sizes(n: int, keep: float = 0.8, train: float = 0.75) -> SplitSizes:
     """Keep a share back from testing, then a share of that for training, rounding down: 60/20/20 by default."""
     n_kept = math.floor(keep * n)
     n_train = math.floor(train * n_kept)
-    return Splits(n_train, n_kept - n_train, n - n_kept)
+    return SplitSizes(n_train, n_kept - n_train, n - n_kept)
 
 
 def with_split(
-    df: DataFrame, key: Sequence[str] | None, sizes: Callable[[int], Splits[int]] = holdout_sizes, seed: int = 123
+    df: DataFrame, key: Sequence[str] | None, sizes: Callable[[int], SplitSizes] = holdout_sizes, seed: int = 123
 ) -> DataFrame:
     """Add the column ``split``: 'train', 'validate' or 'test', in the sizes that ``sizes`` gives for the row count.
 
@@ -74,7 +80,7 @@ def with_split(
     return drawn.selectExpr(*sql.names(df.columns), f"{split} AS {SPLIT}")
 
 
-def split_tables(df: DataFrame) -> Splits[DataFrame]:
+def split_tables(df: DataFrame) -> Splits:
     """The three sets of a table that has a ``split`` column, each without that column."""
     return Splits(*[df.where(f"{SPLIT} = '{name}'").drop(SPLIT) for name in Splits._fields])
 

@@ -14,7 +14,7 @@ from siftframe.operators.reshaping import derive, select_columns
 from siftframe.operators.scaling import Scaling
 from siftframe.operators.splitting import (
     SPLIT,
-    Splits,
+    SplitSizes,
     features_and_target,
     holdout_sizes,
     split_tables,
@@ -62,7 +62,7 @@ class Prepared:
         df: DataFrame,
         key: Sequence[str] | None,
         unscaled: Sequence[str],
-        sizes: Callable[[int], Splits[int]],
+        sizes: Callable[[int], SplitSizes],
         seed: int,
     ) -> "Prepared":
         """Split, then fit min-max scaling for all numeric columns but the ``unscaled`` ones."""

@@ -2,14 +2,18 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 12
 
+K = TypeVar("K")
+V = TypeVar("V")
 
-def together[K, V](spark: SparkSession, actions: Mapping[K, Callable[[], V]]) -> dict[K, V]:
+
+def together(spark: SparkSession, actions: Mapping[K, Callable[[], V]]) -> dict[K, V]:
     """Run every action in its own thread and return the results under the same keys.
 
     The threads inherit the caller's job group and scheduler pool. All actions finish before an error is raised.
