@@ -55,7 +55,7 @@ class CellIndex:
     - ``parts``, ``pivot`` and ``first_slot``: how the next pass divides it, with ``parts`` null if it is final;
     - ``wanted``: for quantiles, the sorted positions in the cell that they depend on, counted from 0 in the group.
 
-    For quantiles, the first table also has a struct ``_summary`` of the group: n, mean, std, min_value, max_value.
+    With ``moments``, the first table also has the struct ``_moments`` of the group: mean, std, min_value, max_value.
     """
 
     def __init__(
@@ -66,6 +66,7 @@ class CellIndex:
         points: Sequence[float] | None = None,
         out_of: int = 1,
         max_share: float | None = None,
+        moments: bool = False,
     ):
         """Count until no cell is crowded.
 
@@ -82,7 +83,7 @@ class CellIndex:
             self._capacity = f"greatest(_total * {sql.double(max_share)}, 1)"
 
         self.levels: list[Pinned] = []
-        self._add_level(self._count_groups() if points is None else self._count_and_summarize_groups())
+        self._add_level(self._count_groups_with_moments() if moments else self._count_groups())
         if points is not None and self.levels[0].figures["n_crowded"]:
             # Quantiles need only the few values in the kept cells, so the further passes read a copy of those.
             self.values = materialize(self.locate(self.values).where("_cell.low < _cell.high").drop("_cell"))
@@ -112,11 +113,11 @@ class CellIndex:
         return f"OVER (PARTITION BY {', '.join(sql.names(self.keys))})"
 
     def _count_groups(self) -> DataFrame:
-        slotted = self.values.where("_value IS NOT NULL").selectExpr("*", f"{LOGARITHMIC_SLOT} AS _slot")
+        slotted = self.values.selectExpr("*", f"{LOGARITHMIC_SLOT} AS _slot")
         counts = aggregate(slotted, [*self.keys, "_slot"], CELL_FIGURES)
         return counts.selectExpr("*", "0L AS _offset", f"sum(_n) {self._over_group} AS _total")
 
-    def _count_and_summarize_groups(self) -> DataFrame:
+    def _count_groups_with_moments(self) -> DataFrame:
         """Each group's moments are pooled from those of its cells, which saves a scan."""
         slotted = self.values.selectExpr("*", f"{LOGARITHMIC_SLOT} AS _slot")
         # Measuring from the slot's edge keeps the digits of a small spread among large values, such as ids.
@@ -131,8 +132,8 @@ class CellIndex:
         cell_from_mean = f"{SLOT_EDGE} - {mean} + try_divide(_shifted_sum, _n)"
         squares = f"sum(_n * (_variance + pow({cell_from_mean}, 2))) {group}"
         std = f"CASE WHEN _total < 2 THEN NULL WHEN _min = _max THEN 0D ELSE sqrt({squares} / (_total - 1)) END"
-        summary = f"struct(_total AS n, {mean} AS mean, {std} AS std, _min AS min_value, _max AS max_value)"
-        return counts.selectExpr("*", "0L AS _offset", f"{summary} AS _summary")
+        pooled = f"struct({mean} AS mean, {std} AS std, _min AS min_value, _max AS max_value)"
+        return counts.selectExpr("*", "0L AS _offset", f"{pooled} AS _moments")
 
     def _count_crowded_cells(self) -> DataFrame:
         crowded = self.locate(self.values).where("_cell.parts IS NOT NULL")
@@ -155,9 +156,9 @@ class CellIndex:
             cells = self._keep_wanted(cells)
             fields.append("_wanted AS wanted")
 
-        summary = ["_summary"] if "_summary" in counts.columns else []
+        moments = ["_moments"] if "_moments" in counts.columns else []
         level = pin(
-            cells.selectExpr(*sql.names(self.keys), "_slot", f"struct({', '.join(fields)}) AS _cell", *summary),
+            cells.selectExpr(*sql.names(self.keys), "_slot", f"struct({', '.join(fields)}) AS _cell", *moments),
             n_crowded="count(_cell.parts)",
             unsorted="collect_set(IF(_cell.parts IS NULL AND _cell.low < _cell.high, _measure, NULL))",
         )

@@ -27,7 +27,7 @@ def with_fences(quartiles: DataFrame, k: float = TUKEY_K) -> DataFrame:
 
 def fences(df: DataFrame, measures: Sequence[str], by: Sequence[str] = (), k: float = TUKEY_K) -> DataFrame:
     """n, the exact q1 and q3, iqr, lower_fence and upper_fence per group and measure."""
-    summary = summarize(df, measures, by, (0.25, 0.75))
+    summary = summarize(df, measures, by, (0.25, 0.75), moments=False)
     quartiles = summary.selectExpr(*sql.names(by), "measure", "n", "quantiles[0.25D] AS q1", "quantiles[0.75D] AS q3")
     return with_fences(quartiles, k)
 

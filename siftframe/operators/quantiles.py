@@ -28,34 +28,38 @@ def summarize(
     by: Sequence[str] = (),
     points: Sequence[float] = QUARTILES,
     out_of: int = 1,
+    moments: bool = True,
 ) -> DataFrame:
-    """One row per measure and group: n, mean, std (sample), min_value, max_value and ``quantiles``.
+    """One row per measure and group: n, the ``moments`` mean, std (sample), min_value and max_value, and quantiles.
 
     ``quantiles`` maps each of the ``points`` to the quantile ``point / out_of``. A group without values keeps its
     row, with n 0 and null statistics.
     """
-    if not all(0 <= point <= out_of for point in points):
-        raise ValueError(f"Quantile points must lie from 0 to {out_of}: {list(points)}")
-    index = CellIndex(df, measures, by, sorted(set(points)), out_of)
-    pieces = [index.levels[0].table.selectExpr(*sql.names(index.keys), "_summary"), *_values_at_positions(index)]
+    if not points or not all(0 <= point <= out_of for point in points):
+        raise ValueError(f"There must be quantile points, and they must lie from 0 to {out_of}: {list(points)}")
+    points = sorted(set(points))
+    index = CellIndex(df, measures, by, points, out_of, moments=moments)
+
+    whole_group = f"struct(_cell.total AS n{', _moments.*' if moments else ''}) AS _group"
+    pieces = [index.levels[0].table.selectExpr(*sql.names(index.keys), whole_group), *_values_at_positions(index)]
     if not by and index.levels[0].n_rows == 0:
         numbers = [{"_measure": number} for number in range(len(measures))]
         pieces.append(parameter_table(df.sparkSession, numbers, "_measure SMALLINT"))
     gathered = aggregate(
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), pieces),
         index.keys,
-        {"_summary": "first(_summary, true)", "_sorted": "map_from_entries(collect_list(_entry))"},
+        {"_group": "first(_group, true)", "_sorted": "map_from_entries(collect_list(_entry))"},
     )
 
-    point_array = sql.doubles(sorted(set(points)))
-    spot = quantile_position("_summary.n", "_point", out_of)
+    point_array = sql.doubles(points)
+    spot = quantile_position("_group.n", "_point", out_of)
     lower, upper = f"try_element_at(_sorted, floor({spot}))", f"try_element_at(_sorted, ceil({spot}))"
     interpolated = f"transform({point_array}, _point -> {lower} + ({upper} - {lower}) * ({spot} - floor({spot})))"
     return gathered.selectExpr(
         f"{sql.pick('_measure', measures)} AS measure",
         *sql.names(by),
-        "coalesce(_summary.n, 0) AS n",
-        *[f"_summary.{figure} AS {figure}" for figure in ("mean", "std", "min_value", "max_value")],
+        "coalesce(_group.n, 0) AS n",
+        *[f"_group.{figure} AS {figure}" for figure in ("mean", "std", "min_value", "max_value") if moments],
         f"map_from_arrays({point_array}, {interpolated}) AS quantiles",
     )
 
@@ -77,7 +81,7 @@ def quantiles(
     df: DataFrame, measures: Sequence[str], points: Sequence[float], by: Sequence[str] = (), out_of: int = 1
 ) -> DataFrame:
     """One row per group, measure and ``point``, with the count n and the quantile's ``value``."""
-    summary = summarize(df, measures, by, points, out_of)
+    summary = summarize(df, measures, by, points, out_of, moments=False)
     return summary.selectExpr(*sql.names(by), "measure", "n", "explode(quantiles) AS (point, value)")
 
 

@@ -6,14 +6,17 @@ import numpy as np
 
 N_STARTS = 12
 MAX_STEPS = 100
-SETTLED = 1e-6
+
+# A run ends when a step gains less than this share of its cost: early for comparing starts, late for the best one.
+ROUGH, FINE = 3e-4, 1e-7
 
 
 def starting_centers(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
     """The best of several greedy k-means++ starts (Arthur and Vassilvitskii, 2007), in ascending order."""
     random = np.random.default_rng([seed, k])
-    tries = [_settle(points, weights, _spread_out(points, weights, k, random)) for _ in range(N_STARTS)]
-    _, centers = min(tries, key=lambda attempt: attempt[0])
+    tries = [_settle(points, weights, _spread_out(points, weights, k, random), ROUGH) for _ in range(N_STARTS)]
+    _, best = min(tries, key=lambda attempt: attempt[0])
+    _, centers = _settle(points, weights, best, FINE)
     return centers[np.lexsort(centers.T[::-1])]
 
 
@@ -33,12 +36,12 @@ def _spread_out(points: np.ndarray, weights: np.ndarray, k: int, random: np.rand
     return points[chosen]
 
 
-def _settle(points: np.ndarray, weights: np.ndarray, centers: np.ndarray) -> tuple[float, np.ndarray]:
+def _settle(points: np.ndarray, weights: np.ndarray, centers: np.ndarray, min_gain: float) -> tuple[float, np.ndarray]:
     cost = math.inf
     for _ in range(MAX_STEPS):
         distances = _squared_distances(centers, points)
         cost, previous = weights @ distances.min(axis=0), cost
-        if cost >= previous * (1 - SETTLED):
+        if cost >= previous * (1 - min_gain):
             break
         nearest = distances.argmin(axis=0)
         mass = np.bincount(nearest, weights, len(centers))[:, None]

@@ -75,6 +75,13 @@ def spearman(x: pd.Series, y: pd.Series) -> tuple[int, float | None, float | Non
     return n, rho, student_two_sided(rho * math.sqrt((n - 2) / (1 - rho**2)), n - 2)
 
 
+def density_curve(values: np.ndarray) -> list[tuple[float, float]]:
+    """A hundred grid values with the sum of all Gaussian kernels at each."""
+    width = values.std(ddof=1) * len(values) ** -0.2
+    grid = np.linspace(values.min() - 2 * width, values.max() + 2 * width, 100)
+    return [(at, np.exp(-(((at - values) / width) ** 2) / 2).mean() / (width * math.sqrt(2 * math.pi))) for at in grid]
+
+
 def squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return ((points[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
 

@@ -3,7 +3,6 @@
 import math
 from itertools import combinations
 
-import numpy as np
 import pandas as pd
 
 from siftframe.plans import exploration, questions
@@ -145,11 +144,17 @@ def test_multivariate_report_saves_charts_of_the_same_rows(case):
     def saved(table: str) -> pd.DataFrame:
         return case.saved(exploration.multivariate_report, "multivariate_report", table)
 
-    homes = case.query(HOMES)
-    groups = homes.groupby(["error_class", homes.bathroomcnt > 4]).size()
-    assert len(saved("swarm_points")) == 3 * groups.clip(upper=200).sum()
+    homes = case.query(f"SELECT *, (bathroomcnt > 4)::INT AS many_bathrooms FROM ({HOMES})")
+    assert len(saved("swarm_points")) == 3 * homes.groupby(["error_class", "many_bathrooms"]).size().clip(0, 200).sum()
     assert saved("pair_counts").n.sum() == 6 * len(homes)
     assert saved("letter_values").query("depth == 1").n.sum() == 3 * len(homes)
+
+    long = homes.melt(["error_class", "many_bathrooms"], [AREA, LOT, TAX_VALUE], "measure")
     for table, keys in {"violins": ["error_class", "many_bathrooms"], "class_densities": ["error_class"]}.items():
-        for _, curve in saved(table).sort_values("grid_no").groupby(["measure", *keys]):
-            assert 0.9 < np.trapezoid(curve.density, curve.grid_value) < 1.1
+        expected = [
+            (*group, grid_no, *point)
+            for group, values in long.groupby(["measure", *keys]).value
+            if values.nunique() > 1
+            for grid_no, point in enumerate(brute_force.density_curve(values.to_numpy()))
+        ]
+        assert_same_rows(saved(table).drop(columns=["n", "bandwidth"]), expected)
