@@ -10,7 +10,7 @@ from siftframe.functions import sql
 from siftframe.operators.filters import keep_complete
 from siftframe.operators.joins import attach
 from siftframe.operators.outliers import TUKEY_K, with_fences
-from siftframe.operators.quantiles import DESCRIPTION, describe, summarize
+from siftframe.operators.quantiles import STATISTICS, describe, summarize
 from siftframe.operators.reshaping import aggregate, melt
 from siftframe.operators.sampling import sample_per_group
 from siftframe.runtime.workspace import materialize, pin
@@ -46,7 +46,8 @@ def boxes(df: DataFrame, measures: Sequence[str], by: Sequence[str] = (), k: flo
     )
     return described.table.join(extremes, keys, "left").selectExpr(
         *sql.names(keys),
-        *DESCRIPTION,
+        "n",
+        *STATISTICS,
         "whisker_low",
         "whisker_high",
         "coalesce(_n_low, 0) AS n_low_outliers",

@@ -3,8 +3,10 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from siftframe.functions import sql
+from siftframe.functions.literals import parameter_table
 from siftframe.operators.reshaping import aggregate, project
 
 
@@ -34,12 +36,18 @@ def means_by_group(df: DataFrame, group: str, means: Mapping[str, str]) -> DataF
     missing values. The overall row also covers rows without a group, and is there even for an empty table.
     """
     partial = {"_n": "count(*)"}
-    final = {"n": "coalesce(sum(_n), 0)"}
+    final = {"n": "sum(_n)"}
     for i, (column, mean) in enumerate(means.items()):
         partial |= {f"_sum{i}": f"sum({sql.number(df, column)})", f"_n{i}": f"count({sql.value(df, column)})"}
         final[mean] = f"try_divide(sum(_sum{i}), sum(_n{i}))"
     sums = aggregate(df.selectExpr("*", f"{sql.value(df, group)} AS _group"), ["_group"], partial)
 
-    groups = aggregate(sums, ["_group"], final).where("_group IS NOT NULL").selectExpr("false AS is_overall", "*")
-    overall = aggregate(sums, [], final).selectExpr("true AS is_overall", "*")
-    return groups.unionByName(overall, allowMissingColumns=True).withColumnRenamed("_group", group)
+    # A rollup of no rows has no total, so a blank row without a group is added.
+    padded = sums.unionByName(parameter_table(df.sparkSession, [{"_n": 0}], "_n BIGINT"), allowMissingColumns=True)
+    columns = [F.expr(f"{expression} AS {sql.name(name)}") for name, expression in final.items()]
+    return (
+        padded.rollup("_group")
+        .agg(F.expr("grouping(_group) = 1 AS is_overall"), *columns)
+        .where("is_overall OR _group IS NOT NULL")
+        .selectExpr("is_overall", f"_group AS {sql.name(group)}", *sql.names(final))
+    )

@@ -34,7 +34,10 @@ SUMMARY_POINTS_PER_CLUSTER = 16
 
 @dataclass(frozen=True)
 class Points:
-    """The distinct complete points of a table, stored as ``x0``, ``x1``, ... with the ``weight`` of their rows."""
+    """The distinct complete points of a table, stored as ``x0``, ``x1``, ... with the ``weight`` of their rows.
+
+    The coordinates are in the units of ``scaling``, and so are their ``mean`` and mean ``variance`` per feature.
+    """
 
     table: DataFrame
     n_distinct: int
@@ -54,12 +57,13 @@ class Points:
         )
         distinct, moments = found["distinct"], found["moments"]
         identity = {name: ColumnScale(0.0, 1.0, fit.min_value, fit.max_value) for name, fit in moments.items()}
-        scaling, in_space = (moments, identity) if standardize else (identity, moments)
+        # Standardised points have mean 0 and deviation 1; unscaled ones keep their own moments.
+        scaling, scaled_moments = (moments, identity) if standardize else (identity, moments)
 
         axes = {f"x{i}": sql.name(feature) for i, feature in enumerate(features)}
         table = project(Scaling(scaling).transform(distinct.table), {**axes, "weight": "_weight"})
-        mean = np.array([fit.offset or 0.0 for fit in in_space.values()])
-        variance = np.mean([fit.scale**2 * (fit.min_value != fit.max_value) for fit in in_space.values()])
+        mean = np.array([fit.offset or 0.0 for fit in scaled_moments.values()])
+        variance = np.mean([fit.scale**2 * (fit.min_value != fit.max_value) for fit in scaled_moments.values()])
         return cls(table, distinct.n_rows, Scaling(scaling), mean, float(variance))
 
     @property
@@ -98,7 +102,7 @@ def fit_kmeans(points: Points, ks: Sequence[int], seed: int = 0, tolerance: floa
         for k, step in _lloyd_step(points, moving).items():
             # The starts have seen only the summary, so every fit moves at least once on all points.
             has_settled = iteration > 1 and ((step.means - moving[k]) ** 2).sum() <= tolerance * points.variance
-            if (has_settled and step.sizes.all()) or points.n_distinct == 1 or iteration == MAX_ITERATIONS:
+            if (has_settled and step.sizes.all()) or iteration == MAX_ITERATIONS:
                 fitted[k] = Clusters(moving.pop(k), step.sizes, step.inertias, iteration)
             else:
                 moving[k] = step.means if step.sizes.all() else _refill_empty_cluster(points, step)

@@ -19,7 +19,7 @@ from siftframe.operators.cells import CellIndex, quantile_position
 from siftframe.operators.reshaping import aggregate
 
 QUARTILES = (0.25, 0.5, 0.75)
-DESCRIPTION = ("n", "mean", "std", "min_value", "q1", "median", "q3", "max_value")
+STATISTICS = ("mean", "std", "min_value", "q1", "median", "q3", "max_value")
 
 
 def summarize(
@@ -67,8 +67,8 @@ def summarize(
 def as_description(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Lay out a summary that includes the quartiles as :func:`describe` does."""
     quartiles = {name: f"quantiles[{sql.double(point)}]" for name, point in zip(("q1", "median", "q3"), QUARTILES)}
-    figures = [f"{quartiles.get(figure, figure)} AS {figure}" for figure in DESCRIPTION]
-    return summary.selectExpr(*sql.names(by), "measure", *figures)
+    figures = [f"{quartiles.get(figure, figure)} AS {figure}" for figure in STATISTICS]
+    return summary.selectExpr(*sql.names(by), "measure", "n", *figures)
 
 
 def describe(df: DataFrame, measures: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:

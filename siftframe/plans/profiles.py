@@ -17,7 +17,7 @@ from siftframe.operators.profiling import (
     value_counts,
     zeros_and_nulls,
 )
-from siftframe.operators.quantiles import describe
+from siftframe.operators.quantiles import STATISTICS, describe
 from siftframe.operators.reshaping import aggregate, derive
 from siftframe.plans.acquisition import (
     ACQUIRE_PROPERTIES_SQL,
@@ -101,9 +101,9 @@ def profile_shoppers(spark: SparkSession, data_dir: str, output_dir: str | None
         publish(spark, output_folder(spark, output_dir, "shopper_profile"), tables)
 
     measures = together(spark, {"boxes": lambda: boxes(shoppers, SHOPPER_MEASURES), "details": save_details})["boxes"]
-    missing = missing_by_column(shoppers.select(*SHOPPER_MEASURES)).withColumnRenamed("column_name", "measure")
-    profile = missing.select("measure", "n_present", "n_missing").join(measures.drop("n"), "measure")
-    return derive(profile, {"n_outliers": "n_low_outliers + n_high_outliers"}).drop("n_low_outliers", "n_high_outliers")
+    counts = ["n AS n_present", f"{shoppers.count()} - n AS n_missing"]
+    box = ["whisker_low", "whisker_high", "n_low_outliers + n_high_outliers AS n_outliers"]
+    return measures.selectExpr("measure", *counts, *STATISTICS, *box)
 
 
 PROFILE_SHOPPERS_SQL = f"""

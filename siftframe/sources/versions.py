@@ -106,4 +106,4 @@ def publish(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -
 def read_published(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, DataFrame]:
     """Tables from the latest version that :func:`publish` completed."""
     path = VersionedFolder(spark, folder).latest().path
-    return together(spark, {name: lambda name=name: spark.read.parquet(f"{path}/{name}") for name in names})
+    return together(spark, {name: partial(spark.read.parquet, f"{path}/{name}") for name in names})
