@@ -1 +1 @@
-"""Row-level expressions. All of them run inside the JVM; the library defines no Python UDF."""
+"""Row-level expressions. All of them run inside the JVM."""

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftframe.functions import sql
-from siftframe.functions.literals import nested_literal
 from siftframe.operators.filters import keep_complete
+from siftframe.operators.nearest import with_nearest, with_nearest_per_fit
 from siftframe.operators.reshaping import aggregate, derive, project
 from siftframe.operators.scaling import ColumnScale, Scaling
 from siftframe.operators.seeding import starting_centers
@@ -129,22 +129,6 @@ def refine_centers(points: Points, centers: np.ndarray, max_iterations: int = MA
     return Clusters(step.means, step.sizes, np.maximum(inertias, 0), iteration)
 
 
-def with_nearest(
-    df: DataFrame, point: Sequence[str], centers: Sequence[Sequence[str]], cluster: str, distance: str
-) -> DataFrame:
-    """Add the number of the nearest centre and the squared distance to it. All coordinates are SQL expressions."""
-    distances = [sql.add_up([f"({x} - {c}) * ({x} - {c})" for x, c in zip(point, center)]) for center in centers]
-    if not distances:
-        return derive(df, {distance: sql.double(None), cluster: "CAST(NULL AS INT)"})
-    smallest = derive(df, {distance: f"least({', '.join(distances)}, NULL)"})
-    cases = " ".join(f"WHEN {candidate} THEN {i}" for i, candidate in enumerate(distances))
-    return derive(smallest, {cluster: f"CASE {sql.name(distance)} {cases} END"})
-
-
-def as_constants(centers: np.ndarray) -> list[list[str]]:
-    return [[sql.double(coordinate) for coordinate in center] for center in centers]
-
-
 @dataclass(frozen=True)
 class _Step:
     """What one assignment found per cluster. Equal fingerprints mean equal sets of members."""
@@ -156,19 +140,9 @@ class _Step:
 
 
 def _lloyd_step(points: Points, fits: Mapping[int, np.ndarray]) -> dict[int, _Step]:
-    """Assign every point under every fit, in one scan that shuffles a row per cluster and task.
-
-    The centres enter as data rather than as constants in the expressions, so all iterations run the same compiled
-    code. A fit with fewer centres than the largest reads null for the others, which never win.
-    """
+    """Assign every point under every fit, in one scan that shuffles a row per cluster and task."""
     axes = points.axes
-    width, most = len(axes), max(len(centers) for centers in fits.values())
-    all_fits = nested_literal(
-        [{"fit": fit, "centers": centers.ravel().tolist()} for fit, centers in fits.items()],
-        "ARRAY<STRUCT<fit INT, centers ARRAY<DOUBLE>>>",
-    )
-    coordinates = [[f"get(centers, {i * width + axis})" for axis in range(width)] for i in range(most)]
-    assigned = with_nearest(points.table.select("*", F.inline(all_fits)), axes, coordinates, "cluster", "distance")
+    assigned = with_nearest_per_fit(points.table, axes, fits, "fit", "cluster", "distance")
     figures = {
         "size": "sum(weight)",
         "mean": f"array({', '.join(f'sum(weight * {axis}) / sum(weight)' for axis in axes)})",
@@ -189,7 +163,7 @@ def _lloyd_step(points: Points, fits: Mapping[int, np.ndarray]) -> dict[int, _St
 
 def _refill_empty_cluster(points: Points, step: _Step) -> np.ndarray:
     """Move one centre that lost all its members to the point that is served worst."""
-    assigned = with_nearest(points.table, points.axes, as_constants(step.means), "cluster", "distance")
+    assigned = with_nearest(points.table, points.axes, step.means, "cluster", "distance")
     centers = step.means.copy()
     centers[step.sizes.argmin()] = assigned.orderBy(F.desc("distance"), *points.axes).select(*points.axes).first()
     return centers

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from siftframe.functions import sql
 from siftframe.functions.literals import nested_literal, parameter_table
-from siftframe.operators.kmeans import Clusters, Points, as_constants, fit_kmeans, refine_centers, with_nearest
+from siftframe.operators.kmeans import Clusters, Points, fit_kmeans, refine_centers
+from siftframe.operators.nearest import with_nearest
 from siftframe.operators.scaling import Scaling
 
 CENTERS_SCHEMA = (
@@ -98,7 +99,7 @@ class Segmentation:
         This is a plain projection, so it serves streams as well as tables.
         """
         scaled = {feature: f"_scaled{i}" for i, feature in enumerate(self.features)}
-        point, centers = list(scaled.values()), as_constants(self.clusters.centers)
+        point, centers = list(scaled.values()), self.clusters.centers
         return with_nearest(self.scaling.transform(df, scaled), point, centers, cluster, distance).drop(*point)
 
     def center_of(self, cluster: str = "cluster") -> Column:

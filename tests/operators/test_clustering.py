@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from siftframe.operators import kmeans
+from siftframe.operators import kmeans, nearest
 from siftframe.operators.kmeans import Points, refine_centers
 from siftframe.operators.segmentation import Segmentation, elbow, elbow_curve
 from tests import brute_force
@@ -64,6 +64,17 @@ def test_refining_follows_lloyds_algorithm_step_by_step(spark, max_iterations):
     assert clusters.inertia == pytest.approx(((points - centers[members]) ** 2).sum())
 
 
+@pytest.mark.parametrize("max_sql_terms", [0, 99], ids=["numpy", "sql"])
+def test_both_ways_of_finding_the_nearest_centre_agree_on_ties_and_gaps(spark, monkeypatch, max_sql_terms):
+    monkeypatch.setattr(nearest, "MAX_SQL_TERMS", max_sql_terms)
+    table = make_table(spark, x=[1.0, -1.0, None], y=[0.0, 3.0, 1.0])
+    fits = {2: np.array([[2.0, 0], [0, 0]]), 1: np.array([[1.0, 1]])}
+    found = nearest.with_nearest(table, ["x", "y"], fits[2], "cluster", "distance")
+    assert_same_rows(found.drop("x", "y"), [(0, 1.0), (1, 10.0), (None, None)])
+    per_fit = nearest.with_nearest_per_fit(table.dropna(), ["x", "y"], fits, "fit", "cluster", "distance")
+    assert_same_rows(per_fit.drop("x", "y"), [(2, 0, 1.0), (2, 1, 10.0), (1, 0, 1.0), (1, 0, 8.0)])
+
+
 def test_a_saved_model_labels_like_the_fitted_one(spark):
     table = as_table(spark, np.random.default_rng(4).normal(size=(200, 2)))
     model = Segmentation.fit(table, ["f1", "f0"], 3)
