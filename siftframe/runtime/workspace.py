@@ -15,6 +15,7 @@ from siftframe.runtime.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BYTES_PER_FIELD = 8
+OBSERVATION_SECONDS = 60
 
 _choosing_folder = threading.Lock()
 _scratch_paths: list[str] = []
@@ -83,12 +84,22 @@ def pin(df: DataFrame, **figures: str) -> Pinned:
     """Materialize ``df`` and, in the same job, measure its size and the named SQL aggregates."""
     row_bytes = sql.add_up([_bytes_of(sql.name(field.name), field.dataType) for field in df.schema])
     aggregates = {"n_rows": "count(*)", "n_bytes": f"coalesce(sum({row_bytes}), 0)", **figures}
+    columns = [F.expr(f"{text} AS {name}") for name, text in aggregates.items()]
     observation = Observation()
-    table = materialize(df.observe(observation, *[F.expr(f"{text} AS {name}") for name, text in aggregates.items()]))
-    measured = dict(observation.get)
+    table = materialize(df.observe(observation, *columns))
+    measured = _wait_for(observation) or table.agg(*columns).first().asDict()
     return Pinned(table, measured.pop("n_rows"), measured.pop("n_bytes"), measured)
 
 
+def _wait_for(observation: Observation) -> dict[str, Any]:
+    """The observed figures, or none if they fail to arrive: they travel as an event, which a busy cluster may drop."""
+    measured: dict[str, Any] = {}
+    waiting = threading.Thread(target=lambda: measured.update(observation.get), daemon=True)
+    waiting.start()
+    waiting.join(OBSERVATION_SECONDS)
+    return dict(measured)
+
+
 def _bytes_of(value: str, data_type: T.DataType) -> str:
     """SQL for the approximate size of a value in memory."""
     match data_type:
