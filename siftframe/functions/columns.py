@@ -32,3 +32,12 @@ def columns_of_type(df: DataFrame, kind: type[T.DataType], exclude: Iterable[str
 def numeric_columns(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
     """The integer, floating-point and decimal columns. Booleans are not numeric."""
     return columns_of_type(df, T.NumericType, exclude)
+
+
+def spare_name(df: DataFrame, stem: str) -> str:
+    """A name for a helper column that ``df`` does not use, in any letter case."""
+    taken = {column.lower() for column in df.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name

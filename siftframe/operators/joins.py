@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftframe.functions import sql
-from siftframe.functions.columns import require_columns, type_of
+from siftframe.functions.columns import require_columns, spare_name, type_of
 from siftframe.operators.reshaping import derive, select_columns
 from siftframe.operators.sketches import branches
 from siftframe.runtime.limits import BROADCAST_BYTES
@@ -58,10 +58,10 @@ def salted_join(
         return rows.join(side, list(keys), how)
 
     is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})"
-    n_salts = salt_count(rows.sparkSession)
-    salted = rows.selectExpr("*", f"IF({is_hot}, {sql.salt(rows, n_salts)}, 0) AS _salt")
-    replicated = side.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {n_salts - 1}, 0))) AS _salt")
-    return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
+    n_salts, salt = salt_count(rows.sparkSession), spare_name(rows, "salt")
+    salted = rows.selectExpr("*", f"IF({is_hot}, {sql.salt(rows, n_salts)}, 0) AS {salt}")
+    replicated = side.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {n_salts - 1}, 0))) AS {salt}")
+    return salted.join(replicated, [*keys, salt], how).drop(salt)
 
 
 def add_lookups(df: DataFrame, lookups: Mapping[str, DataFrame], keys_from: DataFrame | None = None) -> DataFrame:
