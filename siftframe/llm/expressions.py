@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftframe.functions import sql
+from siftframe.functions.columns import spare_name
 
 # The characters that separate words: the space, and tab to carriage return.
 SPACES = r"\x20\x09-\x0D"
@@ -30,7 +31,7 @@ def row_key(doc_id: str, *columns: str) -> str:
     return f"concat_ws(':', {sql.name(doc_id)}, hex(xxhash64({hashed})))"
 
 
-def let(body: str, **values: str) -> str:
+def let(body: str, /, **values: str) -> str:
     """Evaluate each value once, under its name, and then ``body``. A value may use the names before it.
 
     Spark would otherwise repeat an expression for every mention, and inside a lambda for every array element.
@@ -40,15 +41,6 @@ def let(body: str, **values: str) -> str:
     return body
 
 
-def spare_name(df: DataFrame, stem: str) -> str:
-    """A name for a helper column that ``df`` does not use, in any letter case."""
-    taken = {column.lower() for column in df.columns}
-    name = f"_{stem}"
-    while name in taken:
-        name += "_"
-    return name
-
-
 def with_costly(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add or replace a column that is computed once per row, however often later steps read or filter it.
 

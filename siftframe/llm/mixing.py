@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftframe.functions import sql
+from siftframe.functions.columns import spare_name
 from siftframe.functions.literals import parameter_table
-from siftframe.llm.expressions import content, row_key, spare_name, words
+from siftframe.llm.expressions import content, row_key, words
 from siftframe.runtime.limits import Limit
 from siftframe.runtime.workspace import materialize
 

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftframe.functions import sql
-from siftframe.llm.expressions import SPACES, content, let, matches, spare_name, with_costly
+from siftframe.functions.columns import spare_name
+from siftframe.llm.expressions import SPACES, content, let, matches, with_costly
 
 # A paragraph runs from the first character of a line that is not white space to the end of that line.
 PARAGRAPH = rf"[^{SPACES}][^\r\n]*"

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftframe.functions import sql
-from siftframe.llm.expressions import let, matches, spare_name, with_costly
+from siftframe.functions.columns import spare_name
+from siftframe.llm.expressions import let, matches, with_costly
 from siftframe.llm.feistel import permute
 from siftframe.llm.identifiers import IDENTIFIERS, Identifier
 

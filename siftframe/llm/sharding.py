@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftframe.functions import sql
+from siftframe.functions.columns import spare_name
 from siftframe.functions.literals import nested_literal
-from siftframe.llm.expressions import content, spare_name
+from siftframe.llm.expressions import content
 from siftframe.runtime.sizes import shuffle_partitions
 from siftframe.runtime.workspace import pin
 

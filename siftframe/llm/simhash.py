@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftframe.functions import sql
+from siftframe.functions.columns import spare_name
 from siftframe.functions.literals import nested_literal
 from siftframe.llm.batches import Words, ranges, slices
 from siftframe.llm.bit_planes import BITS, spanning_links
 from siftframe.llm.components import connected_components
-from siftframe.llm.expressions import content, row_key, spare_name
+from siftframe.llm.expressions import content, row_key
 from siftframe.operators.joins import attach, join_to_unique
 from siftframe.runtime.sizes import shuffle_partitions
 from siftframe.runtime.workspace import materialize, pin

@@ -13,8 +13,9 @@ import tokenizers
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftframe.functions.columns import spare_name
 from siftframe.functions.literals import parameter_table
-from siftframe.llm.expressions import content, spare_name
+from siftframe.llm.expressions import content
 from siftframe.operators.joins import join_to_unique
 from siftframe.runtime.files import Location
 from siftframe.runtime.workspace import materialize, pin

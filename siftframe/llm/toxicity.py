@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftframe.functions import sql
+from siftframe.functions.columns import spare_name
 from siftframe.llm.batches import offsets_of, slices
-from siftframe.llm.expressions import content, spare_name, with_costly, with_fields
+from siftframe.llm.expressions import content, with_costly, with_fields
 from siftframe.llm.grammar import BREAK, INSULT, OTHER, VIOLENCE, abuse_grammar
 from siftframe.llm.lexicon import ENGLISH, STEM_LENGTHS, STEM_MARK, Lexicon, learn_insults, tokens
 from siftframe.runtime.workspace import materialize
