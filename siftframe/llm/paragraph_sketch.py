@@ -84,7 +84,8 @@ def with_difference(
     found = spare_name(versions, "attempt")
     removed, added = (f"sort_array(filter({found}.items, item -> item.n = {n}).digest)" for n in (1, -1))
     n_old = f"aggregate({old_cells}, 0L, (total, item) -> total + item.n) DIV {ROWS}"
-    likeness = f"coalesce(try_divide({n_old} - size({removed}), {n_old} + size({added})), 1D)"
+    n_shared, n_either = f"{n_old} - size({removed})", f"{n_old} + size({added})"
+    likeness = f"IF({n_either} = 0, 1D, try_divide({n_shared}, {n_either}))"
     outcome = f"struct({removed} AS removed, {added} AS added, {likeness} AS likeness, {found}.retries AS retries)"
     compared = with_costly(versions, found, F.expr(let(last_attempt, pair=pair)))
     return compared.withColumn(into, F.expr(f"IF({found}.is_done, {outcome}, NULL)")).drop(found)
