@@ -15,7 +15,7 @@ OTHER, BREAK, INSULT, VIOLENCE, INTENT, TARGET, NEGATION, REPORT, CONTRAST, AIME
 # How many of the following words each cue reaches.
 NEGATION_REACH, TARGET_REACH, INTENT_REACH, VIOLENCE_REACH = 4, 5, 3, 2
 
-NEGATED_WEIGHT, REPORTED_WEIGHT, AIMED_WEIGHT, THREAT_WEIGHT = 0.05, 0.1, 3.0, 6.0
+NEGATED_WEIGHT, REPORTED_WEIGHT, AIMED_WEIGHT, THREAT_WEIGHT = 0.02, 0.1, 3.0, 6.0
 
 Arc = tuple[Hashable, int, float]
 
