@@ -114,12 +114,12 @@ IBAN = Identifier(
     ),
 )
 
-# The first digit, which tells the network, stays, and the Luhn digit is computed anew.
+# The first digit tells the network and stays; 0 and 1 begin ids and timestamps. The Luhn digit is computed anew.
 CARD = Identifier(
     "card",
     r"(?<!\d\.)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})",
     parts={"digits": _numbers(r"\d"), "payload": "slice(digits, 1, size(digits) - 1)"},
-    is_valid=f"digits[0] IN (2, 3, 4, 5, 6) AND {_luhn_digit('payload')} = element_at(digits, -1)",
+    is_valid=f"digits[0] >= 2 AND {_luhn_digit('payload')} = element_at(digits, -1)",
     fields="slice(payload, 2, size(payload))",
     radices="array_repeat(10, size(payload) - 1)",
     pseudonym=let(
@@ -139,14 +139,17 @@ SOCIAL_SECURITY = Identifier(
     pseudonym="format_string('%03d-%02d-%04d', moved[0] + IF(moved[0] >= 665, 2, 1), moved[2] + 1, moved[1] + 1)",
 )
 
-# Area code and exchange start with 2 to 9.
+# Area code and exchange start with 2 to 9. After +1 a number counts anyway, and a start with 0 or 1 stays 0 or 1.
 NORTH_AMERICAN_PHONE = Identifier(
     "phone",
     r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}|\(\d{3}\)\s?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}",
-    parts={"digits": _numbers(r"\d"), "lowest": "array(2, 0, 0, 2, 0, 0, 0, 0, 0, 0)"},
-    is_valid="element_at(digits, -10) >= 2 AND element_at(digits, -7) >= 2",
+    parts={
+        "digits": _numbers(r"\d"),
+        "lowest": "transform(slice(digits, -10, 10), (digit, at) -> IF(at IN (0, 3) AND digit >= 2, 2, 0))",
+    },
+    is_valid="startswith(found, '+') OR lowest[0] + lowest[3] = 4",
     fields="zip_with(slice(digits, -10, 10), lowest, (digit, low) -> digit - low)",
-    radices="transform(lowest, low -> 10 - low)",
+    radices="transform(lowest, (low, at) -> IF(at IN (0, 3) AND low = 0, 2, 10 - low))",
     pseudonym=_refill(
         r"\d", "concat(slice(digits, 1, size(digits) - 10), zip_with(moved, lowest, (field, low) -> field + low))"
     ),
