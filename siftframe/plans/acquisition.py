@@ -1,21 +1,24 @@
 """Build the wide table of sold properties from the star schema, save it, and keep it up to date."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from siftframe.functions import sql
 from siftframe.operators.cleaning import nan_to_null
 from siftframe.operators.filters import keep_complete
 from siftframe.operators.grouping import last_row_per_key, latest_date_per_key
 from siftframe.operators.joins import add_lookups, join_to_unique
 from siftframe.operators.reshaping import aggregate, select_columns
 from siftframe.plans.inputs import HISTORY_END, PROPERTIES, PROPERTIES_SQL, SALE_KEY, SALES, SALES_SQL, load_sales
+from siftframe.runtime.concurrency import together
 from siftframe.runtime.sizes import spread
-from siftframe.runtime.workspace import output_folder
+from siftframe.runtime.workspace import materialize, output_folder
 from siftframe.sources import schemas
 from siftframe.sources.catalog import load_tables
 from siftframe.sources.csv_files import CsvCopy
-from siftframe.sources.keyed_table import KeyedTable
+from siftframe.sources.keyed_table import DeliveryId, KeyedTable
 
 SOURCE_TABLES = [PROPERTIES, SALES, *schemas.LOOKUPS]
 LOOKUP_IDS = {f"{name}id": name for name in schemas.LOOKUPS}
@@ -33,22 +36,25 @@ def last_sale_of_year(sales: DataFrame, year: int) -> DataFrame:
     return last_row_per_key(in_year, ["parcelid"], ["transactiondate", "logerror"])
 
 
-def join_sources(tables: Mapping[str, DataFrame], sales: DataFrame | None = None) -> DataFrame:
+def join_sources(tables: Mapping[str, DataFrame], one_sale_each: DataFrame | None = None) -> DataFrame:
     """Each sale with its property and the descriptions from all lookups.
 
-    ``tables`` holds the nine source tables by name, from files or from a database. ``sales`` chooses the sales,
-    by default with :func:`reduce_sales`. The lookups come last, so their text is never shuffled.
+    ``tables`` holds the nine source tables by name, from files or from a database. The sales are those of
+    :func:`reduce_sales`, among which a parcel may be hot, or else ``one_sale_each``, which has no parcel twice. The
+    lookups come last, so their text is never shuffled.
     """
-    sales = reduce_sales(tables[SALES]) if sales is None else sales
-    sold = join_to_unique(sales, tables[PROPERTIES], ["parcelid"], keys_from=tables[SALES])
+    if one_sale_each is None:
+        sold = join_to_unique(reduce_sales(tables[SALES]), tables[PROPERTIES], ["parcelid"], keys_from=tables[SALES])
+    else:
+        sold = one_sale_each.join(tables[PROPERTIES], "parcelid")
     lookups = {column: tables[name] for column, name in LOOKUP_IDS.items()}
     described = add_lookups(spread(sold, tables[PROPERTIES]), lookups, keys_from=tables[PROPERTIES])
     return nan_to_null(select_columns(described, schemas.WIDE_PROPERTIES.names))
 
 
-def assemble_properties(tables: Mapping[str, DataFrame], sales: DataFrame | None = None) -> DataFrame:
+def assemble_properties(tables: Mapping[str, DataFrame], one_sale_each: DataFrame | None = None) -> DataFrame:
     """:func:`join_sources` for the properties that have both coordinates."""
-    return join_sources({**tables, PROPERTIES: keep_complete(tables[PROPERTIES], COORDINATES)}, sales)
+    return join_sources({**tables, PROPERTIES: keep_complete(tables[PROPERTIES], COORDINATES)}, one_sale_each)
 
 
 def saved_properties(spark: SparkSession, output_dir: str | None) -> CsvCopy:
@@ -83,9 +89,10 @@ IS_LOCATED_SQL = " AND ".join(f"{coordinate} IS NOT NULL" for coordinate in COOR
 def acquire_properties(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the wide table of sold, located properties, and replace its saved CSV copy.
 
-    There is one row per parcel and distinct error, so a parcel that was sold twice appears twice.
+    There is one row per parcel and distinct error, so a parcel that was sold twice appears twice. The join runs
+    once and is stored; the result reads that, since the CSV cannot tell empty text from null.
     """
-    properties = assemble_properties(load_tables(spark, data_dir, SOURCE_TABLES))
+    properties = materialize(assemble_properties(load_tables(spark, data_dir, SOURCE_TABLES)))
     saved_properties(spark, output_dir).save(properties)
     return properties
 
@@ -131,26 +138,35 @@ def saved_sales(spark: SparkSession, output_dir: str | None) -> KeyedTable:
     return KeyedTable(spark, output_folder(spark, output_dir, "acquired_sales"), schemas.SALES.toDDL(), reduce_sales)
 
 
-def merge_delivery(table: KeyedTable, delivery: DataFrame, delivery_no: int) -> DataFrame:
-    """Upsert a delivery of sales, and return the table with what that delivery did to each key in ``outcome``."""
-    table.upsert(delivery, delivery_no)
-    before = table.read_before(delivery_no).selectExpr("*", "true AS is_old")
-    after = table.read_before(delivery_no + 1).selectExpr("*", "false AS is_old")
-    old_date, new_date = "max(IF(is_old, transactiondate, NULL))", "max(IF(is_old, NULL, transactiondate))"
-    outcome = f"IF(bool_or(is_old), IF({old_date} <=> {new_date}, 'unchanged', 'updated'), 'inserted')"
-    return aggregate(before.unionByName(after), SALE_KEY, {"transactiondate": new_date, "outcome": outcome})
+def merge_delivery(table: KeyedTable, delivery: DataFrame, delivery_id: DeliveryId) -> DataFrame:
+    """Upsert a delivery of sales, and return the table with what it adds to all other deliveries in ``outcome``."""
+    table.upsert(delivery, delivery_id)
+    others, own = table.read_apart(delivery_id)
+    rows = others.selectExpr("*", "true AS is_old").unionByName(own.selectExpr("*", "false AS is_old"))
+    old_date, date = "max(IF(is_old, transactiondate, NULL))", "max(transactiondate)"
+    outcome = f"IF(bool_or(is_old), IF({old_date} <=> {date}, 'unchanged', 'updated'), 'inserted')"
+    return aggregate(rows, SALE_KEY, {"transactiondate": date, "outcome": outcome})
+
+
+def content_id(rows: DataFrame) -> str:
+    """A name for a delivery that changes with its rows, but not with their order or their files."""
+    checksum = f"sum(CAST({sql.draw(rows, rows.columns, seed=0)} AS DECIMAL(28, 0)))"
+    return rows.selectExpr(f"concat_ws(':', count(*), {checksum})").first()[0]
 
 
 def refresh_acquired_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the reduced sales of the first half year, then merge all other sales into them as a second delivery.
 
-    Each key of the merged table is 'inserted', 'updated' or 'unchanged'. A rerun completes an interrupted merge.
+    Each key of the merged table is 'inserted', 'updated' or 'unchanged'. Deliveries are known by their content, so a
+    rerun completes an interrupted merge, skips what it has merged, and takes in any sales that have come since.
     """
     sales = load_sales(spark, data_dir)
-    table = saved_sales(spark, output_dir)
-    table.upsert(sales.where(f"transactiondate < DATE '{HISTORY_END}'"), delivery_no=0)
+    history = sales.where(f"transactiondate < DATE '{HISTORY_END}'")
     later = sales.where(f"transactiondate >= DATE '{HISTORY_END}' OR transactiondate IS NULL")
-    return merge_delivery(table, later, delivery_no=1)
+    ids = together(spark, {"history": partial(content_id, history), "later": partial(content_id, later)})
+    table = saved_sales(spark, output_dir)
+    table.upsert(history, ids["history"])
+    return merge_delivery(table, later, ids["later"])
 
 
 REFRESH_ACQUIRED_SALES_SQL = f"""

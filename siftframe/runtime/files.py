@@ -7,6 +7,7 @@ class Location:
     """A file or folder, reached through the Hadoop file system of the session."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -21,6 +22,21 @@ class Location:
         """Create an empty file. Fails if the file is already there."""
         self._file_system.create(self._path, False).close()
 
+    def write_text(self, text: str) -> None:
+        """Create a small file. Fails if the file is already there."""
+        stream = self._file_system.create(self._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self) -> str:
+        stream = self._file_system.open(self._path)
+        try:
+            return bytes(self._jvm.org.apache.hadoop.io.IOUtils.readFullyToByteArray(stream)).decode()
+        finally:
+            stream.close()
+
     def remove(self) -> None:
         """Remove a folder with its content. Only for folders that this application made itself."""
         self._file_system.delete(self._path, True)

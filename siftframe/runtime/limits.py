@@ -24,3 +24,6 @@ SORT_ROWS = Limit("spark.siftframe.sortRows", 128 * 1024)
 
 # The most levels that may become columns of a table or of a dense grid. More raise an error; none is ever dropped.
 MAX_LEVELS = Limit("spark.siftframe.maxLevels", 10_000)
+
+# The most bytes of source files in one batch of a stream.
+BATCH_BYTES = Limit("spark.siftframe.batchBytes", 8 * 1024**3)

@@ -3,6 +3,7 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -12,6 +13,7 @@ from pyspark.sql import types as T
 
 from siftframe.functions import sql
 from siftframe.runtime.files import Location
+from siftframe.runtime.sizes import shuffle_partitions
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BYTES_PER_FIELD = 8
@@ -57,18 +59,27 @@ class Pinned:
     figures: dict[str, Any]
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once and return a scan of the result.
 
     The copy is Parquet in the shared folder, so later passes prune columns, skip row groups and survive the loss of
-    an executor. It is removed when the application ends, or earlier by :func:`release_scratch`.
+    an executor. It is removed when the application ends, or earlier by :func:`release_scratch`. Each value of the
+    ``partition_by`` columns, which come last in the result, gets files of its own, so a filter reads only those.
     """
-    spark = df.sparkSession
-    path = new_folder(spark, "scratch")
-    df.write.parquet(path)
-    Location(spark, path).remove_at_exit()
-    _scratch_paths.append(path)
-    return spark.read.schema(df.schema).parquet(path)
+    path = _write_scratch(df.sparkSession, lambda path: df.write.parquet(path, partitionBy=list(partition_by) or None))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize_bucketed(df: DataFrame, key: str) -> DataFrame:
+    """Like :func:`materialize`, in buckets by ``key``, so that no later join on that key shuffles this table."""
+    spark, n_buckets = df.sparkSession, shuffle_partitions(df.sparkSession)
+    name = f"siftframe_scratch_{uuid.uuid4().hex}"
+    writer = df.repartition(n_buckets, sql.name(key)).write.format("parquet").bucketBy(n_buckets, key).sortBy(key)
+    _write_scratch(spark, lambda path: writer.saveAsTable(name, path=path))
+    # Only a catalog table can have buckets. Once resolved, its scan keeps them and no longer needs the entry.
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
 
 
 def release_scratch(spark: SparkSession) -> None:
@@ -91,6 +102,14 @@ def pin(df: DataFrame, **figures: str) -> Pinned:
     return Pinned(table, measured.pop("n_rows"), measured.pop("n_bytes"), measured)
 
 
+def _write_scratch(spark: SparkSession, write: Callable[[str], object]) -> str:
+    path = new_folder(spark, "scratch")
+    write(path)
+    Location(spark, path).remove_at_exit()
+    _scratch_paths.append(path)
+    return path
+
+
 def _wait_for(observation: Observation) -> dict[str, Any]:
     """The observed figures, or none if they fail to arrive: they travel as an event, which a busy cluster may drop."""
     measured: dict[str, Any] = {}

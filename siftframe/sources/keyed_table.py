@@ -1,19 +1,26 @@
-"""A saved table with one row per key that takes numbered deliveries."""
+"""A saved table with one row per key that takes named deliveries, in any order and each at most once."""
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from siftframe.functions.literals import parameter_table
+from siftframe.runtime.files import Location
 from siftframe.sources.versions import Version, VersionedFolder
 
+# Every saved piece lists the deliveries that it holds in this file.
+DELIVERIES = "_DELIVERIES"
+
+DeliveryId = int | str
+
 
 class KeyedTable:
     """An upsert writes only the delivery, and a read folds the deliveries together with ``merge``.
 
     ``merge`` reduces any rows of the table's ``schema`` to one row per key, for instance by taking a maximum or a
     sum. The cost of an upsert thus follows the size of the delivery rather than of the table. Once ``max_pieces``
-    have gathered, they are folded into one.
+    have gathered, they are folded into one before the next is added.
     """
 
     def __init__(
@@ -30,26 +37,39 @@ class KeyedTable:
         self._merge = merge
         self._max_pieces = max_pieces
 
-    def upsert(self, rows: DataFrame, delivery_no: int) -> bool:
-        """Merge a delivery, all or nothing. Returns False, and reads no row, if the table already holds it."""
+    def upsert(self, rows: DataFrame, delivery_id: DeliveryId) -> bool:
+        """Merge a delivery, all or nothing. Returns False, and reads no row, if that very id was merged before."""
         pieces = self._folder.live()
-        if pieces and pieces[-1].number >= delivery_no:
+        merged = [known for piece in pieces for known in self._deliveries(piece)]
+        if delivery_id in merged:
             return False
-        pieces.append(self._folder.add(self._merge(rows).write.parquet, delivery_no, is_full=not pieces))
         if len(pieces) >= self._max_pieces:
-            self._folder.add(self._read(pieces).write.parquet, delivery_no)
+            self._add(self._merge(self._scan(pieces)), merged, pieces[-1].number, is_full=True)
+        self._add(self._merge(rows), [delivery_id], None, is_full=not pieces)
         return True
 
     def read(self) -> DataFrame:
         """The current rows. Later upserts do not change what the returned DataFrame reads."""
-        return self._read(self._folder.live())
+        pieces = self._folder.live()
+        return self._merge(self._scan(pieces)) if len(pieces) > 1 else self._scan(pieces)
+
+    def read_apart(self, delivery_id: DeliveryId) -> tuple[DataFrame, DataFrame]:
+        """The unmerged rows of all other deliveries, and those of this one. Once folded in, it is among the others."""
+        pieces = self._folder.live()
+        own = [piece for piece in pieces if self._deliveries(piece) == [delivery_id]]
+        return self._scan([piece for piece in pieces if piece not in own]), self._scan(own)
+
+    def _add(self, rows: DataFrame, deliveries: Sequence[DeliveryId], number: int | None, is_full: bool) -> None:
+        def write(path: str) -> None:
+            rows.write.parquet(path)
+            Location(self._spark, f"{path}/{DELIVERIES}").write_text(json.dumps(deliveries))
+
+        self._folder.add(write, number, is_full)
 
-    def read_before(self, delivery_no: int) -> DataFrame:
-        """The rows as they were before a delivery, for as long as the superseded versions are kept."""
-        return self._read(self._folder.live(before=delivery_no))
+    def _deliveries(self, piece: Version) -> list[DeliveryId]:
+        return json.loads(Location(self._spark, f"{piece.path}/{DELIVERIES}").read_text())
 
-    def _read(self, pieces: Sequence[Version]) -> DataFrame:
+    def _scan(self, pieces: Sequence[Version]) -> DataFrame:
         if not pieces:
             return parameter_table(self._spark, [], self._schema)
-        rows = self._spark.read.schema(self._schema).parquet(*[piece.path for piece in pieces])
-        return rows if len(pieces) == 1 else self._merge(rows)
+        return self._spark.read.schema(self._schema).parquet(*[piece.path for piece in pieces])

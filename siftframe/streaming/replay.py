@@ -1,25 +1,64 @@
 """Feed a stored table to a stream, to backfill it or to try it out."""
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from siftframe.runtime.concurrency import together
+from siftframe.runtime.limits import BATCH_BYTES
+from siftframe.runtime.sizes import estimated_bytes
 from siftframe.sources.catalog import as_declared, read_dataset, table_path
 from siftframe.sources.versions import VersionedFolder
 
+# By default a file stream skips a new file whose time stamp is a week older than the newest it has seen.
+ANY_FILE_AGE = "36500d"
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, folder: str, n_batches: int = 3) -> DataFrame:
-    """A data set as a stream of about ``n_batches`` batches, held to its declared schema, with its rows unchanged.
 
-    A file stream takes whole files, so a table of many files is read where it lies. One with too few files is first
-    copied in pieces under ``folder``, where a restart finds them again.
+class ChangedSourceError(RuntimeError):
+    """A file that a stream has taken in was changed or removed, so its results can no longer be kept right."""
+
+
+def replay_table(spark: SparkSession, data_dir: str, name: str, folder: str, min_batches: int = 3) -> DataFrame:
+    """A data set as a stream, held to its declared schema, with its rows unchanged.
+
+    A batch has at most ``spark.siftframe.batchBytes`` or one file, and there are about ``min_batches`` at least. A
+    file stream takes whole files, so a table that starts out with fewer is copied in pieces under ``folder``. Every
+    start takes in the files that have come since the last one, and raises an error if an earlier one has changed.
     """
-    stored = read_dataset(spark, data_dir, name)
-    pieces = VersionedFolder(spark, f"{folder}/arrivals")
-    if not pieces.exists() and len(stored.inputFiles()) < n_batches:
-        pieces.add(stored.write.option("maxRecordsPerFile", math.ceil(stored.count() / n_batches)).parquet)
-    path = pieces.latest().path if pieces.exists() else table_path(spark, data_dir, name)
-
-    n_files = len(spark.read.schema(stored.schema).parquet(path).inputFiles())
-    reader = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", max(n_files // n_batches, 1))
+    stored, path = read_dataset(spark, data_dir, name), table_path(spark, data_dir, name)
+    copies = VersionedFolder(spark, f"{folder}/arrivals")
+    is_copied = copies.exists() or len(stored.inputFiles()) < min_batches
+    in_place = VersionedFolder(spark, f"{folder}/source_files")
+    new_files = _new_files(spark, path, [version.path for version in [*copies.versions(), *in_place.versions()]])
+
+    def copy_to(version: str) -> None:
+        rows = spark.read.schema(stored.schema).parquet(*[row.path for row in new_files.select("path").collect()])
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / min_batches)).parquet(f"{version}/rows")
+
+    def take_in(version: str) -> None:
+        writes = {"files": partial(new_files.write.parquet, f"{version}/files")}
+        together(spark, writes | ({"rows": partial(copy_to, version)} if is_copied else {}))
+
+    if new_files is not None:
+        (copies if is_copied else in_place).add(take_in)
+    if is_copied:
+        complete = ",".join(version.path.rsplit("/", 1)[-1] for version in copies.versions())
+        path = f"{copies.path}/{{{complete}}}/rows"
+
+    n_bytes = estimated_bytes(spark.read.schema(stored.schema).parquet(path))
+    batch_bytes = max(min(n_bytes // min_batches, BATCH_BYTES.get(spark)), 1)
+    reader = spark.readStream.schema(stored.schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE)
     return as_declared(reader.parquet(path), name)
+
+
+def _new_files(spark: SparkSession, path: str, records: list[str]) -> DataFrame | None:
+    """The path, size and time of the table's files that no record lists, or None if there are none."""
+    present = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+    if not records:
+        return present
+    recorded = spark.read.schema(present.schema).parquet(*[f"{record}/files" for record in records])
+    if changed := recorded.subtract(present).first():
+        raise ChangedSourceError(f"{changed.path} was changed or removed after it was read; use a new output folder.")
+    added = present.subtract(recorded)
+    return None if added.isEmpty() else added

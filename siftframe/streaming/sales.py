@@ -10,7 +10,7 @@ from siftframe.operators.grouping import last_row_per_key
 from siftframe.operators.outliers import fences
 from siftframe.operators.reshaping import aggregate, derive
 from siftframe.plans.inputs import HISTORY_END, SALES, SALES_SQL, load_properties, load_sales
-from siftframe.runtime.workspace import output_folder
+from siftframe.runtime.workspace import materialize_bucketed, output_folder
 from siftframe.sources.keyed_table import KeyedTable
 from siftframe.sources.versions import VersionedFolder, publish, read_published
 from siftframe.streaming.replay import replay_table
@@ -75,19 +75,22 @@ def track_county_errors(
     """Keep :func:`county_errors_table` up to date, counting a repeated row once.
 
     A batch is summed per parcel and month before it meets the parcels, so that a parcel with very many sales does
-    not overload the join.
+    not overload the join. The parcels' counties are stored once, in buckets, so no batch shuffles them.
     """
     spark = sales.sparkSession
     distinct = first_sightings(keep_complete(sales))
+    counties = materialize_bucketed(properties.select("parcelid", "fips"), "parcelid")
 
-    def with_counties(batch: DataFrame) -> DataFrame:
+    def per_parcel(batch: DataFrame) -> DataFrame:
         monthly = derive(batch, {"sale_month": "trunc(transactiondate, 'MONTH')"})
-        per_parcel = aggregate(monthly, ["parcelid", "sale_month"], ERROR_SUMS)
-        return per_parcel.join(properties.select("parcelid", "fips"), "parcelid")
+        return aggregate(monthly, ["parcelid", "sale_month"], ERROR_SUMS)
+
+    def with_counties(sums: DataFrame) -> DataFrame:
+        return sums.join(counties, "parcelid")
 
     table = county_errors_table(spark, folder)
     with state_on_disk(spark):
-        return upsert_into(distinct, table, f"{folder}/progress", with_counties, interval, has_state=True)
+        return upsert_into(distinct, table, f"{folder}/progress", with_counties, interval, condense=per_parcel)
 
 
 def stream_county_error(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -34,23 +34,27 @@ def upsert_into(
     progress: str,
     prepare: Callable[[DataFrame], DataFrame],
     interval: str | None = None,
-    has_state: bool = False,
+    condense: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Upsert ``prepare(batch)`` under the batch's number, so that a batch that is run again is merged only once."""
+    """Upsert ``prepare(batch)`` under the batch's number, so that a batch that is run again is merged only once.
+
+    A stream with state saves it only if the whole batch is read, which a skipped upsert or an empty join would not
+    do. Such a stream passes ``condense``, an aggregation that is always computed first and stands in for the batch.
+    """
 
     def merge(batch: DataFrame, batch_no: int) -> None:
         table.upsert(prepare(batch), batch_no)
 
-    def merge_with_state(batch: DataFrame, batch_no: int) -> None:
-        # State is saved only if the whole batch is read, which a skipped upsert or an empty join would not do.
-        batch.persist().count()
+    def condense_and_merge(batch: DataFrame, batch_no: int) -> None:
+        condensed = condense(batch).persist()
         try:
-            merge(batch, batch_no)
+            condensed.count()
+            merge(condensed, batch_no)
         finally:
-            batch.unpersist()
+            condensed.unpersist()
 
     updates = writer(stream, progress, interval).outputMode("update")
-    return updates.foreachBatch(merge_with_state if has_state else merge).start()
+    return updates.foreachBatch(condense_and_merge if condense else merge).start()
 
 
 def finish(*queries: StreamingQuery) -> None:

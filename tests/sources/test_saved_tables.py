@@ -132,6 +132,15 @@ def test_a_keyed_table_merges_each_delivery_once_and_folds_its_pieces(spark, tmp
     assert len(folder.superseded()) == 3
 
 
+def test_deliveries_land_in_any_order_and_are_remembered_after_folding(spark, tmp_path):
+    def table() -> KeyedTable:
+        return KeyedTable(spark, tmp_path, "id BIGINT", DataFrame.distinct, max_pieces=2)
+
+    ids = [0, 2, 1, "1", 2, 0, "1"]
+    assert [table().upsert(spark.range(at, at + 1), name) for at, name in enumerate(ids)] == [1, 1, 1, 1, 0, 0, 0]
+    assert_same_rows(table().read(), [(0,), (1,), (2,), (3,)])
+
+
 def test_merging_the_same_delivery_again_changes_nothing(spark, awkward_dir, tmp_path):
     first = rows_of(refresh_acquired_sales(spark, awkward_dir, tmp_path))
     assert_same_rows(refresh_acquired_sales(spark, awkward_dir, tmp_path), first)
