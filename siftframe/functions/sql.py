@@ -90,6 +90,14 @@ def zero(df: DataFrame, column: str) -> str:
             return "false"
 
 
+def dispersion(function: str, number: str) -> str:
+    """A variance or standard deviation that is exactly 0 if all values are equal.
+
+    Spark's own is not: merging the moments of several partitions leaves a rounding error.
+    """
+    return f"IF(min({number}) = max({number}), 0D, {function}({number}))"
+
+
 def count_true(conditions: Sequence[str]) -> str:
     """How many of the conditions hold in a row."""
     return add_up([f"CAST({condition} AS INT)" for condition in conditions])

@@ -69,16 +69,19 @@ def histograms(df: DataFrame, measures: Sequence[str], bins: int = 10, pad_const
     )
 
 
-def scatter_counts(df: DataFrame, measures: Sequence[str], y: str, by: Sequence[str] = (), bins: int = 50) -> DataFrame:
+def scatter_counts(
+    df: DataFrame, measures: Sequence[str], y: str, by: Sequence[str] = (), bins: int = 50, pad_constants: bool = True
+) -> DataFrame:
     """A scatter plot of each measure against ``y`` per group, as the counts of the occupied squares of a grid.
 
     Each plot uses the rows that have both of its values, and its axes span those rows over all groups.
+    ``pad_constants`` is as in :func:`histograms`.
     """
     rows = keep_complete(df, [*by, y])
     values = []
     for x in measures:
         values += [(x, sql.number(df, x)), (y, f"IF({sql.present(df, x)}, {sql.number(df, y)}, NULL)")]
-    axes = [axis.padded() for axis in _find_axes(rows, values)]
+    axes = [axis.padded() if pad_constants else axis for axis in _find_axes(rows, values)]
     return _joint_counts(rows, list(zip(axes[::2], axes[1::2])), by, bins)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftframe.functions import sql
+from siftframe.functions.literals import parameter_table
 from siftframe.operators.filters import keep_complete
 from siftframe.operators.reshaping import aggregate, derive, melt, project
 from siftframe.runtime.limits import MAX_LEVELS
@@ -21,12 +22,7 @@ class Crosstab:
     def __init__(self, df: DataFrame, rows: str, columns: str):
         self._rows, self._columns = rows, columns
         pairs = project(keep_complete(df, [rows, columns]), {"_row": sql.name(rows), "_column": sql.name(columns)})
-        self._counts = pin(
-            aggregate(pairs, ["_row", "_column"], {"n": "count(*)"}),
-            total="coalesce(sum(n), 0)",
-            _row="approx_count_distinct(_row)",
-            _column="approx_count_distinct(_column)",
-        )
+        self._counts = pin(aggregate(pairs, ["_row", "_column"], {"n": "count(*)"}), total="coalesce(sum(n), 0)")
 
     def cells(self) -> DataFrame:
         """``observed`` and ``expected`` for every pair of levels, including the pairs that never occur."""
@@ -41,16 +37,37 @@ class Crosstab:
             result = result.unionByName(totals, allowMissingColumns=True)
         return self._named(result)
 
-    def wide(self) -> DataFrame:
-        """The table as it is usually shown, with a row per row level and a column per column level."""
-        return self._named(self._counts.table.groupBy("_row").pivot("_column").sum("n").na.fill(0))
+    def wide(
+        self, total_label: str | None = None, row_levels: Sequence = (), column_levels: Sequence = ()
+    ) -> DataFrame:
+        """The table as it is usually shown, with a row per row level and a column per column level, in sorted order.
+
+        The given levels appear even if no row has them. With a ``total_label``, row levels become text, and a last
+        column and one more row of that name hold the margins.
+        """
+        counts, spark = self._counts.table, self._counts.table.sparkSession
+        limit = MAX_LEVELS.get(spark)
+        found = [level for (level,) in counts.select("_column").distinct().limit(limit + 1).collect()]
+        if len(found) > limit:
+            raise ValueError(f"{self._columns!r} has over {limit} levels. Group them, or raise {MAX_LEVELS.key}.")
+        levels = sorted({*found, *column_levels})
+
+        blanks = [{"_row": level} for level in row_levels]
+        counts = counts.unionByName(parameter_table(spark, blanks, counts.select("_row").schema.toDDL()), True)
+        in_level = {str(level): F.when(F.col("_column") == level, F.col("n")).otherwise(0) for level in levels}
+        cells = [F.sum(count).alias(name) for name, count in in_level.items()]
+        if total_label is not None:
+            counts = counts.withColumn("_row", F.explode(F.array(F.col("_row").cast("string"), F.lit(total_label))))
+            cells.append(F.sum(F.coalesce("n", F.lit(0))).alias(total_label))
+        return counts.groupBy(F.col("_row").alias(self._rows)).agg(F.count("*").alias("_n"), *cells).drop("_n")
 
     def _cells(self) -> DataFrame:
         """Each level of the longer side is expanded by the list of the shorter side, whose length is checked."""
         counts, figures = self._counts.table, self._counts.figures
-        short, long = sorted(["_column", "_row"], key=figures.get)
+        n_levels = counts.selectExpr("count(DISTINCT _column) AS _column", "count(DISTINCT _row) AS _row").first()
+        short, long = sorted(["_column", "_row"], key=n_levels.asDict().get)
         limit = MAX_LEVELS.get(counts.sparkSession)
-        if figures[short] > limit:
+        if n_levels[short] > limit:
             raise ValueError(
                 f"{self._rows!r} and {self._columns!r} both have over {limit} levels, too many to list every empty"
                 f" cell. Group their levels, or raise {MAX_LEVELS.key}."
@@ -81,8 +98,17 @@ def flag_rates(df: DataFrame, flags: Sequence[str], classes: str, total_label: s
 
     With a ``total_label``, classes become text and each flag gets one more row, for all classes together.
     """
+    return as_flag_rates(count_flags(df, flags, classes), classes, total_label)
+
+
+def count_flags(df: DataFrame, flags: Sequence[str], classes: str) -> DataFrame:
+    """Per ``variable`` and class: the ``n`` rows whose flag is 0 or 1, and ``n_flag1`` among them."""
     values = melt(keep_complete(df, [classes]), [classes], flags, "variable", "_flag").where("_flag IN (0, 1)")
-    counts = aggregate(values, ["variable", classes], {"n": "count(*)", "n_flag1": "count_if(_flag = 1)"})
+    return aggregate(values, ["variable", classes], {"n": "count(*)", "n_flag1": "count_if(_flag = 1)"})
+
+
+def as_flag_rates(counts: DataFrame, classes: str, total_label: str | None = None) -> DataFrame:
+    """Lay out the result of :func:`count_flags` as :func:`flag_rates` does."""
     one_row_per_flag = aggregate(counts, ["variable"], {"_total": "sum(n)", "_ones": "sum(n_flag1)"})
     if total_label is not None:
         totals = one_row_per_flag.selectExpr("variable", sql.text(total_label), "_total", "_ones")

@@ -106,7 +106,7 @@ def densities(
     """
     keys = ["measure", *by]
     values = _values(df, measures, by)
-    bandwidth = scott_bandwidth("stddev_samp(_value)", "count(*)")
+    bandwidth = scott_bandwidth(sql.dispersion("stddev_samp", "_value"), "count(*)")
     margin = f"{sql.double(overhang)} * {bandwidth}"
     width = f"max(_value) - min(_value) + 2 * {margin}"
     grid = {"_start": f"min(_value) - {margin}", "_step": f"({width}) / {grid_size - 1}"}

@@ -6,6 +6,7 @@ summary, and one aggregation over all points advances every k by one step of Llo
 """
 
 import math
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -102,7 +103,10 @@ def fit_kmeans(points: Points, ks: Sequence[int], seed: int = 0, tolerance: floa
         for k, step in _lloyd_step(points, moving).items():
             # The starts have seen only the summary, so every fit moves at least once on all points.
             has_settled = iteration > 1 and ((step.means - moving[k]) ** 2).sum() <= tolerance * points.variance
-            if (has_settled and step.sizes.all()) or iteration == MAX_ITERATIONS:
+            is_done = has_settled and step.sizes.all()
+            if is_done or iteration == MAX_ITERATIONS:
+                if not is_done:
+                    warnings.warn(f"k-means with k = {k} has not settled after {iteration} iterations.", stacklevel=2)
                 fitted[k] = Clusters(moving.pop(k), step.sizes, step.inertias, iteration)
             else:
                 moving[k] = step.means if step.sizes.all() else _refill_empty_cluster(points, step)

@@ -6,12 +6,13 @@ report are prepared side by side.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
+from siftframe.functions import sql
 from siftframe.operators.binning import histograms, pair_counts, scatter_counts
-from siftframe.operators.contingency import flag_rates
+from siftframe.operators.contingency import Crosstab, as_flag_rates, count_flags
 from siftframe.operators.distributions import (
     as_letter_values,
     boxes,
@@ -21,16 +22,30 @@ from siftframe.operators.distributions import (
     scott_bandwidth,
     swarms,
 )
+from siftframe.operators.filters import keep_values
 from siftframe.operators.profiling import frequencies
 from siftframe.operators.quantiles import as_description, describe
-from siftframe.operators.reshaping import derive, stack
-from siftframe.operators.significance import chi_square, mann_whitney, spearman
+from siftframe.operators.reshaping import aggregate, derive, project, stack
+from siftframe.operators.significance import flag_chi_square, mann_whitney, share_target_rank, spearman
 from siftframe.runtime.concurrency import together
+from siftframe.runtime.workspace import materialize
 
 Report = dict[str, DataFrame]
 
 ALL_CLASSES = "All"
 
+# The row labels of descriptive statistics, and the columns of ``describe`` that they stand for.
+STATISTIC_LABELS = {
+    "count": "CAST(n AS DOUBLE)",
+    "mean": "mean",
+    "std": "std",
+    "min": "min_value",
+    "25%": "q1",
+    "50%": "median",
+    "75%": "q3",
+    "max": "max_value",
+}
+
 
 @dataclass(frozen=True)
 class Target:
@@ -74,14 +89,7 @@ def explore_flags(df: DataFrame, flags: Sequence[str], target: Target) -> Report
     ``flag_counts`` has the observed and expected counts with their totals, and the rates. ``chi_square`` tests the
     flags against the classes, and ``mann_whitney`` against the continuous value.
     """
-    return together(
-        df.sparkSession,
-        {
-            "flag_counts": lambda: flag_rates(df, flags, target.classes, ALL_CLASSES),
-            "chi_square": lambda: chi_square(df, flags, [target.classes]),
-            "mann_whitney": lambda: mann_whitney(df, flags, target.value),
-        },
-    )
+    return explore_against_target(df, [], flags, [], target)
 
 
 def explore_measures(df: DataFrame, key: Sequence[str], measures: Sequence[str], target: Target) -> Report:
@@ -90,29 +98,18 @@ def explore_measures(df: DataFrame, key: Sequence[str], measures: Sequence[str],
     Per class there are ``statistics``, ``letter_values``, ``swarm_points`` and ``scatter_counts``. ``spearman`` tests
     the measures against the continuous value.
     """
-    by = [target.classes]
-    tables = together(
-        df.sparkSession,
-        {
-            "summary": lambda: letter_summary(df, measures, by),
-            "spearman": lambda: spearman(df, measures, target.value),
-            "swarm_points": lambda: swarms(df, key, measures, by),
-            "scatter_counts": lambda: scatter_counts(df, measures, target.value, by),
-        },
-    )
-    summary = tables.pop("summary")
-    return {"statistics": as_description(summary, by), "letter_values": as_letter_values(summary, by), **tables}
+    return explore_against_target(df, key, [], measures, target)
 
 
 def explore_against_target(
     df: DataFrame, key: Sequence[str], flags: Sequence[str], measures: Sequence[str], target: Target
 ) -> Report:
     """The tables of :func:`explore_flags` and of :func:`explore_measures`."""
-    parts = {}
+    parts = {"ranks": lambda: _rank_tests(df, flags, measures, target.value)}
     if flags:
-        parts["flags"] = lambda: explore_flags(df, flags, target)
+        parts["flags"] = lambda: _flags_by_class(df, flags, target.classes)
     if measures:
-        parts["measures"] = lambda: explore_measures(df, key, measures, target)
+        parts["measures"] = lambda: _measures_by_class(df, key, measures, target)
     return {name: table for part in together(df.sparkSession, parts).values() for name, table in part.items()}
 
 
@@ -137,6 +134,70 @@ def explore_jointly(df: DataFrame, key: Sequence[str], measures: Sequence[str],
     )
 
 
+def class_table(
+    df: DataFrame, flags: Sequence[str], measures: Sequence[str], classes: str, levels: Sequence[int | str]
+) -> DataFrame:
+    """The exploration as it is read: ``variable``, ``label``, a column of doubles per level, and one called 'All'.
+
+    A 0/1 flag has the counts '0', '1' and 'All'. A measure has 'count', 'mean', 'std', 'min', '25%', '50%', '75%'
+    and 'max'. Only rows of the given ``levels`` of ``classes`` are used. Every label appears even without data.
+    """
+    rows, columns = keep_values(df, classes, levels), [*map(str, levels), ALL_CLASSES]
+
+    def crosstab(flag: str) -> DataFrame:
+        pairs = project(rows, {"label": f"CAST({sql.value(rows, flag)} AS INT)", "class": sql.name(classes)})
+        wide = Crosstab(pairs, "label", "class").wide(ALL_CLASSES, [0, 1], levels)
+        counts = {column: f"CAST({sql.name(column)} AS DOUBLE)" for column in columns}
+        return project(wide, {"variable": sql.text(flag), "label": "label", **counts})
+
+    def statistics() -> DataFrame:
+        groupings = {f"CAST({sql.name(classes)} AS STRING)": [classes], sql.text(ALL_CLASSES): []}
+        describing = {name: partial(describe, rows, measures, by) for name, by in groupings.items()}
+        found = together(df.sparkSession, describing)
+        named = [derive(table, {"variable": "measure", "_class": name}) for name, table in found.items()]
+        long = [stack(table, ["variable", "_class"], STATISTIC_LABELS, "label", "value") for table in named]
+        figures = {
+            column: f"coalesce(max(IF(_class = {sql.text(column)}, value, NULL)), IF(label = 'count', 0D, NULL))"
+            for column in columns
+        }
+        return aggregate(reduce(DataFrame.unionByName, long), ["variable", "label"], figures)
+
+    parts = [partial(crosstab, flag) for flag in flags] + ([statistics] if measures else [])
+    return reduce(DataFrame.unionByName, together(df.sparkSession, dict(enumerate(parts))).values())
+
+
+def _rank_tests(df: DataFrame, flags: Sequence[str], measures: Sequence[str], target: str) -> Report:
+    rows, rank = share_target_rank(df, flags, measures, target)
+    tests = {}
+    if flags:
+        tests["mann_whitney"] = lambda: mann_whitney(rows, flags, target, target_rank=rank)
+    if measures:
+        tests["spearman"] = lambda: spearman(rows, measures, target, target_rank=rank)
+    return together(df.sparkSession, tests)
+
+
+def _flags_by_class(df: DataFrame, flags: Sequence[str], classes: str) -> Report:
+    counts = materialize(count_flags(df, flags, classes))
+    return {
+        "flag_counts": as_flag_rates(counts, classes, ALL_CLASSES),
+        "chi_square": flag_chi_square(as_flag_rates(counts, classes), classes),
+    }
+
+
+def _measures_by_class(df: DataFrame, key: Sequence[str], measures: Sequence[str], target: Target) -> Report:
+    by = [target.classes]
+    tables = together(
+        df.sparkSession,
+        {
+            "summary": lambda: letter_summary(df, measures, by),
+            "swarm_points": lambda: swarms(df, key, measures, by),
+            "scatter_counts": lambda: scatter_counts(df, measures, target.value, by),
+        },
+    )
+    summary = tables.pop("summary")
+    return {"statistics": as_description(summary, by), "letter_values": as_letter_values(summary, by), **tables}
+
+
 def _section(table: DataFrame, section: str, variable: str, label: str, **statistics: str) -> DataFrame:
     named = derive(table, {"variable": variable, "section": f"'{section}'", "label": label})
     figures = {name: f"CAST({figure} AS DOUBLE)" for name, figure in statistics.items()}

@@ -42,10 +42,11 @@ class Scaling:
 
     @classmethod
     def standard(cls, train: DataFrame, columns: Sequence[str] | None = None) -> "Scaling":
-        """Z-scores: the offset is the mean and the scale the population standard deviation."""
+        """Z-scores: the offset is the mean and the scale the population standard deviation, or 1 for a constant."""
         scales = {}
         for name, (low, high, mean, deviation) in _statistics(train, columns, ("min", "max", "avg", "stddev_pop")):
-            scales[name] = ColumnScale(mean if low != high else low, deviation or 1.0, low, high)
+            offset, scale = (low, 1.0) if low == high else (mean, deviation or 1.0)
+            scales[name] = ColumnScale(offset, scale, low, high)
         return cls(scales)
 
     @classmethod

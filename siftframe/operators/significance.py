@@ -9,13 +9,14 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 
 from siftframe.functions import sql
+from siftframe.functions.columns import spare_name
 from siftframe.functions.literals import parameter_table
 from siftframe.functions.tails import chi_square_tail, normal_tail, student_two_sided
 from siftframe.operators.filters import keep_complete
 from siftframe.operators.joins import attach
 from siftframe.operators.ranks import with_mid_ranks
-from siftframe.operators.reshaping import aggregate, derive, melt_as_text, melt_numbered, project
-from siftframe.runtime.workspace import pin
+from siftframe.operators.reshaping import aggregate, derive, melt_as_text, melt_numbered, project, select_columns
+from siftframe.runtime.workspace import materialize, pin
 
 # For each alternative hypothesis about the first sample: how far U lies from its mean in that direction.
 MANN_WHITNEY_EXCESS = {"two-sided": "abs(u - _mean_u)", "less": "_mean_u - u", "greater": "u - _mean_u"}
@@ -60,29 +61,51 @@ def chi_square(df: DataFrame, variables: Sequence[str], targets: Sequence[str])
     )
 
 
+def flag_chi_square(rates: DataFrame, target: str) -> DataFrame:
+    """:func:`chi_square` of 0/1 flags against the classes in ``target``, from ``flag_rates`` without total rows."""
+    gap = "abs(n_flag1 - expected_flag1)"
+    weight = "(try_divide(1, expected_flag0) + try_divide(1, expected_flag1))"
+    sums = {
+        "n": "sum(n)",
+        "dof": "IF(max(n_flag0) > 0 AND max(n_flag1) > 0, count(*) - 1, 0)",
+        "_plain": f"sum(pow({gap}, 2) * {weight})",
+        "_corrected": f"sum(pow(greatest({gap} - 0.5D, 0), 2) * {weight})",
+    }
+    chi2 = "CASE dof WHEN 0 THEN 0D WHEN 1 THEN _corrected ELSE _plain END"
+    return (
+        aggregate(rates, ["variable"], sums)
+        .selectExpr("variable", f"{sql.text(target)} AS target", "n", f"{chi2} AS chi2", "dof")
+        .selectExpr("*", f"{chi_square_tail('chi2', 'dof')} AS p_value")
+    )
+
+
 def mann_whitney(
-    df: DataFrame, flags: Sequence[str], target: str, alternatives: Sequence[str] = ("two-sided",)
+    df: DataFrame,
+    flags: Sequence[str],
+    target: str,
+    alternatives: Sequence[str] = ("two-sided",),
+    target_rank: str | None = None,
 ) -> DataFrame:
     """Compare the target where a flag is 0 (sample 1) with where it is 1 (sample 2), for each flag and alternative.
 
     Gives n1, n2, mean1, mean2, ``u`` (the pairs in which sample 1 is larger, ties counting half) and p_value from
     the normal approximation with tie and continuity corrections. An empty sample makes u and p_value null, and a
-    target that never varies makes p_value null.
+    target that never varies makes p_value null. ``target_rank`` may name ranks from :func:`share_target_rank`.
     """
     unknown = set(alternatives) - set(MANN_WHITNEY_EXCESS)
     if unknown:
         raise ValueError(f"Unknown alternatives {sorted(unknown)}; choose from {list(MANN_WHITNEY_EXCESS)}.")
-    pairs = _pair_with_target(df, flags, target).where("_x IN (0, 1)")
+    pairs = _pair_with_target(df, flags, target, target_rank).where("_x IN (0, 1)")
     samples = _per_variable(
-        with_mid_ranks(pairs, {"_y": "_rank"}, ["_variable"]),
+        pairs if target_rank else with_mid_ranks(pairs, {"_y": "_y_rank"}, ["_variable"]),
         flags,
         {
             "n1": "count_if(_x = 0)",
             "n2": "count_if(_x = 1)",
             "mean1": "avg(IF(_x = 0, _y, NULL))",
             "mean2": "avg(IF(_x = 1, _y, NULL))",
-            "_rank_sum": "sum(IF(_x = 0, _rank, NULL))",
-            "_rank_variance": "var_samp(_rank)",
+            "_rank_sum": "sum(IF(_x = 0, _y_rank, NULL))",
+            "_rank_variance": sql.dispersion("var_samp", "_y_rank"),
         },
     )
     # The variance of the mid-ranks already holds the correction for ties.
@@ -104,22 +127,43 @@ def mann_whitney(
     )
 
 
-def spearman(df: DataFrame, measures: Sequence[str], target: str, max_error: float | None = None) -> DataFrame:
+def spearman(
+    df: DataFrame, measures: Sequence[str], target: str, max_error: float | None = None, target_rank: str | None = None
+) -> DataFrame:
     """The rank correlation of each measure with the target: variable, n, rho and a two-sided p_value.
 
     Both columns are ranked among the rows that have both. rho and p_value are null below three rows or for a
-    constant column.
+    constant column. ``target_rank`` may name ranks from :func:`share_target_rank`.
 
     With ``max_error``, rho is estimated to within that much and no row is shuffled. Ranking a share s of the rows as
     equal turns the vector of ranks by an angle of at most s, so each column may use half of the allowance.
     """
     tolerance = None if max_error is None else max_error / 2
-    pairs = _pair_with_target(df, measures, target)
-    ranked = with_mid_ranks(pairs, {"_x": "_x_rank", "_y": "_y_rank"}, ["_variable"], tolerance)
+    pairs = _pair_with_target(df, measures, target, target_rank)
+    unranked = {"_x": "_x_rank"} if target_rank else {"_x": "_x_rank", "_y": "_y_rank"}
+    ranked = with_mid_ranks(pairs, unranked, ["_variable"], tolerance)
     figures = {"n": "count(_x_rank)", "rho": _rank_correlation("_x_rank", "_y_rank")}
     return _with_correlation_test(_per_variable(ranked, measures, figures))
 
 
+def share_target_rank(
+    df: DataFrame, flags: Sequence[str], measures: Sequence[str], target: str
+) -> tuple[DataFrame, str | None]:
+    """Rank the target once for several tests, if they all use the same rows. Gives the rows and the ranks' column.
+
+    If some variable has gaps, its test needs ranks of its own, and the result is ``df`` without such a column.
+    """
+    if len(flags) + len(measures) < 2:
+        return df, None
+    rows = select_columns(keep_complete(df, [target]), list(dict.fromkeys([target, *flags, *measures])))
+    is_used = [f"{sql.number(df, flag)} IN (0, 1)" for flag in flags] + [sql.present(df, name) for name in measures]
+    n_rows, *n_used = rows.selectExpr("count(*)", *[f"count_if({condition})" for condition in is_used]).first()
+    if set(n_used) - {0, n_rows}:
+        return df, None
+    rank = spare_name(rows, "target_rank")
+    return materialize(with_mid_ranks(rows, {target: rank})), rank
+
+
 def spearman_pairs(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     """The rank correlation of every two measures, over the rows that have all of them. Each is ranked only once."""
     rows = project(keep_complete(df, measures), {f"_x{i}": sql.name(name) for i, name in enumerate(measures)})
@@ -140,7 +184,8 @@ def group_t_tests(df: DataFrame, measure: str, by: Sequence[str], alpha: float =
     all equal has no statistic.
     """
     value = sql.number(df, measure)
-    figures = {"n": "count(*)", "mean": f"avg({value})", "_std": f"stddev_samp({value})"}
+    mean = f"IF(min({value}) = max({value}), min({value}), avg({value}))"
+    figures = {"n": "count(*)", "mean": mean, "_std": sql.dispersion("stddev_samp", value)}
     groups = pin(aggregate(keep_complete(df, [measure]), by, figures), overall="sum(n * mean) / sum(n)")
     overall = sql.double(groups.figures["overall"])
     verdict = f"IF(p_value < {sql.double(alpha)}, IF(t_statistic > 0, 'higher', 'lower'), 'not_significant')"
@@ -158,10 +203,11 @@ def group_t_tests(df: DataFrame, measure: str, by: Sequence[str], alpha: float =
     )
 
 
-def _pair_with_target(df: DataFrame, variables: Sequence[str], target: str) -> DataFrame:
+def _pair_with_target(df: DataFrame, variables: Sequence[str], target: str, target_rank: str | None) -> DataFrame:
     """Complete pairs in long form: the number of the ``_variable``, its value ``_x`` and the target's value ``_y``."""
-    rows = keep_complete(df, [target]).selectExpr("*", f"{sql.number(df, target)} AS _y")
-    return melt_numbered(rows, ["_y"], variables, "_variable", "_x").where("_x IS NOT NULL")
+    kept = {"_y": sql.number(df, target)} | ({"_y_rank": sql.name(target_rank)} if target_rank else {})
+    rows = derive(keep_complete(df, [target]), kept)
+    return melt_numbered(rows, list(kept), variables, "_variable", "_x").where("_x IS NOT NULL")
 
 
 def _per_variable(pairs: DataFrame, variables: Sequence[str], figures: Mapping[str, str]) -> DataFrame:
@@ -174,7 +220,7 @@ def _per_variable(pairs: DataFrame, variables: Sequence[str], figures: Mapping[s
 
 def _rank_correlation(x: str, y: str) -> str:
     """A SQL aggregate. A correlation within rounding error of 1 or -1 is exactly that."""
-    rho = f"try_divide(covar_pop({x}, {y}), sqrt(var_pop({x}) * var_pop({y})))"
+    rho = f"try_divide(covar_pop({x}, {y}), sqrt({sql.dispersion('var_pop', x)} * {sql.dispersion('var_pop', y)}))"
     return f"CASE WHEN count({x}) < 3 THEN NULL WHEN abs({rho}) > 1 - 1e-13D THEN signum({rho}) ELSE {rho} END"
 
 

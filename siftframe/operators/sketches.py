@@ -65,7 +65,7 @@ def estimate_description(df: DataFrame, measures: Sequence[str], rank_error: flo
         },
     )
     squares = "aggregate(_parts, 0D, (total, part) -> total + part.n * (part.variance + pow(part.mean - mean, 2)))"
-    std = f"IF(n > 1, sqrt({squares} / (n - 1)), NULL) AS std"
+    std = f"CASE WHEN n < 2 THEN NULL WHEN min_value = max_value THEN 0D ELSE sqrt({squares} / (n - 1)) END AS std"
     return merged.selectExpr("column_name AS measure", "n", "mean", std, "min_value", *quartiles, "max_value")
 
 

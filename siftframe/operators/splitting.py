@@ -16,7 +16,7 @@ from siftframe.functions import sql
 from siftframe.operators.cleaning import nan_to_null
 from siftframe.operators.reshaping import aggregate, derive, drop_columns, select_columns
 from siftframe.runtime.sizes import shuffle_partitions
-from siftframe.runtime.workspace import pin
+from siftframe.runtime.workspace import materialize, pin
 
 SPLIT = "split"
 
@@ -80,6 +80,11 @@ def with_split(
     return drawn.selectExpr(*sql.names(df.columns), f"{split} AS {SPLIT}")
 
 
+def store_by_split(df: DataFrame) -> DataFrame:
+    """Store a table with files of its own for each ``split``. No scan can prune by a hash, but it can by folder."""
+    return materialize(df, partition_by=[SPLIT])
+
+
 def split_tables(df: DataFrame) -> Splits:
     """The three sets of a table that has a ``split`` column, each without that column."""
     return Splits(*[df.where(f"{SPLIT} = '{name}'").drop(SPLIT) for name in Splits._fields])

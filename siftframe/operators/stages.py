@@ -28,12 +28,17 @@ def apply_stages(df: DataFrame, stages: Sequence[Stage]) -> DataFrame:
     return project(df.where(sql.all_of([stage.keep for stage in stages])), stages[-1].columns)
 
 
+def stages_survived(stages: Sequence[Stage]) -> str:
+    """SQL for how many stages keep a row before one removes it."""
+    first_failure = " ".join(f"WHEN ({stage.keep}) IS NOT TRUE THEN {i}" for i, stage in enumerate(stages))
+    return f"CASE {first_failure} ELSE {len(stages)} END"
+
+
 def audit_stages(df: DataFrame, stages: Sequence[Stage], entity: str) -> DataFrame:
     """What is left after each stage: n_rows, n_entities (distinct values of ``entity``), n_columns, n_missing_cells.
 
     Every row is marked with the number of stages it survives, so the audit takes one scan and one shuffle in all.
     """
-    first_failure = " ".join(f"WHEN ({stage.keep}) IS NOT TRUE THEN {i}" for i, stage in enumerate(stages))
     # Columns that live through the same stages are counted together, so each is looked at once.
     by_lifetime = defaultdict(list)
     for column, value in dict.fromkeys(item for stage in stages for item in stage.columns.items()):
@@ -41,7 +46,7 @@ def audit_stages(df: DataFrame, stages: Sequence[Stage], entity: str) -> DataFra
         by_lifetime[lifetime].append(f"({value}) IS NULL")
     marked = df.selectExpr(
         f"{sql.name(entity)} AS _entity",
-        f"CASE {first_failure} ELSE {len(stages)} END AS _survived",
+        f"{stages_survived(stages)} AS _survived",
         *[f"{sql.count_true(tests)} AS _gaps{j}" for j, tests in enumerate(by_lifetime.values())],
     )
 

@@ -5,6 +5,7 @@ import pytest
 
 from siftframe.functions.tails import chi_square_tail, normal_tail, student_two_sided
 from siftframe.operators.contingency import Crosstab, flag_rates
+from siftframe.operators.reports import Target, explore_against_target
 from siftframe.operators.significance import chi_square, group_t_tests, mann_whitney, spearman
 from siftframe.runtime.limits import MAX_LEVELS
 from tests import brute_force
@@ -102,3 +103,29 @@ def test_a_class_of_one_row_has_no_interval(spark):
     rates = flag_rates(make_table(spark, flag=[True, False, True, None], c=[1, 1, 2, 2]), ["flag"], "c", "All")
     expected = [("1", 2, 0.5, 0.5 + 1.96 * 0.5), ("2", 1, 1.0, None), ("All", 3, 2 / 3, 2 / 3 + 1.96 / 3)]
     assert_same_rows(rates.select("c", "n", "rate", "ci_high"), expected)
+
+
+def test_a_wide_crosstab_has_margins_and_the_levels_asked_for(spark):
+    crosstab = Crosstab(make_table(spark, a=[1, 1, 1, 2, None], b=[10, 9, 9, 9, 9]), "a", "b")
+    wide = crosstab.wide("All", row_levels=[3], column_levels=[8])
+    assert wide.columns == ["a", "8", "9", "10", "All"]
+    assert_same_rows(wide, [("1", 0, 2, 1, 3), ("2", 0, 1, 0, 1), ("3", 0, 0, 0, 0), ("All", 0, 3, 1, 4)])
+
+
+@pytest.mark.parametrize("n_levels", [60, 100, 150, 200])
+def test_a_crosstab_may_have_exactly_as_many_levels_as_the_limit(spark, n_levels):
+    limited = session_with(spark, {MAX_LEVELS.key: str(n_levels)})
+    assert Crosstab(limited.range(n_levels).selectExpr("id AS a", "id AS b"), "a", "b").cells().count() == n_levels**2
+    with pytest.raises(ValueError, match=MAX_LEVELS.key):
+        Crosstab(limited.range(n_levels + 1).selectExpr("id AS a", "id AS b"), "a", "b").cells()
+
+
+@pytest.mark.parametrize("gap", [2.0, None])
+def test_a_report_gives_the_same_tests_whether_or_not_it_can_share_the_ranks(spark, gap):
+    rows = make_table(
+        spark, id=range(7), flag=[0, 1, 1, 0, 1, 1, 0], x=[3.0, gap, 1, 1, 8, 5, 9], y=[1.0, 2, 2, 4, 3, 7, None]
+    ).selectExpr("*", "y > 2 AS high", "1 AS always")
+    report = explore_against_target(rows, ["id"], ["flag", "always"], ["x"], Target("y", "high"))
+    assert_same_rows(report["spearman"], spearman(rows, ["x"], "y"))
+    assert_same_rows(report["mann_whitney"], mann_whitney(rows, ["flag", "always"], "y"))
+    assert_same_rows(report["chi_square"], chi_square(rows, ["flag", "always"], ["high"]))
