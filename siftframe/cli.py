@@ -1,47 +1,92 @@
-"""The command line: list the jobs, or run one."""
+"""The command line: list the jobs, describe or run one, or find saved versions that are no longer needed."""
 
 import argparse
-from collections.abc import Sequence
+import inspect
+from collections.abc import Mapping, Sequence
 
-from siftframe.jobs import all_jobs, purpose, saves_tables
+from siftframe.jobs import Job, all_jobs, options_of, purpose, saves_tables
 from siftframe.runtime.session import build_session
 from siftframe.runtime.workspace import output_folder
-from siftframe.sources.versions import publish
+from siftframe.sources.versions import publish, superseded_under
 
+BOOLEANS = {"true": True, "false": False}
+
+
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    jobs = jobs or all_jobs()
+    parser = _parser()
+    given = parser.parse_args(arguments)
+    if "job" in given and given.job not in jobs:
+        parser.error(f"there is no job {given.job!r}; 'list' shows them all")
+
+    if given.command == "list":
+        width = max(map(len, jobs))
+        print("\n".join(f"{name:{width}}  {purpose(job)}" for name, job in jobs.items()))
+    elif given.command == "describe":
+        print(inspect.getdoc(jobs[given.job]))
+        for name, default in options_of(jobs[given.job]).items():
+            print(f"  --set {name}={','.join(default) if isinstance(default, tuple) else default}")
+    elif given.command == "superseded":
+        for version in superseded_under(build_session(given.master, dict(given.conf)), given.output_dir):
+            print(version.path)
+    else:
+        try:
+            options = {name: _option(jobs[given.job], name, text) for name, text in given.set}
+        except ValueError as error:
+            parser.error(str(error))
+        _run(jobs[given.job], options, given)
+
+
+def _parser() -> argparse.ArgumentParser:
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--master", help="the Spark master; leave it out under spark-submit")
+    session.add_argument("--conf", action="append", default=[], type=_pair, metavar="KEY=VALUE", help="a Spark setting")
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
     parser = argparse.ArgumentParser("siftframe", description="Prepare, explore and segment tables on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show every job and what it does")
-    run = commands.add_parser("run", help="run a job and show the start of its result")
+    commands.add_parser("describe", help="explain a job and show its options").add_argument("job")
+    run = commands.add_parser("run", parents=[session], help="run a job and show the start of its result")
     run.add_argument("job")
     run.add_argument("--data-dir", required=True, help="the folder of the source tables")
     run.add_argument("--output-dir", help="where to save the result and the job's other tables")
-    run.add_argument("--master", help="the Spark master; leave it out under spark-submit")
-    run.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="a Spark setting")
+    run.add_argument("--set", action="append", default=[], type=_pair, metavar="NAME=VALUE", help="a job option")
     run.add_argument("--show", type=int, default=20, metavar="N", help="how many rows to print")
-    options = parser.parse_args(arguments)
+    old = commands.add_parser("superseded", parents=[session], help="print the saved versions that may be removed")
+    old.add_argument("--output-dir", required=True, help="the folder that jobs have saved to")
+    return parser
 
-    if options.command == "list":
-        width = max(map(len, jobs))
-        print("\n".join(f"{name:{width}}  {purpose(job)}" for name, job in jobs.items()))
-        return
-    if options.job not in jobs:
-        parser.error(f"there is no job {options.job!r}; 'siftframe list' shows them all")
-
-    spark = build_session(options.master, dict(options.conf))
-    job = jobs[options.job]
-    result = job(spark, options.data_dir, *([options.output_dir] if saves_tables(job) else []))
-    if options.output_dir:
-        folder = output_folder(spark, options.output_dir, f"results/{options.job}")
+
+def _run(job: Job, options: Mapping[str, object], given: argparse.Namespace) -> None:
+    spark = build_session(given.master, dict(given.conf))
+    result = job(spark, given.data_dir, *([given.output_dir] if saves_tables(job) else []), **options)
+    if given.output_dir:
+        folder = output_folder(spark, given.output_dir, f"results/{given.job}")
         result = publish(spark, folder, {"rows": result})["rows"]
         print(f"Saved the result under {folder}")
-    result.show(options.show)
+    result.show(given.show)
+
+
+def _option(job: Job, name: str, text: str) -> object:
+    """Read a value in the type of the option's default. A list is written with commas."""
+    defaults = options_of(job)
+    if name not in defaults:
+        raise ValueError(f"{job.__name__} has no option {name!r}; it has {list(defaults)}")
+    match defaults[name]:
+        case bool() if text.lower() not in BOOLEANS:
+            raise ValueError(f"{name} is true or false, not {text!r}")
+        case bool():
+            return BOOLEANS[text.lower()]
+        case int() | float() as number:
+            return type(number)(text)
+        case tuple():
+            return tuple(filter(None, text.split(",")))
+        case _:
+            return text
 
 
-def _setting(text: str) -> tuple[str, str]:
+def _pair(text: str) -> tuple[str, str]:
     key, separator, value = text.partition("=")
     if not separator:
-        raise argparse.ArgumentTypeError(f"{text!r} is not of the form KEY=VALUE")
+        raise argparse.ArgumentTypeError(f"{text!r} has no '='")
     return key, value

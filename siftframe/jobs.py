@@ -1,7 +1,8 @@
 """All ready-made jobs, by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -46,18 +47,23 @@ JOB_MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Job]:
-    """The public functions of the job modules that take a session, a data folder and at most an output folder."""
+def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
+    """The public functions of the modules that take a session, a data folder, at most an output folder, and options."""
     signatures = (["spark", "data_dir"], ["spark", "data_dir", "output_dir"])
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-        if list(inspect.signature(function).parameters) in signatures
+        if [key for key in inspect.signature(function).parameters if key not in options_of(function)] in signatures
     }
 
 
+def options_of(job: Job) -> dict[str, object]:
+    """What a caller may set, with the defaults: the job's keyword-only parameters."""
+    return dict(job.__kwdefaults__ or {})
+
+
 def saves_tables(job: Job) -> bool:
     return "output_dir" in inspect.signature(job).parameters
 

@@ -1,7 +1,11 @@
 """Exploration reports on the clean homes and on the shoppers. Each saves all of its tables and returns a digest."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from siftframe.operators.classes import QuantileClasses
 from siftframe.operators.encoding import binary_indicator
 from siftframe.operators.filters import keep_complete, keep_values
 from siftframe.operators.reports import (
@@ -16,11 +20,21 @@ from siftframe.operators.reports import (
     explore_measures,
 )
 from siftframe.operators.reshaping import derive
-from siftframe.plans.homes import CLEAN_PROPERTIES_SQL, load_homes
+from siftframe.operators.splitting import SPLIT, split_tables, store_by_split, with_split
+from siftframe.plans.acquisition import load_acquired, saved_properties
+from siftframe.plans.homes import (
+    CLEAN_PROPERTIES_SQL,
+    CleaningRules,
+    clean_homes,
+    key_of,
+    load_homes,
+    with_fixed_columns,
+)
 from siftframe.plans.inputs import (
     AREA,
     ERROR_CLASS_SQL,
     LOT,
+    PROPERTY_MEASURES,
     SALE_KEY,
     SHOPPERS,
     STATISTICS_SQL,
@@ -29,13 +43,16 @@ from siftframe.plans.inputs import (
     with_error_class,
     with_score_class,
 )
+from siftframe.runtime.concurrency import together
 from siftframe.runtime.workspace import output_folder
 from siftframe.sources.catalog import load_table
 from siftframe.sources.versions import publish
 
-HOME_CATEGORIES = ["county", "heatingorsystemdesc"]
-HOME_MEASURES = ["logerror", AREA, TAX_VALUE]
+HOME_CATEGORIES = ("county", "heatingorsystemdesc")
+HOME_MEASURES = ("logerror", AREA, TAX_VALUE)
 HOME_SIZES = [AREA, LOT, TAX_VALUE]
+TESTED_MEASURES = (*HOME_SIZES, "yearbuilt")
+FLAG_SOURCES = ["bathroomcnt", "fips", "heatingorsystemdesc"]
 HOME_FLAGS = {
     "many_bathrooms": "CAST(bathroomcnt > 4 AS INT)",
     "largest_county": "CAST(fips = 6037 AS INT)",
@@ -43,6 +60,7 @@ HOME_FLAGS = {
 }
 
 ESTIMATE_ERROR = Target("logerror", "error_class")
+ERROR_QUARTILE = Target("logerror", "error_quartile")
 SPENDING = Target("spending_score", "score_class")
 
 
@@ -51,10 +69,17 @@ def _save(spark: SparkSession, output_dir: str | None, name: str, report: Report
     return publish(spark, output_folder(spark, output_dir, name), report)
 
 
-def univariate_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def univariate_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    categories: Sequence[str] = HOME_CATEGORIES,
+    measures: Sequence[str] = HOME_MEASURES,
+) -> DataFrame:
     """Explore each variable of the clean homes alone: frequencies, or statistics with a histogram and a box."""
-    homes = load_homes(spark, data_dir, [*HOME_CATEGORIES, *HOME_MEASURES])
-    report = explore_alone(homes, HOME_CATEGORIES, HOME_MEASURES)
+    homes = load_homes(spark, data_dir, [*categories, *measures])
+    report = explore_alone(homes, categories, measures)
     return as_long_table(_save(spark, output_dir, "univariate_report", report))
 
 
@@ -116,16 +141,77 @@ def measure_vs_target_report(spark: SparkSession, data_dir: str, output_dir: str
     return report["statistics"].join(means, ["measure", "score_class"]).join(correlation, "measure").drop("measure")
 
 
-def bivariate_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def bivariate_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    flags: Sequence[str] = tuple(HOME_FLAGS),
+    measures: Sequence[str] = TESTED_MEASURES,
+) -> DataFrame:
     """Explore every flag and measure of the clean homes against the estimate error, and list all the tests.
 
     A test that has under three rows, or a side that never varies, has neither statistic nor p-value.
     """
-    measures = [*HOME_SIZES, "yearbuilt"]
-    homes = load_homes(spark, data_dir, [*SALE_KEY, *measures, "bathroomcnt", "fips", "heatingorsystemdesc"])
+    _check_variables(flags, measures)
+    homes = load_homes(spark, data_dir, [*SALE_KEY, *measures, *FLAG_SOURCES])
     flagged = derive(with_error_class(homes), HOME_FLAGS)
-    tables = explore_against_target(flagged, SALE_KEY, list(HOME_FLAGS), measures, ESTIMATE_ERROR)
-    report = _save(spark, output_dir, "bivariate_report", tables)
+    tables = explore_against_target(flagged, SALE_KEY, flags, measures, ESTIMATE_ERROR)
+    return _all_tests(_save(spark, output_dir, "bivariate_report", tables))
+
+
+def explore_training_set(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    seed: int = 123,
+    flags: Sequence[str] = tuple(HOME_FLAGS),
+    measures: Sequence[str] = TESTED_MEASURES,
+    column_share: float = CleaningRules.column_share,
+    row_share: float = CleaningRules.row_share,
+    refresh: bool = False,
+) -> DataFrame:
+    """Acquire, clean and split the homes, then explore the training rows alone by quartile of the estimate error.
+
+    Under ``training_set`` it saves the ``sets`` with the cuts, and the ``univariate``, ``bivariate`` and
+    ``multivariate`` reports; the last is split by the first flag. A saved CSV copy is reused unless ``refresh`` is set.
+    Returns a row of kind 'sale' with the set and the class of each home, and one of kind 'result' for each test.
+    """
+    _check_variables(flags, measures)
+    acquired = load_acquired(spark, data_dir, saved_properties(spark, output_dir), cached=not refresh)
+    homes = clean_homes(acquired, CleaningRules(column_share=column_share, row_share=row_share))
+    homes = store_by_split(with_split(homes, key_of(homes), seed=seed))
+    homes = with_fixed_columns(homes, [*homes.columns, "logerror"])
+    quartiles = QuantileClasses.fit(split_tables(homes).train, "logerror")
+    classed = quartiles.transform(homes, ERROR_QUARTILE.classes)
+
+    sets = split_tables(classed)
+    train = with_fixed_columns(sets.train, [*SALE_KEY, ERROR_QUARTILE.classes, *measures, *FLAG_SOURCES])
+    train = derive(train, HOME_FLAGS)
+    parts = {
+        "sets": lambda: {**sets._asdict(), "cuts": quartiles.to_table(spark)},
+        "univariate": lambda: explore_alone(train, flags, measures),
+        "bivariate": lambda: explore_against_target(train, SALE_KEY, flags, measures, ERROR_QUARTILE),
+        "multivariate": lambda: explore_jointly(train, SALE_KEY, measures, ERROR_QUARTILE.classes, flags[0]),
+    }
+    folder = output_folder(spark, output_dir, "training_set")
+
+    def save(name: str) -> Report:
+        return publish(spark, f"{folder}/{name}", parts[name]())
+
+    saved = together(spark, {name: partial(save, name) for name in parts})
+    sales = classed.selectExpr("'sale' AS kind", *SALE_KEY, SPLIT, ERROR_QUARTILE.classes)
+    return sales.unionByName(derive(_all_tests(saved["bivariate"]), {"kind": "'result'"}), allowMissingColumns=True)
+
+
+def _check_variables(flags: Sequence[str], measures: Sequence[str]) -> None:
+    if not flags or not measures or set(flags) - set(HOME_FLAGS) or set(measures) - set(PROPERTY_MEASURES):
+        raise ValueError(f"Choose some flags from {list(HOME_FLAGS)} and some measures from {PROPERTY_MEASURES}.")
+
+
+def _all_tests(report: Report) -> DataFrame:
+    """One row for each variable and test of a report against a target."""
 
     def digest(tests: DataFrame, test: str, statistic: str, varies: str) -> DataFrame:
         return tests.selectExpr(

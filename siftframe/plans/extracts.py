@@ -1,17 +1,30 @@
 """Take in a raw CSV extract of the wide property table that was made elsewhere."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from siftframe.operators.reshaping import select_columns
+from siftframe.functions import sql
+from siftframe.functions.columns import numeric_columns
+from siftframe.functions.literals import parameter_table
+from siftframe.operators.reshaping import derive, project, select_columns
+from siftframe.operators.scaling import Scaling
+from siftframe.operators.stages import stages_survived
+from siftframe.plans.acquisition import SOURCE_TABLES, assemble_properties
+from siftframe.plans.homes import CleaningRules, fit_cleaning
+from siftframe.plans.inputs import AREA, LOT, TAX_VALUE
 from siftframe.runtime.sizes import spread
 from siftframe.runtime.workspace import materialize, output_folder
-from siftframe.sources.catalog import load_table
+from siftframe.sources.catalog import load_table, load_tables
 from siftframe.sources.csv_lines import infer_types, parse_lines
 from siftframe.sources.schemas import WIDE_PROPERTIES
-from siftframe.sources.versions import publish
+from siftframe.sources.versions import VersionedFolder, publish, read_published
 
 EXTRACT = "saved_copy_lines"
 
+LINE_COLUMNS = ("line", "outcome", "dropped_at", "reason")
+SHOWN_MEASURES = {"logerror": "logerror_scaled", AREA: "area_scaled", LOT: "lot_scaled", TAX_VALUE: "value_scaled"}
+
 
 def load_saved_copy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every line of the extract against the declared schema, and type the sound ones.
@@ -31,3 +44,57 @@ def load_saved_copy(spark: SparkSession, data_dir: str, output_dir: str | None =
 def infer_saved_copy_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of each column of the extract from all of its values; one odd value makes a column text."""
     return infer_types(spread(load_table(spark, data_dir, EXTRACT)), WIDE_PROPERTIES.names)
+
+
+def fit_history(acquired: DataFrame, rules: CleaningRules) -> dict[str, DataFrame]:
+    """What later deliveries need from the history: its ``surviving`` columns, and the ``scaling`` of its clean rows."""
+    spark = acquired.sparkSession
+    homes, surviving = fit_cleaning(acquired, rules)
+    return {
+        "surviving": parameter_table(spark, [{"columns": surviving}], "columns ARRAY<STRING>"),
+        "scaling": Scaling.min_max(homes, numeric_columns(homes, exclude=["parcelid"])).to_table(spark),
+    }
+
+
+def judge_lines(parsed: DataFrame, rules: CleaningRules, surviving: Sequence[str]) -> DataFrame:
+    """Clean parsed lines one by one, and keep them all: ``LINE_COLUMNS`` tell what became of each.
+
+    ``outcome`` is the status of a damaged line, 'dropped' with the step in ``dropped_at``, or 'ready'.
+    """
+    stages = [*rules.selection(parsed), *rules.repairs(parsed, surviving)]
+    marked = derive(parsed, {"_step": f"IF(status = 'ok', nullif({stages_survived(stages)}, {len(stages)}), NULL)"})
+    reasons = {number: f"removed by the step {stage.name}" for number, stage in enumerate(stages)}
+    verdict = {
+        "outcome": "CASE WHEN status != 'ok' THEN status WHEN _step IS NULL THEN 'ready' ELSE 'dropped' END",
+        "dropped_at": "_step + 1",
+        "reason": f"coalesce(reason, {sql.map_codes('_step', reasons)})",
+    }
+    return project(marked, {"line_id": "line_id", "line": "line", **verdict, **stages[-1].columns})
+
+
+def prepare_new_extract(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, refit: bool = False
+) -> DataFrame:
+    """Clean and scale a newly delivered extract exactly as the history was, and account for each of its lines.
+
+    The history's fit is saved on the first run, or with ``refit``; later runs read nothing else of the history. Saves
+    the scaled ``ready`` rows, and a ``quarantine`` of the damaged and dropped lines with their text and the reason.
+    """
+    rules, fit_folder = CleaningRules(), output_folder(spark, output_dir, "history_fit")
+    if refit or not VersionedFolder(spark, fit_folder).exists():
+        publish(spark, fit_folder, fit_history(assemble_properties(load_tables(spark, data_dir, SOURCE_TABLES)), rules))
+    fit = read_published(spark, fit_folder, ["surviving", "scaling"])
+
+    parsed = materialize(parse_lines(spread(load_table(spark, data_dir, EXTRACT)), WIDE_PROPERTIES))
+    lines = Scaling.from_table(fit["scaling"]).transform(judge_lines(parsed, rules, fit["surviving"].first().columns))
+    tables = {
+        "ready": lines.where("outcome = 'ready'").drop(*LINE_COLUMNS),
+        "quarantine": lines.where("outcome != 'ready'").select("line_id", *LINE_COLUMNS),
+    }
+    publish(spark, output_folder(spark, output_dir, "prepared_extract"), tables)
+
+    shown = {"county": "county"} | {
+        name: column if column in lines.columns else sql.double(None) for column, name in SHOWN_MEASURES.items()
+    }
+    if_ready = [f"IF(outcome = 'ready', {value}, NULL) AS {name}" for name, value in shown.items()]
+    return lines.selectExpr("line_id", "outcome", "dropped_at", "parcelid", *if_ready)

@@ -31,7 +31,7 @@ from siftframe.plans.acquisition import (
     load_acquired,
     saved_properties,
 )
-from siftframe.plans.inputs import AREA, PROPERTIES, PROPERTIES_SQL, SALES, TAX_VALUE, load_properties
+from siftframe.plans.inputs import AREA, PROPERTIES, PROPERTIES_SQL, SALE_KEY, SALES, TAX_VALUE, load_properties
 from siftframe.runtime.workspace import materialize, output_folder
 from siftframe.sources import schemas
 from siftframe.sources.catalog import load_tables
@@ -137,11 +137,21 @@ class CleaningRules:
 
 def clean_homes(acquired: DataFrame, rules: CleaningRules | None = None) -> DataFrame:
     """The clean table, with exactly the surviving columns. The input is read once."""
-    rules = rules or CleaningRules()
+    homes, _ = fit_cleaning(acquired, rules or CleaningRules())
+    return homes
+
+
+def fit_cleaning(acquired: DataFrame, rules: CleaningRules) -> tuple[DataFrame, list[str]]:
+    """The clean table, and all that the rules learn from it: the columns that are dense enough to survive."""
     properties = empty_text_to_null(nan_to_null(acquired))
     selected = apply_stages(properties, rules.selection(properties))
     stored, surviving = store_with_dense_columns(selected, rules.column_share)
-    return apply_stages(stored, rules.repairs(stored, surviving))
+    return apply_stages(stored, rules.repairs(stored, surviving)), surviving
+
+
+def key_of(homes: DataFrame) -> list[str] | None:
+    """The columns that tell clean rows apart, or None if cleaning dropped one of them."""
+    return SALE_KEY if set(SALE_KEY) <= set(homes.columns) else None
 
 
 def with_fixed_columns(homes: DataFrame, columns: Sequence[str] = HOME_COLUMNS) -> DataFrame:
@@ -175,12 +185,22 @@ def load_homes(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> Da
     return materialize(with_fixed_columns(homes, columns))
 
 
-def clean_properties(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_properties(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    refresh: bool = False,
+    column_share: float = CleaningRules.column_share,
+    row_share: float = CleaningRules.row_share,
+) -> DataFrame:
     """Turn the saved wide table into complete rows for single-unit homes, and save those as ``homes``.
 
-    A complete CSV copy under ``output_dir`` is reused. An absent or partial one is built first.
+    A complete CSV copy under ``output_dir`` is reused unless ``refresh`` is set. An absent or partial one is built
+    first. Columns, and then rows, that are less full than their share are dropped.
     """
-    homes = clean_homes(load_acquired(spark, data_dir, saved_properties(spark, output_dir), cached=True))
+    acquired = load_acquired(spark, data_dir, saved_properties(spark, output_dir), cached=not refresh)
+    homes = clean_homes(acquired, CleaningRules(column_share=column_share, row_share=row_share))
     saved = publish(spark, output_folder(spark, output_dir, "clean_properties"), {"homes": homes})
     return with_fixed_columns(saved["homes"])
 
@@ -282,12 +302,15 @@ _STAGE_NAMES = ("joined", "located", "single_use", "livable", "dense", "filled",
 CLEANING_FUNNEL_SQL = _STAGES_SQL + "UNION ALL".join(_funnel_row_sql(*stage) for stage in enumerate(_STAGE_NAMES, 1))
 
 
-def county_error_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def county_error_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, refresh: bool = False
+) -> DataFrame:
     """From source tables to the answer: the number of clean sales and their mean estimate error per county.
 
-    Acquires, saves, reloads, cleans and summarises. A restart with the same ``output_dir`` reuses a complete copy.
+    Acquires, saves, reloads, cleans and summarises. A restart with the same ``output_dir`` reuses a complete copy,
+    unless ``refresh`` is set.
     """
-    acquired = load_acquired(spark, data_dir, saved_properties(spark, output_dir), cached=True)
+    acquired = load_acquired(spark, data_dir, saved_properties(spark, output_dir), cached=not refresh)
     columns = ["county", "parcelid", "logerror"]
     homes = with_fixed_columns(clean_homes(_slim(acquired, columns)), columns)
     figures = {"n_rows": "count(*)", "n_parcels": "count(DISTINCT parcelid)", "mean_logerror": "avg(logerror)"}

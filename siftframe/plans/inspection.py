@@ -58,9 +58,9 @@ SELECT side, row_number() OVER (PARTITION BY side ORDER BY parcelid)::INT AS pla
 """
 
 
-def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw exactly 15 different shoppers at random, to look at."""
-    return sample(load_table(spark, data_dir, SHOPPERS), ["customer_id"], 15)
+def sample_rows(spark: SparkSession, data_dir: str, *, n: int = 15, seed: int = 0) -> DataFrame:
+    """Draw exactly ``n`` different shoppers at random, to look at."""
+    return sample(load_table(spark, data_dir, SHOPPERS), ["customer_id"], n, seed)
 
 
 def melt_measurements(spark: SparkSession, data_dir: str) -> DataFrame:

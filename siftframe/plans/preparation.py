@@ -18,23 +18,23 @@ from siftframe.operators.splitting import (
     features_and_target,
     holdout_sizes,
     split_tables,
+    store_by_split,
     train_share_sizes,
     with_split,
 )
 from siftframe.plans.acquisition import SOURCE_TABLES, assemble_properties
-from siftframe.plans.homes import clean_homes, with_fixed_columns
+from siftframe.plans.homes import clean_homes, key_of, with_fixed_columns
 from siftframe.plans.inputs import (
     AREA,
     PROPERTIES,
     PROPERTIES_SQL,
-    SALE_KEY,
     SHOPPER_MEASURES,
     SHOPPERS,
     TAX_VALUE,
     load_properties,
     load_sales,
 )
-from siftframe.runtime.workspace import materialize, new_folder, output_folder
+from siftframe.runtime.workspace import new_folder, output_folder
 from siftframe.sources import schemas
 from siftframe.sources.catalog import load_table, load_tables
 from siftframe.sources.versions import publish, read_published
@@ -66,7 +66,7 @@ class Prepared:
         seed: int,
     ) -> "Prepared":
         """Split, then fit min-max scaling for all numeric columns but the ``unscaled`` ones."""
-        rows = with_split(df, key, sizes, seed)
+        rows = store_by_split(with_split(df, key, sizes, seed))
         return cls(rows, Scaling.min_max(split_tables(rows).train, numeric_columns(df, exclude=unscaled)))
 
     def tables(self) -> dict[str, DataFrame]:
@@ -75,14 +75,15 @@ class Prepared:
         return {**sets._asdict(), "scaling": self.scaling.to_table(self.rows.sparkSession)}
 
 
-def prepare_properties(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def prepare_properties(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = 123
+) -> DataFrame:
     """Split the clean homes 56/24/20 and min-max scale all three sets by the training rows.
 
     Saves the sets and the scaling. Returns each sale's set, with its error, area and value before and after scaling.
     """
-    homes = materialize(clean_homes(assemble_properties(load_tables(spark, data_dir, SOURCE_TABLES))))
-    key = SALE_KEY if set(SALE_KEY) <= set(homes.columns) else None
-    prepared = Prepared.of(homes, key, ["parcelid"], holdout_sizes, seed=123)
+    homes = clean_homes(assemble_properties(load_tables(spark, data_dir, SOURCE_TABLES)))
+    prepared = Prepared.of(homes, key_of(homes), ["parcelid"], holdout_sizes, seed)
     publish(spark, output_folder(spark, output_dir, "prepared_properties"), prepared.tables())
 
     names = {"logerror": "logerror_scaled", AREA: "area_scaled", TAX_VALUE: "value_scaled"}
@@ -91,7 +92,9 @@ def prepare_properties(spark: SparkSession, data_dir: str, output_dir: str | Non
     return prepared.scaling.transform(unscaled, {column: names[column] for column in names if column in homes.columns})
 
 
-def prepare_shoppers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def prepare_shoppers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = 123
+) -> DataFrame:
     """Remove outlying shoppers, encode gender, split 60/20/20 and min-max scale by the training rows.
 
     The fences of income judge all three measures, which share its order of magnitude. Saves the sets and the
@@ -99,7 +102,7 @@ def prepare_shoppers(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     kept = remove_outliers(load_table(spark, data_dir, SHOPPERS), SHOPPER_MEASURES, fences_from="annual_income")
     genders = DummyEncoding.fit(kept, "gender")
-    prepared = Prepared.of(genders.transform(kept), ["customer_id"], ["customer_id"], train_share_sizes, seed=123)
+    prepared = Prepared.of(genders.transform(kept), ["customer_id"], ["customer_id"], train_share_sizes, seed)
     publish(spark, output_folder(spark, output_dir, "prepared_shoppers"), prepared.tables())
 
     names = dict(zip(SHOPPER_MEASURES, ("age_scaled", "income_scaled", "score_scaled")))
@@ -107,13 +110,15 @@ def prepare_shoppers(spark: SparkSession, data_dir: str, output_dir: str | None
     return prepared.scaling.transform(prepared.rows.select("customer_id", *SHOPPER_MEASURES, flags, SPLIT), names)
 
 
-def split_features_target(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def split_features_target(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = 13
+) -> DataFrame:
     """Encode gender as one flag, split the shoppers 56/24/20, and part the features from the spending score.
 
     Saves the whole ``train`` set for exploring, and ``<set>_features`` and ``<set>_target`` for each set.
     """
     shoppers = binary_indicator(load_table(spark, data_dir, SHOPPERS), "gender", "Male", "is_male")
-    rows = with_split(shoppers, ["customer_id"], seed=13)
+    rows = store_by_split(with_split(shoppers, ["customer_id"], seed=seed))
     sets = split_tables(rows)
     tables = {"train": sets.train}
     for name, members in sets._asdict().items():
@@ -123,26 +128,26 @@ def split_features_target(spark: SparkSession, data_dir: str, output_dir: str |
     return rows
 
 
-def split_by_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_by_holdout(spark: SparkSession, data_dir: str, *, seed: int = 123) -> DataFrame:
     """Split the booked sales, which have no key, into sets of exactly 56, 24 and 20 percent."""
-    return with_split(load_sales(spark, data_dir), key=None, seed=123)
+    return with_split(load_sales(spark, data_dir), key=None, seed=seed)
 
 
-def split_by_train_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_by_train_share(spark: SparkSession, data_dir: str, *, seed: int = 123) -> DataFrame:
     """Split all shoppers, unchanged, into sets of exactly 60, 20 and 20 percent."""
-    return with_split(load_table(spark, data_dir, SHOPPERS), ["customer_id"], train_share_sizes, seed=123)
+    return with_split(load_table(spark, data_dir, SHOPPERS), ["customer_id"], train_share_sizes, seed)
 
 
 def dummy_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encode each parcel's land use as indicators, one per level found but the first.
 
-    Saves ``properties`` with a column per indicator in place of the description, and returns them as an array.
+    Saves all columns of ``properties`` with one more per indicator, and returns the indicators as an array.
     """
     tables = load_tables(spark, data_dir, [PROPERTIES, "propertylandusetype"])
     properties = add_lookups(tables[PROPERTIES], {"propertylandusetypeid": tables["propertylandusetype"]})
     land_uses = properties.select("parcelid", "propertylandusedesc")
     encoding = DummyEncoding.fit(land_uses, "propertylandusedesc")
-    publish(spark, output_folder(spark, output_dir, "encoded_land_use"), {"properties": encoding.transform(land_uses)})
+    publish(spark, output_folder(spark, output_dir, "encoded_land_use"), {"properties": encoding.transform(properties)})
     return land_uses.withColumn("indicators", encoding.as_array())
 
 

@@ -23,12 +23,19 @@ QUALITY = "buildingqualitytypeid"
 SIZE_MEASURES = [AREA, LOT, TAX_VALUE]
 
 
-def drop_sparse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Drop the columns that are under half full, then the rows under 70% full, and save the rest as ``properties``.
+def drop_sparse(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    column_share: float = 0.5,
+    row_share: float = 0.7,
+) -> DataFrame:
+    """Drop the columns, then the rows, that are less full than their share, and save the rest as ``properties``.
 
     Returns, for each kept parcel, how many of the kept columns it has and which ones it lacks.
     """
-    kept = keep_dense(load_properties(spark, data_dir))
+    kept = keep_dense(load_properties(spark, data_dir), column_share, row_share)
     publish(spark, output_folder(spark, output_dir, "dense_properties"), {"properties": kept})
     present = {column: sql.present(kept, column) for column in kept.columns}
     lacking = [f"IF({test}, NULL, {sql.text(column)})" for column, test in present.items()]

@@ -12,7 +12,7 @@ from siftframe.operators.binning import scatter_counts
 from siftframe.operators.filters import keep_complete
 from siftframe.operators.ordering import sort_rows
 from siftframe.operators.quantiles import describe
-from siftframe.operators.reshaping import aggregate, derive, rename_columns
+from siftframe.operators.reshaping import aggregate, derive, rename_columns, stack
 from siftframe.operators.segmentation import Segmentation, elbow, elbow_curve
 from siftframe.operators.splitting import split_tables, with_split
 from siftframe.plans.homes import load_homes
@@ -63,25 +63,29 @@ def _load_shopper_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, SHOPPERS).select("customer_id", *SHOPPER_FEATURES)
 
 
-def segment_shoppers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Segment the shoppers into three groups by age and income, and label each with a segment and its centre.
+def segment_shoppers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = N_SEGMENTS, seed: int = 0
+) -> DataFrame:
+    """Segment the shoppers into ``k`` groups by age and income, and label each with a segment and its centre.
 
     Saves the model as ``scaling`` and ``centers``, and ``scatter_counts`` per cluster.
     """
     shoppers = _load_shopper_features(spark, data_dir)
-    model = Segmentation.fit(shoppers, list(SHOPPER_FEATURES), N_SEGMENTS)
+    model = Segmentation.fit(shoppers, list(SHOPPER_FEATURES), k, seed=seed)
     return _deliver_segments(shoppers, model, SHOPPER_FEATURES, output_folder(spark, output_dir, "shopper_segments"))
 
 
-def segment_measurements(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Cluster the flowers into three groups by sepal and petal width, and label every row.
+def segment_measurements(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = N_SEGMENTS, seed: int = 0
+) -> DataFrame:
+    """Cluster the flowers into ``k`` groups by sepal and petal width, and label every row.
 
     Columns are named by position, since published copies of such data spell them in many ways. Saves the model as
     ``scaling`` and ``centers``, and ``scatter_counts`` per cluster.
     """
     named = rename_columns(read_dataset(spark, data_dir, MEASUREMENTS), schemas.MEASUREMENTS.names)
     flowers = named.select("row_id", "species", *FLOWER_WIDTHS)
-    model = Segmentation.fit(flowers, list(FLOWER_WIDTHS), N_SEGMENTS)
+    model = Segmentation.fit(flowers, list(FLOWER_WIDTHS), k, seed=seed)
     return _deliver_segments(flowers, model, FLOWER_WIDTHS, output_folder(spark, output_dir, "flower_segments"))
 
 
@@ -99,19 +103,21 @@ def choose_cluster_count(spark: SparkSession, data_dir: str, output_dir: str | N
     return derive(labelled, {"chosen_k": str(k)})
 
 
-def score_holdout_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_holdout_segments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = N_SEGMENTS, seed: int = 13
+) -> DataFrame:
     """Fit shopper segments on the training set alone, save them, and label all three sets from the saved model."""
-    shoppers = with_split(keep_complete(_load_shopper_features(spark, data_dir)), ["customer_id"], seed=13)
-    model = Segmentation.fit(split_tables(shoppers).train, list(SHOPPER_FEATURES), N_SEGMENTS)
+    shoppers = with_split(keep_complete(_load_shopper_features(spark, data_dir)), ["customer_id"], seed=seed)
+    model = Segmentation.fit(split_tables(shoppers).train, list(SHOPPER_FEATURES), k)
     folder = output_folder(spark, output_dir, "holdout_segments")
     publish(spark, folder, model.to_tables(spark))
     return with_segments(shoppers, load_segmentation(spark, folder), SHOPPER_FEATURES, as_text=False)
 
 
-def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_profiles(spark: SparkSession, data_dir: str, *, k: int = N_SEGMENTS) -> DataFrame:
     """Describe the age, income and spending of each shopper segment, to see what sets the segments apart."""
     shoppers = load_table(spark, data_dir, SHOPPERS)
-    model = Segmentation.fit(shoppers, list(SHOPPER_FEATURES), N_SEGMENTS)
+    model = Segmentation.fit(shoppers, list(SHOPPER_FEATURES), k)
     return describe(model.transform(shoppers), SHOPPER_MEASURES, ["cluster"])
 
 
@@ -146,21 +152,49 @@ def elbow_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return elbow_curve(spark, fits)
 
 
-def _under_each_k(df: DataFrame, features: Sequence[str], standardize: bool) -> DataFrame:
-    for k, model in Segmentation.fit_each(df, features, COMPARED_KS, standardize).items():
+def _under_each_k(df: DataFrame, fits: Mapping[int, Segmentation]) -> DataFrame:
+    for k, model in fits.items():
         df = model.transform(df, f"cluster_k{k}").drop("distance_sq")
     return df
 
 
 def compare_cluster_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every shopper to a segment under k = 2, 3, 4 and 5, to compare the segmentations."""
-    return _under_each_k(_load_shopper_features(spark, data_dir), list(SHOPPER_FEATURES), standardize=True)
+    shoppers = _load_shopper_features(spark, data_dir)
+    return _under_each_k(shoppers, Segmentation.fit_each(shoppers, list(SHOPPER_FEATURES), COMPARED_KS))
+
+
+def cluster_count_panels(spark: SparkSession, data_dir: str, *, bins: int = 50, seed: int = 0) -> DataFrame:
+    """Count the shoppers per segment on one grid of age and income, for scatter panels of k = 2, 3, 4 and 5.
+
+    Each occupied square comes with its middle and its segment's centre. A k above the distinct points has no panel.
+    """
+    shoppers = keep_complete(_load_shopper_features(spark, data_dir), list(SHOPPER_FEATURES))
+    fits = Segmentation.fit_each(shoppers, list(SHOPPER_FEATURES), COMPARED_KS, seed=seed)
+    clusters = {str(k): f"IF({fit.k == k}, cluster_k{k}, NULL)" for k, fit in fits.items()}
+    labelled = stack(_under_each_k(shoppers, fits), list(SHOPPER_FEATURES), clusters, "k", "cluster")
+    squares = scatter_counts(labelled, ["age"], "annual_income", ["k", "cluster"], bins, pad_constants=False)
+
+    centers = nested_literal({k: fit.centers.tolist() for k, fit in fits.items()}, "MAP<STRING, ARRAY<ARRAY<DOUBLE>>>")
+    return squares.withColumn("center", centers[F.col("k")][F.col("cluster")]).selectExpr(
+        "CAST(k AS INT) AS k",
+        "cluster",
+        "x_bin AS age_bin",
+        "y_bin AS income_bin",
+        "x_mid AS age_mid",
+        "y_mid AS income_mid",
+        "n",
+        f"{fits[COMPARED_KS[0]].clusters.sizes.sum()}L AS n_total",
+        "center[0] AS center_age",
+        "center[1] AS center_income",
+    )
 
 
 def compare_flower_cluster_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every flower to a cluster of its unscaled widths under k = 2, 3, 4 and 5."""
     flowers = load_table(spark, data_dir, MEASUREMENTS).select("row_id", "species", *FLOWER_WIDTHS)
-    return _under_each_k(flowers, list(FLOWER_WIDTHS), standardize=False).drop(*FLOWER_WIDTHS)
+    fits = Segmentation.fit_each(flowers, list(FLOWER_WIDTHS), COMPARED_KS, standardize=False)
+    return _under_each_k(flowers, fits).drop(*FLOWER_WIDTHS)
 
 
 def clusters_vs_species(spark: SparkSession, data_dir: str) -> DataFrame:

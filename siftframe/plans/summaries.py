@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siftframe.functions import sql
+from siftframe.operators.classes import QuantileClasses
 from siftframe.operators.contingency import Crosstab
 from siftframe.operators.grouping import means_by_group
 from siftframe.operators.quantiles import QUARTILES, describe, quantiles
 from siftframe.operators.ranks import with_mid_ranks
+from siftframe.operators.reports import class_table
 from siftframe.operators.reshaping import derive
 from siftframe.plans.inputs import (
     AREA,
@@ -16,16 +17,19 @@ from siftframe.plans.inputs import (
     PROPERTIES_SQL,
     SALES,
     SALES_SQL,
+    SOLD_PROPERTIES_SQL,
     STATISTICS_SQL,
     TAX_VALUE,
     every_measure_sql,
     load_properties,
     load_sales,
     long_form_sql,
+    store_sold_properties,
 )
 from siftframe.sources.catalog import load_tables
 
 TAX_MEASURES = [TAX_VALUE, "taxamount"]
+SALE_FLAGS = {"has_pool": HAS_POOL, "tax_delinquent": "IF(taxdelinquencyflag = 'Y', 1, 0)"}
 
 
 def describe_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,15 +77,12 @@ FROM ({SALES_SQL}) WHERE logerror IS NOT NULL
 def bin_target_by_quartile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the estimate error at its quartiles into the classes 1 to 4. An error on a cut joins the lower class."""
     sales = load_sales(spark, data_dir)
-    cuts = [row.value for row in quantiles(sales, ["logerror"], QUARTILES).collect()]
-    return derive(sales, {"error_quartile": f"1 + {sql.count_true([f'logerror > {sql.double(cut)}' for cut in cuts])}"})
+    return QuantileClasses.fit(sales, "logerror").transform(sales, "error_quartile")
 
 
-BIN_TARGET_BY_QUARTILE_SQL = f"""
-SELECT *, 1 + {" + ".join(f"(logerror > quantile_cont(logerror, {p}) OVER ())::INT" for p in QUARTILES)}
-       AS error_quartile
-FROM ({SALES_SQL})
-"""
+_ERROR_QUARTILE_SQL = "1" + "".join(f" + (logerror > quantile_cont(logerror, {p}) OVER ())::INT" for p in QUARTILES)
+
+BIN_TARGET_BY_QUARTILE_SQL = f"SELECT *, {_ERROR_QUARTILE_SQL} AS error_quartile FROM ({SALES_SQL})"
 
 
 def group_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,3 +132,45 @@ SELECT regionidzip, heatingorsystemtypeid, n AS observed,
        AS expected
 FROM ({_every_cell_sql("regionidzip", "heatingorsystemtypeid")})
 """
+
+
+def wide_class_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the quartiles of the estimate error side by side: flag counts with margins, and statistics of measures.
+
+    Uses every booked sale of a known parcel that has an error. A missing pool count or tax flag counts as 0.
+    """
+    measures = [AREA, TAX_VALUE]
+    sales = store_sold_properties(spark, data_dir, ["poolcnt", "taxdelinquencyflag", *measures])
+    quartiles = QuantileClasses.fit(sales, "logerror")
+    classed = quartiles.transform(derive(sales, SALE_FLAGS), "error_quartile")
+    table = class_table(classed, list(SALE_FLAGS), measures, "error_quartile", quartiles.levels)
+    return table.toDF("variable", "label", *[f"quartile_{level}" for level in quartiles.levels], "overall")
+
+
+def _class_row_sql(variable: str, label: str, figure: str) -> str:
+    classes = {f"quartile_{level}": f"error_quartile = {level}" for level in (1, 2, 3, 4)} | {"overall": "true"}
+    figures = ", ".join(f"({figure} FILTER ({members}))::DOUBLE AS {name}" for name, members in classes.items())
+    return f"SELECT '{variable}' AS variable, '{label}' AS label, {figures} FROM classed"
+
+
+_FLAG_FIGURES_SQL = {"0": "count(nullif({}, 1))", "1": "count(nullif({}, 0))", "All": "count({})"}
+_MEASURE_FIGURES_SQL = {
+    "count": "count({})",
+    "mean": "avg({})",
+    "std": "stddev_samp({})",
+    "min": "min({})",
+    **{f"{point:.0%}": f"quantile_cont({{}}, {point})" for point in QUARTILES},
+    "max": "max({})",
+}
+_CLASS_ROWS_SQL = [
+    _class_row_sql(variable, label, figure.format(SALE_FLAGS.get(variable, variable)))
+    for variable in [*SALE_FLAGS, AREA, TAX_VALUE]
+    for label, figure in (_FLAG_FIGURES_SQL if variable in SALE_FLAGS else _MEASURE_FIGURES_SQL).items()
+]
+
+WIDE_CLASS_TABLES_SQL = f"""
+WITH classed AS MATERIALIZED (
+    SELECT *, {_ERROR_QUARTILE_SQL} AS error_quartile FROM ({SOLD_PROPERTIES_SQL}) WHERE logerror IS NOT NULL
+)
+{" UNION ALL ".join(_CLASS_ROWS_SQL)}
+"""

@@ -5,7 +5,6 @@ goes to a new numbered subfolder and counts only once a marker file is in it. Re
 number. This needs no rename, so it works the same on object stores. One application at a time should write a folder.
 """
 
-import math
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -18,6 +17,7 @@ from siftframe.runtime.concurrency import together
 from siftframe.runtime.files import Location
 
 MARKER = "_COMPLETE"
+MAX_NESTING = 3
 VERSION_NAME = re.compile(r"v(?P<number>\d+)-(?P<kind>full|changes)-[0-9a-f]+")
 
 
@@ -51,9 +51,9 @@ class VersionedFolder:
                 found.append(Version(int(name["number"]), name["kind"] == "full", path))
         return sorted(found)
 
-    def live(self, before: float = math.inf) -> list[Version]:
+    def live(self) -> list[Version]:
         """What a reader needs: the last full version and the changes since, with one version for each number."""
-        versions = list({version.number: version for version in self.versions() if version.number < before}.values())
+        versions = list({version.number: version for version in self.versions()}.values())
         last_full = max((i for i, version in enumerate(versions) if version.is_full), default=0)
         return versions[last_full:]
 
@@ -107,3 +107,10 @@ def read_published(spark: SparkSession, folder: str, names: Sequence[str]) -> di
     """Tables from the latest version that :func:`publish` completed."""
     path = VersionedFolder(spark, folder).latest().path
     return together(spark, {name: partial(spark.read.parquet, f"{path}/{name}") for name in names})
+
+
+def superseded_under(spark: SparkSession, output_dir: str) -> list[Version]:
+    """The versions that no new reader will use, in all of the folders that jobs keep under ``output_dir``."""
+    patterns = [f"{str(output_dir).rstrip('/')}/{'*/' * depth}v*/{MARKER}" for depth in range(MAX_NESTING + 1)]
+    folders = {marker.rsplit("/", 2)[0] for pattern in patterns for marker in Location(spark, pattern).matches()}
+    return [version for folder in sorted(folders) for version in VersionedFolder(spark, folder).superseded()]

@@ -3,12 +3,14 @@ from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from siftframe.runtime.limits import BROADCAST_BYTES, SORT_ROWS
 from siftframe.runtime.session import build_session
 from tests.made_up_tables import awkward_tables, write_tables
+from tests.plan_log import plan_log_settings
 from tests.running import Case, Runs
 
 # Limits so low that a few hundred rows take the paths meant for huge tables: repeated counting and salted shuffles.
@@ -24,6 +26,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        **plan_log_settings(tmp_path_factory.mktemp("events")),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -53,8 +56,10 @@ def runs(spark, awkward_dir, tmp_path_factory) -> Iterator[Runs]:
     tables = awkward_tables()
     reordered = {name: table.take(list(reversed(range(len(table))))) for name, table in tables.items()}
     emptied = {name: table.slice(0, 0) for name, table in tables.items()}
+    given = {name: pq.read_table(Path(os.environ["TEST_DATA_DIR"], "sf0.01", f"{name}.parquet")) for name in tables}
     inputs = {
-        "given": ({}, Path(os.environ["TEST_DATA_DIR"], "sf0.01")),
+        # In several files, since some faults show only when partial results have to be merged.
+        "given": ({}, write_tables(given, tmp_path_factory.mktemp("given"), n_files=3)),
         "awkward": ({}, awkward_dir),
         "awkward_at_tight_limits": (TIGHT_LIMITS, write_tables(reordered, tmp_path_factory.mktemp("parts"), n_files=3)),
         "empty": ({}, write_tables(emptied, tmp_path_factory.mktemp("empty"))),

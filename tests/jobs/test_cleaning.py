@@ -3,6 +3,7 @@
 from siftframe.plans import homes, profiles, repairs
 from siftframe.plans.acquisition import ACQUIRE_PROPERTIES_SQL, CACHED_PROPERTY_LOAD_SQL
 from siftframe.plans.inputs import PROPERTIES_SQL, SHOPPER_MEASURES, TAX_VALUE
+from tests.cleaning_by_hand import clean
 from tests.comparing import assert_same_rows
 
 
@@ -36,6 +37,19 @@ def test_clean_properties_saves_exactly_the_surviving_columns(case):
     assert returned.drop(columns=saved.columns, errors="ignore").isna().all().all()
 
 
+def test_clean_properties_follows_the_written_recipe(case):
+    expected, *_ = clean(case.query(CACHED_PROPERTY_LOAD_SQL))
+    saved = case.saved(homes.clean_properties, "clean_properties", "homes")
+    assert list(saved.columns) == list(expected.columns)
+    assert_same_rows(saved, expected)
+
+
+def test_cleaning_takes_other_shares_and_can_refresh_its_copy(spark, awkward_dir, tmp_path):
+    usual = homes.clean_properties(spark, awkward_dir, tmp_path)
+    strict = homes.clean_properties(spark, awkward_dir, tmp_path, refresh=True, column_share=0, row_share=1)
+    assert usual.count() > strict.count() and len(list((tmp_path / "acquired_properties").iterdir())) == 2
+
+
 def test_profile_properties_saves_counts_of_all_rows(case):
     def saved(table: str):
         return case.saved(profiles.profile_properties, "property_profile", table)

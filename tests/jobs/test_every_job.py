@@ -8,7 +8,9 @@ import pyarrow.compute as pc
 import pytest
 
 from siftframe.jobs import all_jobs
+from siftframe.sources.versions import publish
 from tests.comparing import assert_matches_sql
+from tests.plan_log import recorded_steps, recording
 
 JOBS = all_jobs()
 STATEMENTS = {name: getattr(inspect.getmodule(job), f"{name.upper()}_SQL", None) for name, job in JOBS.items()}
@@ -19,7 +21,7 @@ UNSCALABLE_STEPS = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|EvalPyt
 @pytest.fixture(scope="module", autouse=True)
 def start_selected_jobs(request, runs) -> None:
     for item in request.session.items:
-        if item.module is request.module:
+        if item.module is request.module and hasattr(item, "callspec"):
             runs.start(JOBS[item.callspec.params["name"]])
 
 
@@ -39,6 +41,13 @@ def test_columns_do_not_depend_on_the_data_and_never_hold_nan(name, runs):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_plan_has_no_cross_join_python_step_or_gathering_percentile(name, runs):
+def test_no_executed_plan_has_a_cross_join_python_step_or_gathering_percentile(name, runs):
     for case in runs.cases.values():
-        assert not UNSCALABLE_STEPS.search(case.result(JOBS[name]).plan)
+        steps = case.steps(JOBS[name])
+        assert steps and not list(filter(UNSCALABLE_STEPS.search, steps))
+
+
+def test_a_cross_join_is_seen_even_if_only_a_saved_table_has_it(spark, tmp_path):
+    with recording(spark) as tag:
+        publish(spark, tmp_path, {"pairs": spark.range(2).crossJoin(spark.range(2).toDF("other"))})["pairs"].collect()
+    assert any(map(UNSCALABLE_STEPS.search, recorded_steps(spark, tag)))

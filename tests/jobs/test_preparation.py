@@ -8,7 +8,7 @@ import pytest
 
 from siftframe.plans import charts, inspection, preparation, segments
 from siftframe.plans.homes import CLEAN_PROPERTIES_SQL
-from siftframe.plans.inputs import AREA, SALES_SQL, SHOPPER_MEASURES, TAX_VALUE
+from siftframe.plans.inputs import AREA, PROPERTIES_SQL, SALES_SQL, SHOPPER_MEASURES, TAX_VALUE
 from tests.comparing import assert_same_rows
 
 
@@ -128,3 +128,32 @@ def test_swarm_points(case):
 )
 def test_seeded_jobs_ignore_row_order_and_file_layout(job, runs):
     assert_same_rows(runs.cases["awkward"].run(job), runs.cases["awkward_at_tight_limits"].run(job))
+
+
+def test_dummy_encode_saves_every_property_column_with_the_indicators(case):
+    returned = case.run(preparation.dummy_encode).sort_values("parcelid")
+    saved = case.saved(preparation.dummy_encode, "encoded_land_use", "properties").sort_values("parcelid")
+    parcels = case.query(PROPERTIES_SQL)
+    assert list(saved.columns[:44]) == list(parcels.columns)
+    assert_same_rows(saved.iloc[:, :44], parcels)
+    assert saved.iloc[:, 44:].to_numpy().tolist() == [list(indicators) for indicators in returned.indicators]
+
+
+def test_min_max_scale_saves_the_ranges_of_the_training_county(case):
+    train = case.query(f"FROM ({PROPERTIES_SQL}) WHERE fips = 6037")
+    saved = case.saved(preparation.min_max_scale, "min_max_scaling", "scaling")
+    ranges = [(name, train[name].min(), train[name].max()) for name in case.run(preparation.min_max_scale).columns[2:]]
+    assert_same_rows(saved[["column_name", "min_value", "max_value"]], pd.DataFrame(ranges))
+
+
+def test_standard_scale_saves_a_deviation_of_one_for_the_constant_year(case):
+    saved = case.saved(preparation.standard_scale, "standard_scaling", "scaling").set_index("column_name")
+    assert saved.scale["assessmentyear"] == 1
+
+
+def test_segment_measurements_saves_the_model_behind_its_labels(case):
+    job = segments.segment_measurements
+    sizes = case.run(job).groupby(["cluster", "center_sepal_width", "center_petal_width"]).size().reset_index(name="n")
+    centers = case.saved(job, "flower_segments", "centers")
+    assert_same_rows(sizes, [(f"cluster_{row.cluster}", *row.center, row.n) for row in centers.itertuples()])
+    assert case.saved(job, "flower_segments", "scatter_counts").n.sum() == sizes.n.sum()

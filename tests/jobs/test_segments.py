@@ -213,3 +213,29 @@ def test_property_segment_errors(case):
             means = (errors[members].mean(), errors.mean())
             expected.append((i, members.sum(), len(errors), distances[members].sum(), *means))
     assert_same_rows(rows.drop(columns="center"), expected)
+
+
+def test_cluster_count_panels(case):
+    panels = case.run(segments.cluster_count_panels)
+    points = case.query("SELECT age::DOUBLE, annual_income::DOUBLE FROM shoppers").dropna().to_numpy()
+    assert sorted(set(panels.k)) == ([2, 3, 4, 5] if len(points) else [])
+    for k, panel in panels.groupby("k"):
+        low, width, deviation = points.min(axis=0), np.ptp(points, axis=0), points.std(axis=0)
+        centers = panel.groupby("cluster")[["center_age", "center_income"]].first().to_numpy()
+        distances = squared_distances(points / deviation, centers / deviation)
+        assert len(centers) == k and distances.min(axis=1).sum() <= 1.1 * least_inertia(points / deviation, k)
+
+        bins = np.minimum(np.floor((points - low) * 50 / width), 49).astype(int)
+        squares, counts = np.unique(np.column_stack([distances.argmin(axis=1), bins]), axis=0, return_counts=True)
+        expected = [
+            (k, *square, *(low + (square[1:] + 0.5) * width / 50), n, len(points), *centers[square[0]])
+            for square, n in zip(squares, counts)
+        ]
+        assert_same_rows(panel, expected)
+
+
+def test_panels_of_few_points_with_a_constant_feature(spark, tmp_path):
+    columns = ["id AS customer_id", "'' AS gender", "30 AS age", "id % 2 * 10 AS annual_income", "1 AS spending_score"]
+    spark.range(5).selectExpr(*columns).write.parquet(str(tmp_path / "shoppers.parquet"))
+    panels = segments.cluster_count_panels(spark, tmp_path).drop("cluster")
+    assert_same_rows(panels, [(2, 25, 0, 30.0, 0.1, 3, 5, 30.0, 0.0), (2, 25, 49, 30.0, 9.9, 2, 5, 30.0, 10.0)])

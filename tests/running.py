@@ -10,14 +10,15 @@ from pyspark.sql import SparkSession
 
 from siftframe.jobs import Job, saves_tables
 from siftframe.sources.versions import read_published
-from tests.comparing import open_tables, plan_of
+from tests.comparing import open_tables
+from tests.plan_log import recorded_steps, recording
 
 
 @dataclass(frozen=True)
 class Result:
     table: pa.Table
     dtypes: list[tuple[str, str]]
-    plan: str
+    tag: str
 
 
 @dataclass(frozen=True)
@@ -45,10 +46,15 @@ class Case:
         path = self.output_dir / job.__name__ / folder
         return read_published(self.spark, str(path), [table])[table].toArrow().to_pandas()
 
+    def steps(self, job: Job) -> list[str]:
+        """The physical operators of every query that the job ran."""
+        return recorded_steps(self.spark, self.result(job).tag)
+
     def execute(self, job: Job) -> Result:
         output = [str(self.output_dir / job.__name__)] if saves_tables(job) else []
-        df = job(self.spark, str(self.data_dir), *output)
-        return Result(df.toArrow(), df.dtypes, plan_of(df))
+        with recording(self.spark) as tag:
+            df = job(self.spark, str(self.data_dir), *output)
+            return Result(df.toArrow(), df.dtypes, tag)
 
 
 class Runs:
