@@ -38,7 +38,7 @@ IS_HELD_OUT = "crc32(CAST(CAST(doc_id AS STRING) AS BINARY)) % 4 <=> 2"
 
 
 def token_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Count each document's bytes and tokens, and flag those that exceed the context length.
 
@@ -114,7 +114,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "source")
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document and decode it again, reporting digests of the ids and of the bytes that come back."""
     vocabulary = load_vocabulary(tokenizer_dir)
     encoded = with_costly(spread(_documents(spark, data_dir)), "token_ids", token_ids(vocabulary))
