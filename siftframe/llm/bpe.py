@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from siftframe.functions import sql
 from siftframe.llm.batches import bytes_of, offsets_of, slices
 from siftframe.llm.expressions import content
-from siftframe.llm.merge_tree import NO_RANK, NO_TOKEN, merge_pieces
+from siftframe.llm.merge_tree import MAX_RANK, NO_TOKEN, PairRanks, merge_pieces
 
 # The usual pattern of byte-level vocabularies: contractions, and runs of letters, digits, other marks or spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -26,8 +26,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 SLICE_BYTES = 1 << 22
 SLICE_TOKENS = 1 << 20
 
-MAX_RANK = 1 << 24
-
 
 class Vocabulary:
     """Tokens by rank, and the pattern that cuts a text into the pieces that are merged separately."""
@@ -40,13 +38,7 @@ class Vocabulary:
         by_rank = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
         self._byte_ranks = np.array([ranks[bytes([byte])] for byte in range(256)])
-        merges = sorted(
-            (ranks[token[:cut]] * MAX_RANK + ranks[token[cut:]], rank)
-            for token, rank in ranks.items()
-            for cut in range(1, len(token))
-            if token[:cut] in ranks and token[cut:] in ranks
-        )
-        self._pairs, self._pair_ranks = np.array([*merges, (MAX_RANK**2, NO_RANK)]).T.copy()
+        self._pair_ranks = PairRanks(ranks)
         self._splitter = _Splitter(pattern)
 
     @classmethod
@@ -71,7 +63,7 @@ class Vocabulary:
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         data, offsets = bytes_of(pieces)
-        merged = merge_pieces(self._byte_ranks[data], offsets, self._ranks_of_pairs)
+        merged = merge_pieces(self._byte_ranks[data], offsets, self._pair_ranks)
 
         # A piece that is a token is that token, even if no chain of merges leads to it.
         whole = pc.index_in(pieces, self._tokens).fill_null(NO_TOKEN).to_numpy()
@@ -83,11 +75,6 @@ class Vocabulary:
         starts = pa.array(offsets_of(is_start)[offsets], pa.int32())
         return pa.ListArray.from_arrays(starts, pa.array(merged[is_start], pa.int32()))
 
-    def _ranks_of_pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        pairs = left * MAX_RANK + right
-        places = np.searchsorted(self._pairs, pairs)
-        return np.where(self._pairs[places] == pairs, self._pair_ranks[places], NO_RANK)
-
 
 def token_ids(vocabulary: Vocabulary, text: str = "text") -> Column:
     """The ids of each whole text, as ``ARRAY<INT>``, without special tokens and without a shuffle.

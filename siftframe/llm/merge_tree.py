@@ -5,10 +5,12 @@ rank of that token joined with the next, with the position in its low bits; ever
 children. So the root is the leftmost pair of the lowest rank. A merge changes three leaves, those of the new token,
 of the one it swallowed and of its live neighbour on the left, and a piece costs n log n steps instead of n squared.
 
-Pieces of similar length advance in step, one merge each at a time, so that NumPy does the work.
+Pieces of similar length advance in step, one merge each at a time, so that NumPy does the work. The last few, such
+as one very long piece, finish one by one.
 """
 
-from collections.abc import Callable
+import bisect
+from collections.abc import Mapping
 
 import numpy as np
 
@@ -18,9 +20,33 @@ POSITION_BITS = 32
 NO_RANK = (1 << 31) - 1
 NO_MERGE = NO_RANK << POSITION_BITS
 NO_TOKEN = -1
+MAX_RANK = 1 << 24
 
-# Maps two arrays of tokens to the ranks of their concatenations, or NO_RANK.
-PairRanks = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# With fewer unfinished pieces than this, the overhead of a NumPy call outweighs its speed.
+MIN_PIECES_IN_STEP = 16
+
+
+class PairRanks:
+    """For two tokens, the rank of their concatenation, or ``NO_RANK`` if that is no token."""
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        merges = sorted(
+            (ranks[token[:cut]] * MAX_RANK + ranks[token[cut:]], rank)
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        )
+        self._pairs, self._ranks = np.array([*merges, (MAX_RANK**2, NO_RANK)]).T.copy()
+
+    def of_many(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left * MAX_RANK + right
+        places = np.searchsorted(self._pairs, pairs)
+        return np.where(self._pairs[places] == pairs, self._ranks[places], NO_RANK)
+
+    def of_one(self, left: int, right: int) -> int:
+        pair, pairs = left * MAX_RANK + right, self._pairs.data
+        place = bisect.bisect_left(pairs, pair)
+        return self._ranks.item(place) if pairs[place] == pair else NO_RANK
 
 
 def merge_pieces(tokens: np.ndarray, offsets: np.ndarray, pair_ranks: PairRanks) -> np.ndarray:
@@ -36,51 +62,81 @@ def merge_pieces(tokens: np.ndarray, offsets: np.ndarray, pair_ranks: PairRanks)
         leaves = ranges(np.arange(len(pieces)) << depth, lengths[pieces])
         padded = np.full(len(pieces) << depth, NO_TOKEN)
         padded[leaves] = tokens[places]
-        _merge_in_step(padded, depth, pair_ranks)
+        _Pieces(padded, depth, pair_ranks).merge_all()
         merged[places] = padded[leaves]
     return merged
 
 
-class _Forest:
-    """Minimum trees over consecutive runs of ``2 ** depth`` leaves, stored level by level from the leaves up."""
+class _Pieces:
+    """Pieces that are each padded with ``NO_TOKEN`` to ``2 ** depth`` positions, and merged in place.
 
-    def __init__(self, leaves: np.ndarray, depth: int):
-        self._levels = [leaves]
-        for _ in range(depth):
-            self._levels.append(np.minimum(self._levels[-1][0::2], self._levels[-1][1::2]))
-        self.roots = self._levels[-1]
+    ``before`` and ``after`` hold the live neighbours of each position, or -1 at the ends of its piece. ``levels`` holds
+    all their trees side by side, from the leaves up to one root per piece.
+    """
 
-    def update(self, nodes: np.ndarray, values: np.ndarray | int) -> None:
+    def __init__(self, tokens: np.ndarray, depth: int, pair_ranks: PairRanks):
+        self.tokens, self.depth, self.pair_ranks = tokens, depth, pair_ranks
+        self.before, self.after = np.full(len(tokens), -1), np.full(len(tokens), -1)
+        inner = np.flatnonzero(tokens != NO_TOKEN)
+        inner = inner[inner % (1 << depth) > 0]
+        self.before[inner], self.after[inner - 1] = inner - 1, inner
+        self.levels = [np.full(len(tokens), NO_MERGE)]
+        self.levels[0][inner - 1] = self._leaves(inner - 1, inner)
+        for _ in range(depth):
+            self.levels.append(np.minimum(self.levels[-1][0::2], self.levels[-1][1::2]))
+
+    def merge_all(self) -> None:
+        unfinished = np.flatnonzero(self.levels[-1] < NO_MERGE)
+        while len(unfinished) >= MIN_PIECES_IN_STEP:
+            self._merge_once_in_each(unfinished)
+            unfinished = unfinished[self.levels[-1][unfinished] < NO_MERGE]
+        for piece in unfinished.tolist():
+            self._finish(piece)
+
+    def _merge_once_in_each(self, pieces: np.ndarray) -> None:
+        rank, at = np.divmod(self.levels[-1][pieces], 1 << POSITION_BITS)
+        swallowed = self.after[at]
+        left, right = self.before[at], self.after[swallowed]
+        self.tokens[at], self.tokens[swallowed] = rank, NO_TOKEN
+        self.after[at], self.before[right[right >= 0]] = right, at[right >= 0]
+        self._update(swallowed, NO_MERGE)
+        self._update(at, self._leaves(at, right))
+        self._update(left[left >= 0], self._leaves(left[left >= 0], at[left >= 0]))
+
+    def _leaves(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        ranks = self.pair_ranks.of_many(self.tokens[left], self.tokens[right])
+        return np.where(right < 0, NO_MERGE, ranks << POSITION_BITS | left)
+
+    def _update(self, nodes: np.ndarray, values: np.ndarray | int) -> None:
         """Set at most one leaf of each tree, and mend the paths to the roots."""
-        for level in self._levels[:-1]:
+        for level in self.levels[:-1]:
             level[nodes] = values
             nodes, values = nodes >> 1, np.minimum(values, level[nodes ^ 1])
-        self.roots[nodes] = values
-
-
-def _merge_in_step(tokens: np.ndarray, depth: int, pair_ranks: PairRanks) -> None:
-    """Merge, in place, pieces that are each padded with ``NO_TOKEN`` to ``2 ** depth`` positions."""
-
-    def leaf(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return np.where(right < 0, NO_MERGE, pair_ranks(tokens[left], tokens[right]) << POSITION_BITS | left)
-
-    # The live neighbours of each position, or -1 at the ends of its piece.
-    before, after = np.full(len(tokens), -1), np.full(len(tokens), -1)
-    inner = np.flatnonzero(tokens != NO_TOKEN)
-    inner = inner[inner % (1 << depth) > 0]
-    before[inner], after[inner - 1] = inner - 1, inner
-    leaves = np.full(len(tokens), NO_MERGE)
-    leaves[inner - 1] = leaf(inner - 1, inner)
-    forest = _Forest(leaves, depth)
-
-    best = forest.roots
-    while len(best := best[best < NO_MERGE]):
-        at = best & ((1 << POSITION_BITS) - 1)
-        swallowed = after[at]
-        left, right = before[at], after[swallowed]
-        tokens[at], tokens[swallowed] = best >> POSITION_BITS, NO_TOKEN
-        after[at], before[right[right >= 0]] = right, at[right >= 0]
-        forest.update(swallowed, NO_MERGE)
-        forest.update(at, leaf(at, right))
-        forest.update(left[left >= 0], leaf(left[left >= 0], at[left >= 0]))
-        best = forest.roots[at >> depth]
+        self.levels[-1][nodes] = values
+
+    def _finish(self, piece: int) -> None:
+        """The same merges for a single piece, on plain integers."""
+        tokens, before, after = self.tokens.data, self.before.data, self.after.data
+        *levels, roots = (level.data for level in self.levels)
+
+        def update(node: int, partner: int) -> None:
+            rank = NO_RANK if partner < 0 else self.pair_ranks.of_one(tokens[node], tokens[partner])
+            value = rank << POSITION_BITS | node
+            for level in levels:
+                if level[node] == value:
+                    return
+                level[node] = value
+                node, value = node >> 1, min(value, level[node ^ 1])
+            roots[node] = value
+
+        while roots[piece] < NO_MERGE:
+            rank, at = divmod(roots[piece], 1 << POSITION_BITS)
+            swallowed = after[at]
+            left, right = before[at], after[swallowed]
+            tokens[at], tokens[swallowed], after[at] = rank, NO_TOKEN, right
+            if right >= 0:
+                before[right] = at
+            if left >= 0:
+                update(left, at)
+            update(swallowed, -1)
+            update(at, right)

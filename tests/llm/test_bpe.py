@@ -70,6 +70,11 @@ def test_letters_and_digits_of_recent_unicode_releases_split_like_the_library(vo
     assert vocabulary.encode(pa.array(texts)).to_pylist() == [encoding.encode_ordinary(text) for text in texts]
 
 
+def test_one_very_long_piece(vocabulary, encoding):
+    texts = ["".join(random.Random(0).choices("etaoinshr", k=40_000)), "=" * 20_001]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == [encoding.encode_ordinary(text) for text in texts]
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_ties_go_left_under_any_ranks(seed):
     rng = random.Random(seed)
