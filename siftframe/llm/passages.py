@@ -19,16 +19,20 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from siftframe.functions import sql
 from siftframe.llm.batches import Words, ranges
 from siftframe.llm.count_min import PIECE_SCHEMA, REPLY_SCHEMA, BlockedCountMin
-from siftframe.llm.expressions import SPACES, WORD
+from siftframe.llm.expressions import SPACES, WORD, content
 from siftframe.runtime.sizes import shuffle_partitions
 
 # Less text than this is not worth a chunk of its own.
 MIN_CHUNK_BYTES = 1 << 18
 
+# What a row counts for besides its text, so that a chunk of empty texts is bounded too.
+ROW_BYTES = 16
+
 # A word with the white space after it; the first word also takes the white space before it.
 SPACED_WORD = re.compile(f"[{SPACES}]*{WORD}[{SPACES}]*".encode())
 
@@ -60,11 +64,15 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError(f"A window has at least one word, not {window}.")
-    n_bytes = docs.selectExpr(f"coalesce(sum(octet_length({sql.name(text)})), 0) + 1").first()[0]
+    n_bytes = docs.selectExpr(f"coalesce(sum(octet_length({content(text)}) + {ROW_BYTES}L), 1)").first()[0]
     n_tasks = min(shuffle_partitions(docs.sparkSession), math.ceil(n_bytes / MIN_CHUNK_BYTES))
     n_chunks = max(math.ceil(n_bytes / chunk_bytes), n_tasks)
     count_min = BlockedCountMin.of_width(math.ceil(n_bytes * counters_per_byte), n_tasks)
 
+    number = f"CAST(pmod(xxhash64({sql.name(doc_id)}, {sql.name(text)}), {n_chunks}) AS INT)"
+    dealt = docs.selectExpr(f"{number} AS chunk", "struct(*) AS document")
+    schema = T.StructType([dealt.schema["document"], *T.StructType.fromDDL(OUTCOME_SCHEMA)])
+
     def sketch(rows: pa.Table) -> pa.Table:
         chunk = _Chunk(rows, doc_id, text, window)
         return count_min.sketch(chunk.number, chunk.digests)
@@ -77,14 +85,12 @@ def remove_repeated_passages(
         return chunk.candidates(count_min.may_repeat(chunk.digests, replies))
 
     def cut(rows: pa.Table, lost: pa.Table) -> pa.Table:
-        return _Chunk(rows, doc_id, text, window).without(lost["starts"].combine_chunks().flatten().to_numpy())
+        starts = lost["starts"].combine_chunks().flatten().to_numpy()
+        return _Chunk(rows, doc_id, text, window).without(starts).cast(to_arrow_schema(schema))
 
-    number = f"CAST(pmod(xxhash64({sql.name(doc_id)}, {sql.name(text)}), {n_chunks}) AS INT)"
-    dealt = docs.selectExpr(f"{number} AS chunk", "struct(*) AS document")
     chunks = dealt.groupBy("chunk")
     replies = chunks.applyInArrow(sketch, PIECE_SCHEMA).groupBy("block").applyInArrow(merge, REPLY_SCHEMA)
     candidates = chunks.cogroup(replies.groupBy("chunk")).applyInArrow(nominate, CANDIDATE_SCHEMA)
-    schema = T.StructType([dealt.schema["document"], *T.StructType.fromDDL(OUTCOME_SCHEMA)])
     outcomes = chunks.cogroup(_lost_windows(candidates).groupBy("chunk")).applyInArrow(cut, schema)
 
     added = ["n_words", "n_removed", "removed_spans"]

@@ -65,8 +65,9 @@ def documents(spark: SparkSession, rows: Iterable[Sequence], n_partitions: int =
 
 
 def with_clashes(docs: DataFrame, *results: str) -> DataFrame:
-    """Add columns that hold their own name: those that must pass through, and stale ``results`` to be replaced."""
-    return docs.select("*", *[F.lit(name).alias(name) for name in [*CLASHING_NAMES, *results]])
+    """Add columns of other types, and ones that hold their own name: to pass through, or as stale ``results``."""
+    others = "map('k', array(1.5BD)) AS a_map", "timestamp_seconds(60) AS a_time", "struct(X'00', 1) AS a_struct"
+    return docs.selectExpr("*", *others).select("*", *[F.lit(name).alias(name) for name in [*CLASHING_NAMES, *results]])
 
 
 def records(df: DataFrame) -> list[dict]:
@@ -75,6 +76,7 @@ def records(df: DataFrame) -> list[dict]:
 
 def assert_clashes_survive(rows: list[dict]) -> None:
     assert rows and all(row[name] == name for row in rows for name in CLASHING_NAMES)
+    assert all((row["a_map"], row["a_time"].timestamp()) == ([("k", [1.5])], 60) for row in rows)
 
 
 def assert_native_and_shuffle_free(df: DataFrame) -> None:
