@@ -24,6 +24,9 @@ MIN_KEY, MAX_KEY = -(1 << 63), (1 << 63) - 1
 # The low bits of a key come from the id and the others from the text.
 ID_BITS = 24
 
+# About the most text that one task puts in order, and so the most in one file.
+MAX_RANGE_BYTES = 1 << 30
+
 
 class Cut(NamedTuple):
     """A boundary just below ``key``, with the exact bytes and rows that lie below it."""
@@ -54,8 +57,8 @@ def assign_shards(
     ``tolerance`` of a shard or half a document, whichever is more; a group of copies is split only if that demands it.
     A shard is itself cut into ranges, one per task, so there may be far more tasks than shards.
 
-    A null text has size 1. Rows with the same id and text share a shard and take different slots. With fewer rows
-    than shards, some shards are empty.
+    A null text has size 1. Rows with the same id and text take different slots, but are never split and so count
+    as one document for the balance. With fewer rows than shards, some shards are empty.
     """
     if n_shards < 1 or tolerance < 0:
         raise ValueError("It takes at least one shard and a tolerance that is not negative.")
@@ -64,7 +67,8 @@ def assign_shards(
     key = F.expr(f"shiftleft({of_text}, {ID_BITS}) | pmod({of_id}, {1 << ID_BITS})")
     weighed = pin(docs.select(key.alias("key"), size.alias("size")), total="coalesce(sum(size), 0)")
 
-    per_shard = math.ceil(shuffle_partitions(docs.sparkSession) / n_shards)
+    n_tasks = max(shuffle_partitions(docs.sparkSession), weighed.figures["total"] / MAX_RANGE_BYTES)
+    per_shard = math.ceil(n_tasks / n_shards)
     step = weighed.figures["total"] / (n_shards * per_shard)
     slacks = [step / 4 if at % per_shard else step * per_shard * tolerance for at in range(n_shards * per_shard)]
     cuts = find_cuts(weighed.table, [Goal(at * step, slack) for at, slack in enumerate(slacks)][1:])
