@@ -94,7 +94,7 @@ def with_token_counts(docs: DataFrame, tokenizer: Tokenizer, cache_dir: str, tex
     digest = F.unhex(F.sha2(normalised, 256)).alias("digest")
 
     digests = materialize(docs.select(digest))
-    stored = cache.read().dropDuplicates(["digest"])
+    stored = cache.read().join(digests.distinct(), "digest", "left_semi").dropDuplicates(["digest"])
     looked_up = pin(digests.distinct().join(stored, "digest", "left"), n_misses="count_if(n_tokens IS NULL)")
     counts = looked_up.table.where("n_tokens IS NOT NULL")
     if looked_up.figures["n_misses"]:
