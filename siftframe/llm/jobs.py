@@ -116,13 +116,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document and decode it again, reporting digests of the ids and of the bytes that come back."""
-    vocabulary = load_vocabulary(tokenizer_dir)
-    encoded = with_costly(spread(_documents(spark, data_dir)), "token_ids", token_ids(vocabulary))
-    return encoded.select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(decoded_bytes(vocabulary), 256).alias("decoded_sha256"),
+    encoded = with_round_trip(spread(_documents(spark, data_dir)), load_vocabulary(tokenizer_dir))
+    return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+def with_round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add ``token_ids`` and ``n_tokens``, and digests of the ids joined by commas and of their decoded bytes."""
+    return with_costly(docs, "token_ids", token_ids(vocabulary)).withColumns(
+        {
+            "n_tokens": F.size("token_ids").cast("long"),
+            "ids_sha256": F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256),
+            "decoded_sha256": F.sha2(decoded_bytes(vocabulary), 256),
+        }
     )
 
 

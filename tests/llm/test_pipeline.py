@@ -1,4 +1,5 @@
 import random
+from hashlib import sha256
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -62,6 +63,7 @@ def test_every_decision_takes_effect_on_awkward_rows(keyed_spark, labels_dir):
     assert all(row["n_chars"] == (None if row["text"] is None else len(row["text"])) for row in hidden)
     assert all(row in hidden for row in mixed) and [row["doc_id"] for row in mixed].count(203) == 3
     assert sorted(decoded(encoded)) == sorted(row["text"] for row in mixed)
+    assert {row["decoded_sha256"] for row in encoded} == {sha256(row["text"].encode()).hexdigest() for row in mixed}
     assert CARD not in "".join(decoded(encoded))
     assert_clashes_survive(encoded)
 
