@@ -8,9 +8,7 @@ costs more than the stage at hand. Empty tables pass through every stage.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftframe.llm.bpe import token_ids
-from siftframe.llm.expressions import with_costly
-from siftframe.llm.jobs import MAX_BIT_DISTANCE, RECIPE, SHINGLE_WORDS, fit_toxicity, load_vocabulary
+from siftframe.llm.jobs import MAX_BIT_DISTANCE, RECIPE, SHINGLE_WORDS, fit_toxicity, load_vocabulary, with_round_trip
 from siftframe.llm.mixing import mix
 from siftframe.llm.pseudonyms import pseudonymise, session_key
 from siftframe.llm.simhash import drop_near_duplicates
@@ -46,9 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace ``text`` by ``token_ids`` and ``n_tokens`` in every row. An empty or null text has no ids."""
-    encoded = with_costly(docs, "token_ids", token_ids(load_vocabulary()))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
+    """Replace ``text`` by ``token_ids``, with their count and digests of both directions. A null text has no ids."""
+    return with_round_trip(docs, load_vocabulary()).drop("text")
 
 
 STAGES = [
