@@ -36,7 +36,7 @@ ROW_BYTES = 16
 # A word with the white space after it; the first word also takes the white space before it.
 SPACED_WORD = re.compile(f"[{SPACES}]*{WORD}[{SPACES}]*".encode())
 
-CANDIDATE_SCHEMA = "high BIGINT, low BIGINT, doc_id BIGINT, place BIGINT"
+CANDIDATE_SCHEMA = "high BIGINT, low BIGINT, place BIGINT, doc_id BIGINT"
 OUTCOME_SCHEMA = "kept STRING, n_words BIGINT, n_removed BIGINT, removed_spans ARRAY<STRUCT<start: INT, stop: INT>>"
 SPANS = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()}))
 
@@ -137,17 +137,18 @@ class _Chunk:
         One that a smaller id has within this chunk is lost already. It is sent without an id and under a key of its
         own, so a passage that fills a third of the corpus still makes a small group.
         """
-        high, low = self.digests[may_repeat].view(np.int64).T
-        order = np.lexsort((low, high))
-        high, low = high[order], low[order]
-        ids = np.repeat(self._ids, self._n_windows)[may_repeat][order]
-        places = (self.number << 32) + self._starts[may_repeat][order]
+        high, low = self.digests[may_repeat].view(np.int64).T.copy()
+        ids = np.repeat(self._ids, self._n_windows)[may_repeat]
+        places = (self.number << 32) + self._starts[may_repeat]
 
-        opens_group = np.ones(len(order), bool)
-        opens_group[1:] = (high[1:] != high[:-1]) | (low[1:] != low[:-1])
-        is_lost = ids > ids[opens_group][np.cumsum(opens_group) - 1]
+        # The sort is stable, so each group of equal digests opens with its smallest id.
+        order = np.lexsort((low, high))
+        opens_group, is_lost = np.ones(len(order), bool), np.zeros(len(order), bool)
+        opens_group[1:] = (np.diff(high[order]) != 0) | (np.diff(low[order]) != 0)
+        is_lost[order] = ids[order] > ids[order[opens_group]][np.cumsum(opens_group) - 1]
         high[is_lost], low[is_lost] = places[is_lost], 0
-        return pa.table({"high": high, "low": low, "doc_id": pa.array(ids, mask=is_lost), "place": places})
+        # The rows stay in text order, in which their ids and places compress far better.
+        return pa.table({"high": high, "low": low, "place": places, "doc_id": pa.array(ids, mask=is_lost)})
 
     def without(self, starts: np.ndarray) -> pa.Table:
         """Every document with what is left once the windows that start at the given words are gone."""
