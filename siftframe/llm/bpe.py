@@ -3,7 +3,7 @@
 import base64
 import itertools
 import sys
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +23,7 @@ from siftframe.llm.merge_tree import MAX_RANK, NO_TOKEN, PairRanks, merge_pieces
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # A task works on this much text at a time, and merges each distinct piece in it once.
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
 SLICE_TOKENS = 1 << 20
 
 
@@ -83,9 +83,8 @@ def token_ids(vocabulary: Vocabulary, text: str = "text") -> Column:
     """
 
     @F.arrow_udf("ARRAY<INT>")
-    def encode(texts: pa.Array) -> pa.Array:
-        parts = slices(texts, pc.binary_length(texts), SLICE_BYTES)
-        return pa.concat_arrays([vocabulary.encode(part) for part in parts])
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _encoded(vocabulary, batches)
 
     return encode(F.make_valid_utf8(F.expr(content(text))))
 
@@ -94,13 +93,29 @@ def decoded_bytes(vocabulary: Vocabulary, ids: str = "token_ids") -> Column:
     """The bytes that a column of ids stands for; null if the array is null or holds a null or unknown id."""
 
     @F.arrow_udf("BINARY")
-    def decode(lists: pa.Array) -> pa.Array:
-        parts = slices(lists, lists.value_lengths(), SLICE_TOKENS)
-        return pa.concat_arrays([vocabulary.decode(part) for part in parts])
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            yield from map(vocabulary.decode, slices(lists, lists.value_lengths(), SLICE_TOKENS))
 
     return decode(F.col(sql.name(ids)))
 
 
+def round_trip(vocabulary: Vocabulary, text: str = "text") -> Column:
+    """A struct of :func:`token_ids` and the bytes ``decoded`` from them. It takes one Python worker instead of two."""
+
+    @F.arrow_udf("token_ids ARRAY<INT>, decoded BINARY")
+    def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in _encoded(vocabulary, batches):
+            yield pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["token_ids", "decoded"])
+
+    return encode_and_decode(F.make_valid_utf8(F.expr(content(text))))
+
+
+def _encoded(vocabulary: Vocabulary, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
+    for texts in batches:
+        yield from map(vocabulary.encode, slices(texts, pc.binary_length(texts), SLICE_BYTES))
+
+
 class _Splitter:
     """Cuts texts into the matches of a pattern, as tiktoken does.
 

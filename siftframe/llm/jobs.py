@@ -10,7 +10,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftframe.llm.bpe import Vocabulary, decoded_bytes, token_ids
+from siftframe.functions.columns import spare_name
+from siftframe.llm.bpe import Vocabulary, round_trip
 from siftframe.llm.expressions import WORD, content, with_costly, words
 from siftframe.llm.mixing import Recipe, plan_mix
 from siftframe.llm.passages import remove_repeated_passages
@@ -122,13 +123,15 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | N
 
 def with_round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``, and digests of the ids joined by commas and of their decoded bytes."""
-    return with_costly(docs, "token_ids", token_ids(vocabulary)).withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "ids_sha256": F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256),
-            "decoded_sha256": F.sha2(decoded_bytes(vocabulary), 256),
-        }
-    )
+    holder = spare_name(docs, "round_trip")
+    ids, decoded = F.col(holder)["token_ids"], F.col(holder)["decoded"]
+    results = {
+        "token_ids": ids,
+        "n_tokens": F.size(ids).cast("long"),
+        "ids_sha256": F.sha2(F.concat_ws(",", ids.cast("array<string>")), 256),
+        "decoded_sha256": F.sha2(decoded, 256),
+    }
+    return with_costly(docs, holder, round_trip(vocabulary)).withColumns(results).drop(holder)
 
 
 def fit_toxicity(docs: DataFrame, data_dir: str) -> ToxicityModel:
