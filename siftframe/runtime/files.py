@@ -14,6 +14,9 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._file_system.getFileStatus(self._path).isDirectory()
+
     def matches(self) -> list[str]:
         """Read the path as a glob pattern and list the paths that fit it."""
         return [status.getPath().toString() for status in self._file_system.globStatus(self._path) or []]

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from siftframe.runtime.concurrency import together
+from siftframe.runtime.files import Location
 from siftframe.runtime.limits import BATCH_BYTES
 from siftframe.runtime.sizes import estimated_bytes
 from siftframe.sources.catalog import as_declared, read_dataset, table_path
@@ -33,7 +34,9 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, folder: str, min
     new_files = _new_files(spark, path, [version.path for version in [*copies.versions(), *in_place.versions()]])
 
     def copy_to(version: str) -> None:
-        rows = spark.read.schema(stored.schema).parquet(*[row.path for row in new_files.select("path").collect()])
+        files = [row.path for row in new_files.select("path").collect()]
+        partitioning = {"basePath": path} if Location(spark, path).is_folder() else {}
+        rows = spark.read.schema(stored.schema).options(**partitioning).parquet(*files)
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / min_batches)).parquet(f"{version}/rows")
 
     def take_in(version: str) -> None:

@@ -17,7 +17,7 @@ def count(runs):
 
 
 def test_acquisition_joins_the_properties_once(count):
-    assert count(acquisition.acquire_properties, r"FileScan.*latitude.*properties_2017\.parquet") == 1
+    assert count(acquisition.acquire_properties, r"FileScan.*bedroomcnt.*properties_2017\.parquet") == 1
 
 
 def test_no_hot_keys_are_sought_among_one_sale_per_parcel(count):

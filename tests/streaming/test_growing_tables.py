@@ -14,7 +14,7 @@ from siftframe.runtime.limits import BATCH_BYTES
 from siftframe.streaming import gaps, sales, segments
 from siftframe.streaming.replay import ChangedSourceError, replay_table
 from siftframe.streaming.sinks import append_to_table, finish
-from tests.comparing import assert_matches_sql, open_tables
+from tests.comparing import assert_matches_sql, assert_same_rows, open_tables
 from tests.conftest import session_with
 
 # Each job's growing table, and SQL for those of its columns that do not depend on what the first run saw.
@@ -67,6 +67,13 @@ def test_a_changed_file_is_an_error(spark, awkward_dir, tmp_path, n_files):
         replay_table(spark, tmp_path, SALES, f"{tmp_path}/output")
 
 
+def test_a_copied_table_keeps_its_partition_column(spark, tmp_path):
+    rows = spark.range(4, numPartitions=1).selectExpr("id", "id % 2 AS part")
+    rows.write.parquet(f"{tmp_path}/things.parquet", partitionBy="part")
+    finish(append_to_table(replay_table(spark, tmp_path, "things", f"{tmp_path}/out"), f"{tmp_path}/out", "rows"))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/rows"), rows)
+
+
 def test_a_batch_stays_within_its_bytes_however_large_the_table(spark, awkward_dir, tmp_path):
     sizes = [path.stat().st_size for path in write_pieces(awkward_dir, tmp_path, SHOPPERS, 12, range(12))]
     assert 2 * max(sizes) < 3 * min(sizes)
