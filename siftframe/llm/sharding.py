@@ -24,6 +24,9 @@ MIN_KEY, MAX_KEY = -(1 << 63), (1 << 63) - 1
 # The low bits of a key come from the id and the others from the text.
 ID_BITS = 24
 
+# The first round of counting divides all keys into 2 ** 12 bins, and each later one divides an interval into 2 ** 4.
+FIRST_PROBE_BITS, PROBE_BITS = 12, 4
+
 # About the most text that one task puts in order, and so the most in one file.
 MAX_RANGE_BYTES = 1 << 30
 
@@ -94,34 +97,35 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
-def find_cuts(weighed: DataFrame, goals: Sequence[Goal], max_probes: int = 1 << 12) -> list[Cut]:
+def find_cuts(weighed: DataFrame, goals: Sequence[Goal]) -> list[Cut]:
     """For each goal, a cut through rows of a 64-bit ``key`` and a positive ``size``.
 
-    Every round spreads about ``max_probes`` boundaries over the key intervals that still hold a goal, and counts the
-    bytes below each in one aggregation. A goal is met by the nearest boundary once that is within its slack, or once
-    the interval holds a single key and cannot be cut any finer.
+    Every round spreads probes over the keys of each interval that still holds a goal, and counts the bytes below all
+    of them in one aggregation. A goal is met by the nearest probe once that is within its slack, or once the interval
+    holds a single key and cannot be cut any finer. How a cut divides the rows does not depend on the other goals.
     """
     cuts = [Cut(MIN_KEY, 0, 0)] * len(goals)
     waiting = {Cut(MIN_KEY, 0, 0): list(range(len(goals)))} if goals else {}
-    width_bits = 64
+    width_bits, finer_bits = 64, 64 - FIRST_PROBE_BITS
     while waiting:
-        finer_bits = max(width_bits - max((max_probes // len(waiting)).bit_length() - 1, 2), 0)
         histogram = _histogram(weighed, [start.key for start in waiting], width_bits, finer_bits)
-        unmet = defaultdict(list)
+        unmet, varying_bits = defaultdict(list), 0
         for start, numbers in waiting.items():
             bins, below = [], start
             for counted in histogram[start.key]:
                 low = Cut(counted.number << finer_bits, below.n_bytes, below.n_rows)
                 below = Cut(low.key + (1 << finer_bits), low.n_bytes + counted.n_bytes, low.n_rows + counted.n_rows)
-                bins.append((low, below, counted.is_single))
+                bins.append((low, below, counted.varying))
             for number in numbers if bins else []:
                 goal = goals[number]
                 at = bisect.bisect_left(bins, goal.n_bytes, hi=len(bins) - 1, key=lambda edges: edges[1].n_bytes)
-                low, high, is_single = bins[at]
+                low, high, varying = bins[at]
                 cuts[number] = low if goal.n_bytes - low.n_bytes <= high.n_bytes - goal.n_bytes else high
-                if abs(cuts[number].n_bytes - goal.n_bytes) > goal.slack and not is_single:
+                if abs(cuts[number].n_bytes - goal.n_bytes) > goal.slack and varying:
                     unmet[low].append(number)
-        waiting, width_bits = unmet, finer_bits
+                    varying_bits |= varying
+        # Rounds in which no interval would fall into several bins are skipped.
+        waiting, width_bits, finer_bits = unmet, finer_bits, (varying_bits.bit_length() - 1) // PROBE_BITS * PROBE_BITS
     return cuts
 
 
@@ -142,7 +146,7 @@ def _histogram(weighed: DataFrame, starts: Sequence[int], width_bits: int, finer
         prefixes = ", ".join(f"{start >> width_bits}L" for start in starts)
         weighed = weighed.where(f"shiftright(key, {width_bits}) IN ({prefixes})")
     counts = weighed.groupBy(F.shiftright("key", finer_bits).alias("number")).agg(
-        F.sum("size").alias("n_bytes"), F.count("*").alias("n_rows"), (F.min("key") == F.max("key")).alias("is_single")
+        F.sum("size").alias("n_bytes"), F.count("*").alias("n_rows"), F.expr("min(key) ^ max(key) AS varying")
     )
     histogram = defaultdict(list)
     for counted in sorted(counts.collect()):

@@ -7,6 +7,7 @@ import pytest
 from siftframe.llm.jobs import balanced_shards
 from siftframe.llm.sharding import MAX_KEY, MIN_KEY, Goal, assign_shards, find_cuts, write_shards
 from tests.comparing import assert_same_rows, make_table, plan_of
+from tests.conftest import session_with
 from tests.llm.made_up_documents import (
     assert_clashes_survive,
     awkward_documents,
@@ -55,7 +56,8 @@ def test_copies_stay_together_unless_they_are_too_many_and_layout_does_not_matte
     shards_per_text = Counter(text for text, _ in {(row["text"], row["shard"]) for row in sharded})
     assert [text for text, n_shards in shards_per_text.items() if n_shards > 1] == texts[-1:]
 
-    again = assign_shards(documents(spark, reversed(list(enumerate(texts))), 7), 5, tolerance=0.02)
+    larger_cluster = session_with(spark, {"spark.sql.shuffle.partitions": "37"})
+    again = assign_shards(documents(larger_cluster, reversed(list(enumerate(texts))), 7), 5, tolerance=0.02)
     assert_same_rows(again, [row.values() for row in sharded])
 
 

@@ -37,7 +37,7 @@ TOXIC = [
 HARMLESS = [
     "You are not an idiot.",
     "You aren\u2019t stupid",
-    "The article said the driver was an idiot.",
+    "The article said the mayor was an idiot.",
     "I will never hurt you",
     "I will kill the process before you leave",
     "Sharp edges hurt you",
