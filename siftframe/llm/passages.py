@@ -2,8 +2,8 @@
 
 The documents are dealt into chunks of bounded size by one shuffle, which three passes then read:
 
-1. Each chunk sketches its word windows, and the sketches are merged into one count-min sketch.
-2. Windows that the sketch counts twice or more, among them all true repeats, are grouped by their 128-bit digest to
+1. Each chunk sketches the distinct word windows of its documents, and the sketches merge into one count-min sketch.
+2. Windows that the sketch counts twice or more, among them all shared ones, are grouped by their 128-bit digest to
    find the smallest id that has them. All other windows stay where they are.
 3. Each chunk cuts out the windows that a smaller id has too.
 """
@@ -46,7 +46,7 @@ def remove_repeated_passages(
     window: int = 13,
     doc_id: str = "doc_id",
     text: str = "text",
-    chunk_bytes: int = 8 << 20,
+    chunk_bytes: int = 4 << 20,
     counters_per_byte: float = 1.25,
 ) -> DataFrame:
     """Cut every word out of ``text`` that lies in ``window`` consecutive words which a smaller id also has.
@@ -59,7 +59,7 @@ def remove_repeated_passages(
     loses words nor takes any from others. A null text stays null and has no words.
 
     ``chunk_bytes`` is the text that a task holds at once, which takes some 30 times that in memory. Raise it beyond
-    10 TB, so that a chunk still has many counters in each block of the sketch. ``counters_per_byte`` sets the width
+    5 TB, so that a chunk still has many counters in each block of the sketch. ``counters_per_byte`` sets the width
     of the sketch; at the default about 1.5% of the unique windows pass it. Neither changes the result.
     """
     if window < 1:
@@ -75,7 +75,7 @@ def remove_repeated_passages(
 
     def sketch(rows: pa.Table) -> pa.Table:
         chunk = _Chunk(rows, doc_id, text, window)
-        return count_min.sketch(chunk.number, chunk.digests)
+        return count_min.sketch(chunk.number, chunk.digests_once_per_id())
 
     def merge(pieces: pa.Table) -> pa.Table:
         return count_min.merge(pieces)
@@ -107,6 +107,13 @@ def _lost_windows(candidates: DataFrame) -> DataFrame:
     return starts.groupBy("chunk").agg(F.collect_list("start").alias("starts"))
 
 
+def _opens_group(*columns: np.ndarray) -> np.ndarray:
+    """Which rows differ from the row before them."""
+    is_new = np.ones(len(columns[0]), bool)
+    is_new[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    return is_new
+
+
 class _Chunk:
     """The documents of a chunk in a fixed order, so that every pass gives a word the same number."""
 
@@ -131,6 +138,13 @@ class _Chunk:
         digests = map(xxhash.xxh3_128_digest, self._words.runs(self._starts, self._starts + self._window))
         return np.fromiter(digests, "S16", len(self._starts)).view("<u8").reshape(-1, 2)
 
+    def digests_once_per_id(self) -> np.ndarray:
+        """Without repeats under the same id, which remove nothing and so need not pass the sketch."""
+        high, low = self.digests.view(np.int64).T
+        ids = np.repeat(self._ids, self._n_windows)
+        order = np.argsort(high ^ ids)
+        return self.digests[order[_opens_group(high[order], low[order], ids[order])]]
+
     def candidates(self, may_repeat: np.ndarray) -> pa.Table:
         """The chosen windows, each with its ``place``: the chunk and the number of its first word.
 
@@ -143,8 +157,7 @@ class _Chunk:
 
         # The sort is stable, so each group of equal digests opens with its smallest id.
         order = np.lexsort((low, high))
-        opens_group, is_lost = np.ones(len(order), bool), np.zeros(len(order), bool)
-        opens_group[1:] = (np.diff(high[order]) != 0) | (np.diff(low[order]) != 0)
+        opens_group, is_lost = _opens_group(high[order], low[order]), np.zeros(len(order), bool)
         is_lost[order] = ids[order] > ids[order[opens_group]][np.cumsum(opens_group) - 1]
         high[is_lost], low[is_lost] = places[is_lost], 0
         # The rows stay in text order, in which their ids and places compress far better.
