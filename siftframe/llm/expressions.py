@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from siftframe.functions import sql
 from siftframe.functions.columns import spare_name
 
-# The characters that separate words: the space, and tab to carriage return.
-SPACES = r"\x20\x09-\x0D"
+# The characters that separate words. Java matches a plain list of them faster than a range.
+SPACES = r"\x20\t\n\x0B\f\r"
 WORD = f"[^{SPACES}]+"
 
 

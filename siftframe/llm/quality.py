@@ -6,6 +6,8 @@ verdict is deterministic. Everything is Spark SQL.
 """
 
 import math
+import re
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,8 +21,9 @@ from siftframe.runtime.concurrency import together
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 3
 
-# A run of letters and digits, or a run of other marks, so that decoration like "!!" is a feature of its own.
-TOKEN = rf"[\p{{L}}\p{{N}}\p{{M}}]+|[^{SPACES}\p{{L}}\p{{N}}\p{{M}}]+"
+# A run of ASCII punctuation, or a run of anything else in a word, so that decoration like "!!" is a feature of its own.
+PUNCTUATION = re.escape(string.punctuation)
+TOKEN = f"[^{SPACES}{PUNCTUATION}]+|[{PUNCTUATION}]+"
 
 # The ratios are a constant of the query plan, so their number is bounded.
 MAX_BUCKETS = 1 << 20
@@ -55,7 +58,11 @@ class NgramRatio:
             raise ValueError(f"It takes 1 to {MAX_BUCKETS} buckets and a positive smoothing.")
 
         def count(docs: DataFrame) -> dict[int, int]:
-            ngrams = docs.selectExpr(f"explode({_buckets(content(text), n_buckets)}) AS bucket")
+            # The same buckets as in scoring, but from a row per token: Spark compiles that, unlike a lambda.
+            tokens = docs.selectExpr(f"{matches(content(text), TOKEN)} AS tokens")
+            pairs = tokens.selectExpr("inline(arrays_zip(tokens, slice(tokens, 2, size(tokens)))) AS (token, after)")
+            bigram = f"IF(after IS NULL, NULL, pmod(hash(hash(token), hash(after)), {n_buckets}))"
+            ngrams = pairs.selectExpr(f"explode(array(pmod(hash(token), {n_buckets}), {bigram})) AS bucket").dropna()
             return dict(ngrams.groupBy("bucket").count().collect())
 
         counts = together(raw.sparkSession, {"trusted": lambda: count(trusted), "raw": lambda: count(raw)})
