@@ -54,9 +54,9 @@ def token_counts(
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide which documents are good enough to train on, trusting those labelled as high in quality."""
     docs = _documents(spark, data_dir)
-    good = pin(read_dataset(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct())
+    good = pin(read_dataset(spark, data_dir, "labels").where("quality = 1").select("doc_id", "quality").distinct())
     texts = spread(docs.select("doc_id", "text"), docs)
-    model = NgramRatio.fit(trusted=attach(texts, good.table, ["doc_id"], good.n_bytes), raw=texts)
+    model = NgramRatio.fit_within(attach(texts, good.table, ["doc_id"], good.n_bytes, "left"), F.col("quality") == 1)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judge_quality(texts, model).select("doc_id", *counts, "base_failed", "kept", "log_ratio")
 

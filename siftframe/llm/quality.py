@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from siftframe.functions import sql
 from siftframe.functions.literals import nested_literal
 from siftframe.llm.expressions import SPACES, WORD, content, let, matches, with_costly, with_fields, words
-from siftframe.runtime.concurrency import together
 
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 3
@@ -54,22 +53,35 @@ class NgramRatio:
         that the raw shares would give, both raised by ``smoothing``. A rare bucket thus says little, and without any
         trusted text every ratio is 1.
         """
+        target = trusted.selectExpr(f"{content(text)} AS text", "1 AS in_trusted", "0 AS in_raw")
+        return cls._from_counts(target.union(raw.selectExpr(content(text), "0", "1")), n_buckets, smoothing)
+
+    @classmethod
+    def fit_within(
+        cls, raw: DataFrame, is_trusted: Column, text: str = "text", n_buckets: int = 1 << 16, smoothing: float = 4.0
+    ) -> "NgramRatio":
+        """Like :meth:`fit`, in one scan, where the trusted texts are rows of the corpus. Null counts as not trusted."""
+        in_trusted = F.when(is_trusted, 1).otherwise(0).alias("in_trusted")
+        marked = raw.select(F.expr(content(text)).alias("text"), in_trusted, F.lit(1).alias("in_raw"))
+        return cls._from_counts(marked, n_buckets, smoothing)
+
+    @classmethod
+    def _from_counts(cls, marked: DataFrame, n_buckets: int, smoothing: float) -> "NgramRatio":
         if not 1 <= n_buckets <= MAX_BUCKETS or smoothing <= 0:
             raise ValueError(f"It takes 1 to {MAX_BUCKETS} buckets and a positive smoothing.")
-
-        def count(docs: DataFrame) -> dict[int, int]:
-            # The same buckets as in scoring, but from a row per token: Spark compiles that, unlike a lambda.
-            tokens = docs.selectExpr(f"{matches(content(text), TOKEN)} AS tokens")
-            pairs = tokens.selectExpr("inline(arrays_zip(tokens, slice(tokens, 2, size(tokens)))) AS (token, after)")
-            bigram = f"IF(after IS NULL, NULL, pmod(hash(hash(token), hash(after)), {n_buckets}))"
-            ngrams = pairs.selectExpr(f"explode(array(pmod(hash(token), {n_buckets}), {bigram})) AS bucket").dropna()
-            return dict(ngrams.groupBy("bucket").count().collect())
-
-        counts = together(raw.sparkSession, {"trusted": lambda: count(trusted), "raw": lambda: count(raw)})
-        scale = sum(counts["trusted"].values()) / max(sum(counts["raw"].values()), 1)
-        observed = (counts["trusted"].get(bucket, 0) + smoothing for bucket in range(n_buckets))
-        expected = (counts["raw"].get(bucket, 0) * scale + smoothing for bucket in range(n_buckets))
-        return cls(tuple(round(math.log(seen / due), 4) for seen, due in zip(observed, expected)))
+        # The same buckets as in scoring, but from a row per token: Spark compiles that, unlike a lambda.
+        sides = ["in_trusted", "in_raw"]
+        neighbours = "inline(arrays_zip(tokens, slice(tokens, 2, size(tokens)))) AS (token, after)"
+        pairs = marked.selectExpr(*sides, f"{matches('text', TOKEN)} AS tokens").selectExpr(*sides, neighbours)
+        hashes = pairs.selectExpr(*sides, "hash(token) AS token", "IF(after IS NULL, NULL, hash(after)) AS after")
+        ngrams = hashes.selectExpr(*sides, "stack(2, token, IF(after IS NULL, NULL, hash(token, after))) AS ngram")
+        counts = ngrams.dropna().groupBy(F.pmod("ngram", F.lit(n_buckets))).sum(*sides).collect()
+
+        scale = sum(n_trusted for _, n_trusted, _ in counts) / max(sum(n_raw for *_, n_raw in counts), 1)
+        log_ratios = [0.0] * n_buckets
+        for bucket, n_trusted, n_raw in counts:
+            log_ratios[bucket] = round(math.log((n_trusted + smoothing) / (n_raw * scale + smoothing)), 4)
+        return cls(tuple(log_ratios))
 
     def score(self, text: str = "text") -> Column:
         """The mean log ratio of a text's n-grams; 0 if it has none. Needs no shuffle."""

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from siftframe.llm.jobs import TEXT_COUNTS_SQL, quality_verdicts
 from siftframe.llm.quality import NgramRatio, QualityRules, judge_quality, with_text_counts
@@ -81,6 +82,20 @@ def test_log_ratio_matches_unhashed_multinomials(spark):
         assert row.log_ratio == pytest.approx(sum(own) / max(len(own), 1), abs=1e-4)
 
 
+def test_one_scan_of_a_marked_corpus_fits_like_two_tables(spark):
+    docs = with_clashes(documents(spark, awkward_documents()), "in_trusted", "in_raw", "tokens")
+    is_trusted = F.expr("IF(doc_id % 3 = 0, NULL, doc_id % 3 = 1)")
+    model = NgramRatio.fit_within(docs, is_trusted, n_buckets=101)
+    assert model == NgramRatio.fit(docs.where(is_trusted), docs, n_buckets=101)
+    assert len(set(model.log_ratios)) > 1
+
+
+def test_only_ascii_white_space_separates_words(spark):
+    codes = [*range(0x21), 0x7F, 0x85, 0xA0, 0x1680, 0x2003, 0x2028, 0x2029, 0x3000, 0xFEFF]
+    counted = with_text_counts(documents(spark, [(code, f"a{chr(code)}b") for code in codes]))
+    assert {row.doc_id for row in counted.collect() if row.n_words == 2} == {0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20}
+
+
 def test_limits_are_inclusive_and_other_columns_pass_through(spark):
     def distinct(n: int) -> str:
         return " ".join(f"w{i}" for i in range(n))
